@@ -15,3 +15,12 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package that run in Python workers (Arrow
+# batch kernels, model parameter holders) travel with the task by value, so
+# executors need no separate installation of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
