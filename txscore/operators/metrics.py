@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txscore.operators.ordered import range_buckets
+
 
 def _ratio(num, den):
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
@@ -81,23 +83,11 @@ def approx_percentile_threshold(df: DataFrame, score: str, q: float, rank_error:
     )
 
 
-def running_rate(df: DataFrame, order: str, flag: str, target_rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """``100 * (flags up to this row) / (rows up to this row)`` in ``order``.
-
-    The order column is cut into equal-width range buckets sized from the
-    row count; each bucket runs its own running window, and the totals of
-    all earlier buckets (a table with one row per bucket) are added. No task
-    holds more than about one bucket.
-    """
-    bounds = df.agg(
-        F.min(order).alias("_lo"),
-        F.max(order).alias("_hi"),
-        F.count(F.lit(1)).alias("_n"),
-    ).withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(target_rows_per_bucket))))
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1)) / F.col("_k")
-    bucketed = df.crossJoin(F.broadcast(bounds)).withColumn(
-        "_bucket", F.floor((F.col(order) - F.col("_lo")) / width).cast("bigint")
-    ).drop("_lo", "_hi", "_n", "_k")
+def running_rate(df: DataFrame, order: str, flag: str) -> DataFrame:
+    """Add ``running_pct``: ``100 * (flags up to this row) / (rows up to
+    this row)`` in ``order``, computed per range bucket plus the totals of
+    all earlier buckets, so no task holds more than about one bucket."""
+    bucketed = range_buckets(df, F.col(order))
     totals = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"), F.sum(flag).alias("_bf"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -89,3 +89,65 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five decoded messages with the smallest record ids."""
     return profiling.preview(decode_transaction_messages(spark, data_dir), "msg_id", 5)
+
+
+def busiest_event_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten event-time seconds with the most messages."""
+    return msg.busiest_seconds(timed_transactions(spark, data_dir).select("event_time"), 10)
+
+
+def message_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per lag band from event time to arrival."""
+    return msg.lateness_profile(decode_transaction_messages(spark, data_dir).select("event_time", "received_at"))
+
+
+def late_messages_beyond_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages arriving after a 5-minute watermark closed their windows."""
+    timed = timed_transactions(spark, data_dir).select("msg_id", "transaction_id", "event_time", "received_at")
+    return msg.late_beyond_delay(timed, 300, 60, 30)
+
+
+def dedupe_replayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-sent copies of one valid transaction merged, first arrival kept."""
+    return msg.merge_replays(msg.valid_messages(decode_transaction_messages(spark, data_dir)))
+
+
+def message_field_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per decoded field."""
+    return msg.field_null_counts(decode_transaction_messages(spark, data_dir))
+
+
+def describe_message_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of amounts."""
+    amounts = decode_transaction_messages(spark, data_dir).select("amount")
+    return profiling.describe_numeric(amounts, ["amount"]).drop("column")
+
+
+def message_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100-bin histogram of decoded amounts."""
+    amounts = decode_transaction_messages(spark, data_dir).select("amount")
+    return profiling.histogram(amounts, ["amount"], 100).drop("column")
+
+
+def inject_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A labelled synthetic amount for every decoded message, by seed and id."""
+    from txscore.operators.injection import inject_anomalies
+
+    ids = decode_transaction_messages(spark, data_dir).select("msg_id")
+    return inject_anomalies(ids, "msg_id", 42).select("msg_id", "injected", "injected_amount")
+
+
+def injected_alert_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of injected high, low and normal amounts flagged by window
+    z-scores, when each message's amount is replaced by its injected one."""
+    from txscore.operators.injection import inject_anomalies
+
+    timed = inject_anomalies(timed_transactions(spark, data_dir), "msg_id", 42)
+    events = timed.select("msg_id", "transaction_id", F.col("injected_amount").alias("amount"), "event_time")
+    scored = win.score_transactions(events, "1 minute", "30 seconds")
+    per_message = scored.groupBy("msg_id").agg(F.max("is_anomaly").alias("_flag"))
+    bands = timed.select("msg_id", "band").join(per_message, on="msg_id", how="left")
+    return bands.groupBy("band").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("_flag") == 1.0).alias("flagged"),
+    ).withColumn("rate", F.col("flagged") / F.col("messages"))
