@@ -133,3 +133,171 @@ def score_with_both(scaled: DataFrame, forest, network: DenseNetwork, key: str =
             )
 
     return scaled.select(key, "features", F.col("label").cast("int").alias("label")).mapInArrow(run, schema)
+
+
+# --- training --------------------------------------------------------------------
+
+HIDDEN = (14, 7, 14)
+L1_ACTIVITY = 1e-5
+ADAM = {"lr": 1e-3, "beta1": 0.9, "beta2": 0.999, "eps": 1e-7}
+
+
+def glorot_network(width: int, hidden: tuple[int, ...], seed: int) -> DenseNetwork:
+    """Glorot-uniform weights, zero biases; ReLU hidden layers, linear output."""
+    rng = np.random.default_rng(seed)
+    sizes = [width, *hidden, width]
+    layers = []
+    for i, (n_in, n_out) in enumerate(zip(sizes[:-1], sizes[1:])):
+        limit = np.sqrt(6.0 / (n_in + n_out))
+        w = rng.uniform(-limit, limit, size=(n_out, n_in))
+        act = "linear" if i == len(sizes) - 2 else "relu"
+        layers.append((w, np.zeros(n_out), act))
+    return DenseNetwork(layers)
+
+
+def loss_and_gradients(layers, x: np.ndarray, l1: float):
+    """Mean squared error plus the L1 penalty on the first hidden layer's
+    activations (per-row sum, batch mean); returns ``(loss, mse, grads)``
+    with one ``(dW, db)`` per layer."""
+    acts = [x]
+    pre = []
+    h = x
+    for w, b, act in layers:
+        z = h @ w.T + b
+        pre.append(z)
+        h = np.maximum(z, 0.0) if act == "relu" else z
+        acts.append(h)
+    n, d = x.shape
+    diff = acts[-1] - x
+    mse = float(np.mean(diff**2))
+    penalty = l1 * float(np.sum(np.abs(acts[1]))) / n
+    grads = [None] * len(layers)
+    delta = 2.0 * diff / (n * d)
+    for i in range(len(layers) - 1, -1, -1):
+        w, b, act = layers[i]
+        if act == "relu":
+            delta = delta * (pre[i] > 0)
+        grads[i] = (delta.T @ acts[i], delta.sum(axis=0))
+        if i > 0:
+            delta = delta @ w
+            if i == 1:
+                delta = delta + l1 * np.sign(acts[1]) / n
+    return mse + penalty, mse, grads
+
+
+def adam_epoch(layers, moments, step: int, x: np.ndarray, batch: int, rng, l1: float = L1_ACTIVITY, adam=ADAM):
+    """One epoch of shuffled minibatch Adam; returns the new layers, moments,
+    step count and the summed (loss x rows) of the epoch."""
+    order = rng.permutation(x.shape[0])
+    layers = [(w.copy(), b.copy(), a) for w, b, a in layers]
+    total = 0.0
+    for start in range(0, x.shape[0], batch):
+        xb = x[order[start : start + batch]]
+        loss, _, grads = loss_and_gradients(layers, xb, l1)
+        total += loss * xb.shape[0]
+        step += 1
+        for i, ((w, b, a), (gw, gb)) in enumerate(zip(layers, grads)):
+            (mw, vw), (mb, vb) = moments[i]
+            mw = adam["beta1"] * mw + (1 - adam["beta1"]) * gw
+            vw = adam["beta2"] * vw + (1 - adam["beta2"]) * gw**2
+            mb = adam["beta1"] * mb + (1 - adam["beta1"]) * gb
+            vb = adam["beta2"] * vb + (1 - adam["beta2"]) * gb**2
+            corr1 = 1 - adam["beta1"] ** step
+            corr2 = 1 - adam["beta2"] ** step
+            lr = adam["lr"]
+            w = w - lr * (mw / corr1) / (np.sqrt(vw / corr2) + adam["eps"])
+            b = b - lr * (mb / corr1) / (np.sqrt(vb / corr2) + adam["eps"])
+            layers[i] = (w, b, a)
+            moments[i] = ((mw, vw), (mb, vb))
+    return layers, moments, step, total
+
+
+def zero_moments(layers):
+    return [((np.zeros_like(w), np.zeros_like(w)), (np.zeros_like(b), np.zeros_like(b))) for w, b, _ in layers]
+
+
+def _shard_trainer(state_bc, epoch: int, key: str, width: int, seed: int, batch: int):
+    """The per-shard step of one epoch: local shuffled Adam from the
+    broadcast weights and optimizer state; returns row count, summed loss
+    and the new state."""
+
+    def train_shard(pdf):
+        import pickle
+
+        import pandas as pd
+
+        layers, mom, st = state_bc.value
+        pdf = pdf.sort_values(key)
+        shard = int(pdf["_shard"].iloc[0])
+        x = np.vstack(pdf["features"].to_numpy()).astype(np.float64).reshape(-1, width)
+        rng = np.random.default_rng([seed, epoch, shard])
+        mom = [((a.copy(), b.copy()), (c.copy(), d.copy())) for (a, b), (c, d) in mom]
+        layers, mom, st, total = adam_epoch(layers, mom, st, x, batch, rng)
+        blob = pickle.dumps((layers, mom, st))
+        return pd.DataFrame([{"shard": shard, "rows": x.shape[0], "loss_sum": total, "state": blob}])
+
+    return train_shard
+
+
+def fit_autoencoder(
+    train: DataFrame,
+    key: str = "row_id",
+    width: int = 30,
+    hidden: tuple[int, ...] = HIDDEN,
+    epochs: int = 10,
+    batch: int = 256,
+    validation: float = 0.1,
+    seed: int = 42,
+    rows_per_shard: int = 100_000,
+):
+    """Train the autoencoder on rows ``key, features``; returns
+    ``(network, losses)`` with one ``(epoch, train_loss, val_loss)`` per
+    epoch.
+
+    Rows whose seeded hash falls in the lowest ``validation`` share are held
+    out. Training rows are cut into hash shards of about ``rows_per_shard``
+    rows; every epoch is one Spark job in which each shard runs shuffled
+    minibatch Adam from the same broadcast weights and optimizer state, and
+    the driver averages the results by shard size (federated averaging).
+    With one shard this is ordinary minibatch training. The network, its
+    optimizer state and the per-shard sums are the only things that reach
+    the driver; rows stay on executors.
+    """
+    spark = train.sparkSession
+    sc = spark.sparkContext
+    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), F.lit(-1).cast("bigint"), F.col(key)), 11).cast("double") / F.lit(float(2**53))
+    tagged = train.select(key, "features", (u < F.lit(validation)).alias("_val"))
+    n_train = tagged.where(~F.col("_val")).count()
+    shards = max(1, int(np.ceil(n_train / rows_per_shard)))
+    tagged = tagged.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), F.col(key)), F.lit(shards)).cast("int"))
+    net = glorot_network(width, hidden, seed)
+    moments = zero_moments(net.layers)
+    step = 0
+    result_schema = "shard int, rows long, loss_sum double, state binary"
+    history = []
+    val_rows = tagged.where(F.col("_val"))
+    for epoch in range(1, epochs + 1):
+        state_bc = sc.broadcast((net.layers, moments, step))
+
+        train_shard = _shard_trainer(state_bc, epoch, key, width, seed, batch)
+        results = tagged.where(~F.col("_val")).groupBy("_shard").applyInPandas(train_shard, result_schema).collect()
+        import pickle
+
+        states = [(r["rows"], pickle.loads(r["state"])) for r in results]
+        total_rows = sum(n for n, _ in states)
+        new_layers = []
+        for i, (_, _, act) in enumerate(net.layers):
+            w = sum(n * s[0][i][0] for n, s in states) / total_rows
+            b = sum(n * s[0][i][1] for n, s in states) / total_rows
+            new_layers.append((w, b, act))
+        new_moments = []
+        for i in range(len(net.layers)):
+            parts = [[sum(n * s[1][i][j][k] for n, s in states) / total_rows for k in range(2)] for j in range(2)]
+            new_moments.append(((parts[0][0], parts[0][1]), (parts[1][0], parts[1][1])))
+        step = max(s[2] for _, s in states)
+        net, moments = DenseNetwork(new_layers), new_moments
+        train_loss = sum(r["loss_sum"] for r in results) / total_rows
+        val = reconstruction_errors(val_rows.withColumn("label", F.lit(0)), net, key, width).agg(F.avg("error")).first()[0]
+        history.append((epoch, float(train_loss), float(val) if val is not None else float("nan")))
+        state_bc.unpersist()
+    return net, history

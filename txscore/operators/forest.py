@@ -142,3 +142,117 @@ def path_length_norm(sample_size: int) -> float:
 
 def expected_depth_limit(sample_size: int) -> int:
     return int(math.ceil(math.log2(max(sample_size, 2))))
+
+
+# --- growing a forest ----------------------------------------------------------
+
+FOREST_SCHEMA = (
+    "tree_id int, sample_size int, feature array<int>, threshold array<double>, "
+    "left array<int>, right array<int>, n_samples array<int>, depth array<int>"
+)
+
+
+def grow_isolation_tree(x: np.ndarray, depth_limit: int, rng: np.random.Generator) -> dict:
+    """One isolation tree over the rows of ``x`` as node arrays.
+
+    A node splits on a random feature at a uniform threshold strictly inside
+    that feature's range among its rows; it becomes a leaf at the depth
+    limit, with one row, or when the chosen feature is constant. Nodes are
+    numbered in creation order, the root is node 0.
+    """
+    feature, threshold, left, right, n_samples, depth = [], [], [], [], [], []
+    stack = [(np.arange(x.shape[0]), 0, -1, False)]
+    while stack:
+        rows, d, parent, is_right = stack.pop()
+        node = len(feature)
+        if parent >= 0:
+            (right if is_right else left)[parent] = node
+        feature.append(-1)
+        threshold.append(0.0)
+        left.append(-1)
+        right.append(-1)
+        n_samples.append(int(rows.size))
+        depth.append(d)
+        if d >= depth_limit or rows.size <= 1:
+            continue
+        f = int(rng.integers(x.shape[1]))
+        values = x[rows, f]
+        lo, hi = values.min(), values.max()
+        if not hi > lo:
+            continue
+        t = float(rng.uniform(lo, hi))
+        if t >= hi:
+            t = float(np.nextafter(hi, lo))
+        feature[node] = f
+        threshold[node] = t
+        go_left = values <= t
+        stack.append((rows[~go_left], d + 1, node, True))
+        stack.append((rows[go_left], d + 1, node, False))
+    return {
+        "feature": feature,
+        "threshold": threshold,
+        "left": left,
+        "right": right,
+        "n_samples": n_samples,
+        "depth": depth,
+    }
+
+
+def _tree_hash(key, seed: int, tree) -> "F.Column":
+    return F.xxhash64(F.lit(seed).cast("bigint"), tree, key)
+
+
+def fit_isolation_forest(
+    train: DataFrame,
+    key: str = "row_id",
+    trees: int = 100,
+    sample: int = 256,
+    seed: int = 42,
+    width: int = 30,
+) -> DataFrame:
+    """Grow ``trees`` isolation trees on rows ``key, features`` (complete
+    vectors); returns the forest table, one row per tree.
+
+    Sampling never copies the table per tree: a pool of at most
+    ``trees * sample`` rows with the smallest seeded hash is taken with a
+    per-task top-k, each tree then takes its ``psi = min(sample, m)`` rows
+    with the smallest per-tree hash from the pool (so each tree's sample is
+    a uniform draw without replacement), and the trees grow in parallel, one
+    group of ``psi`` rows per tree, in ``applyInPandas``.
+    """
+    spark = train.sparkSession
+    m = train.count()
+    psi = int(min(sample, m))
+    depth_limit = expected_depth_limit(psi)
+    pool_size = int(min(m, trees * sample))
+    pool = (
+        train.select(key, "features")
+        .withColumn("_h", F.xxhash64(F.lit(seed).cast("bigint"), F.col(key)))
+        .orderBy("_h", key)
+        .limit(pool_size)
+        .drop("_h")
+    )
+    tree_ids = spark.range(trees).select(F.col("id").cast("int").alias("tree_id"))
+    from pyspark.sql import Window
+
+    per_tree = (
+        pool.crossJoin(F.broadcast(tree_ids))
+        .withColumn("_th", _tree_hash(F.col(key), seed, F.col("tree_id")))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("tree_id").orderBy("_th", key)))
+        .where(F.col("_rank") <= psi)
+        .select("tree_id", key, "features")
+    )
+
+    def grow(pdf):
+        import pandas as pd
+
+        tree_id = int(pdf["tree_id"].iloc[0])
+        pdf = pdf.sort_values(key)
+        x = np.vstack(pdf["features"].to_numpy()).astype(np.float64).reshape(-1, width)
+        rng = np.random.default_rng([seed, tree_id])
+        t = grow_isolation_tree(x, depth_limit, rng)
+        return pd.DataFrame(
+            [{"tree_id": tree_id, "sample_size": int(x.shape[0]), **t}]
+        )
+
+    return per_tree.groupBy("tree_id").applyInPandas(grow, FOREST_SCHEMA)
