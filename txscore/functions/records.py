@@ -14,7 +14,7 @@ on executors at scan speed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,26 +77,51 @@ def finite_or_null(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def decode_body(value: Column) -> Column:
-    """Decode a binary message body into a struct.
+def parse_body(value: Column) -> Column:
+    """The typed JSON parse of a binary body (a struct with the message
+    fields and the corrupt-record text).
 
-    Fields: ``is_object`` (valid UTF-8 JSON object), ``transaction_id``,
-    ``amount`` (finite double or null) and ``event_time`` (timestamp or
-    null). A body that is not a JSON object gives null fields.
+    The bytes are parsed as they are; ``body_is_object`` rejects bodies
+    that are not valid UTF-8, so their fields never reach the output.
     """
-    text = body_text(value)
-    typed = F.from_json(text, TYPED_BODY, _JSON_OPTIONS)
-    looks_like_object = F.ltrim(text).startswith("{")
-    well_formed = F.when(
-        typed[CORRUPT].isNull(), F.lit(True)
-    ).otherwise(F.from_json(text, TEXT_BODY, _JSON_OPTIONS)[CORRUPT].isNull())
-    is_object = F.coalesce(looks_like_object & well_formed, F.lit(False))
-    return F.struct(
-        is_object.alias("is_object"),
-        F.when(is_object, typed["transaction_id"]).alias("transaction_id"),
-        F.when(is_object, finite_or_null(typed["amount"])).alias("amount"),
-        F.when(is_object, parse_event_time(typed["timestamp"])).alias("event_time"),
+    return F.from_json(value.cast("string"), TYPED_BODY, _JSON_OPTIONS)
+
+
+def body_is_object(value: Column, parsed: Column) -> Column:
+    """True when the body is valid UTF-8 JSON whose top level is an object.
+
+    The typed parse flags both malformed text and wrongly typed fields; only
+    for those rows does an all-text parse (which never fails on types) tell
+    the two apart.
+    """
+    text = value.cast("string")
+    looks_like_object = F.is_valid_utf8(value) & F.ltrim(text).startswith("{")
+    well_formed = F.when(parsed[CORRUPT].isNull(), F.lit(True)).otherwise(
+        F.from_json(text, TEXT_BODY, _JSON_OPTIONS)[CORRUPT].isNull()
     )
+    return F.coalesce(looks_like_object & well_formed, F.lit(False))
+
+
+def decoded_fields(is_object: Column, parsed: Column) -> list[Column]:
+    """``transaction_id, amount, event_time`` from the typed parse; null
+    fields when the body is not a JSON object."""
+    return [
+        F.when(is_object, parsed["transaction_id"]).alias("transaction_id"),
+        F.when(is_object, finite_or_null(parsed["amount"])).alias("amount"),
+        F.when(is_object, parse_event_time(parsed["timestamp"])).alias("event_time"),
+    ]
+
+
+def decode_messages_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus ``is_object, transaction_id, amount,
+    event_time`` decoded from the binary ``value`` column.
+
+    The parse and the object check are their own projections, so the
+    optimizer runs the JSON parse once per row instead of once per field.
+    """
+    parsed = df.select(*keep, F.col(value).alias("_value"), parse_body(F.col(value)).alias("_parsed"))
+    checked = parsed.select(*keep, "_parsed", body_is_object(F.col("_value"), F.col("_parsed")).alias("is_object"))
+    return checked.select(*keep, "is_object", *decoded_fields(F.col("is_object"), F.col("_parsed")))
 
 
 def transaction_id_for(seq: Column, prefix: str = "win_", width: int = 6) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txscore.functions.records import decode_body
+from txscore.functions.records import decode_messages_frame
 
 DECODED_COLUMNS = ("msg_id", "transaction_id", "amount", "event_time", "received_at")
 
@@ -27,37 +27,21 @@ def decode_with_checks(raw: DataFrame) -> DataFrame:
     de-duplicating shuffle, so only the narrow decoded row crosses the
     network, and the shuffle's map side already drops local copies.
     """
-    decoded = raw.select(
-        "msg_id", "received_at", "value", decode_body(F.col("value")).alias("d")
-    )
+    decoded = decode_messages_frame(raw, "value", ("msg_id", "received_at", "value"))
     reason = (
-        F.when(~F.col("d.is_object"), F.lit("not_json"))
-        .when(F.col("d.transaction_id").isNull(), F.lit("missing_id"))
-        .when(F.col("d.amount").isNull(), F.lit("bad_amount"))
-        .when(F.col("d.event_time").isNull(), F.lit("bad_time"))
+        F.when(~F.col("is_object"), F.lit("not_json"))
+        .when(F.col("transaction_id").isNull(), F.lit("missing_id"))
+        .when(F.col("amount").isNull(), F.lit("bad_amount"))
+        .when(F.col("event_time").isNull(), F.lit("bad_time"))
     )
     return decoded.select(
-        "msg_id",
-        F.col("d.transaction_id").alias("transaction_id"),
-        F.col("d.amount").alias("amount"),
-        F.col("d.event_time").alias("event_time"),
-        "received_at",
-        reason.alias("reason"),
-        "value",
+        "msg_id", "transaction_id", "amount", "event_time", "received_at", reason.alias("reason"), "value"
     )
 
 
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Typed transactions, one row per distinct ``msg_id``."""
-    decoded = raw.select(
-        "msg_id", "received_at", decode_body(F.col("value")).alias("d")
-    ).select(
-        "msg_id",
-        F.col("d.transaction_id").alias("transaction_id"),
-        F.col("d.amount").alias("amount"),
-        F.col("d.event_time").alias("event_time"),
-        "received_at",
-    )
+    decoded = decode_messages_frame(raw, "value", ("msg_id", "received_at")).select(*DECODED_COLUMNS)
     return decoded.dropDuplicates(["msg_id"])
 
 

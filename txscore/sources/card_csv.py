@@ -48,23 +48,23 @@ def parse_card_lines(lines: DataFrame, key: str = "line_no", text: str = "line")
     body = cleaned.where((F.col("_s") != "") & (F.col("_s") != F.col("_header")))
     parts = body.withColumn("_f", _fields(F.col("_s")))
     number_ok = [
-        (F.col("_f")[i] == "") | F.col("_f")[i].rlike(_NUMBER) for i in range(len(CARD_FEATURES))
+        (F.get(F.col("_f"), i) == "") | F.get(F.col("_f"), i).rlike(_NUMBER) for i in range(len(CARD_FEATURES))
     ]
     all_ok = F.lit(True)
     for ok in number_ok:
         all_ok = all_ok & ok
-    class_ok = F.col("_f")[len(CARD_FEATURES)].isin("0", "1")
+    class_ok = F.get(F.col("_f"), len(CARD_FEATURES)).isin("0", "1")
     reason = F.when(F.size("_f") != len(CARD_FEATURES) + 1, F.lit("field_count")).when(
         ~(all_ok & class_ok), F.lit("bad_value")
     )
     typed = [
-        F.when(F.col("_f")[i] != "", F.col("_f")[i].cast("double")).alias(c)
+        F.when(F.get(F.col("_f"), i) != "", F.get(F.col("_f"), i).try_cast("double")).alias(c)
         for i, c in enumerate(CARD_FEATURES)
     ]
     return parts.select(
         key,
         *typed,
-        F.col("_f")[len(CARD_FEATURES)].cast("int").alias(CARD_LABEL),
+        F.get(F.col("_f"), len(CARD_FEATURES)).try_cast("int").alias(CARD_LABEL),
         reason.alias("reason"),
         "line",
     )

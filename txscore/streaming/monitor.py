@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txscore.functions.records import decode_body
+from txscore.functions.records import decode_messages_frame
 from txscore.functions.zscore import ANOMALY_THRESHOLD, STD_FLOOR
 from txscore.operators.windows import ALERT_COLUMNS, SCORED_COLUMNS, score_windowed, window_stats
 
@@ -33,12 +33,8 @@ DEFAULT_DELAY = "5 minutes"
 
 def decode_stream(raw: DataFrame) -> DataFrame:
     """Decoded rows ``msg_id, transaction_id, amount, event_time, received_at``."""
-    return raw.select("msg_id", "received_at", decode_body(F.col("value")).alias("d")).select(
-        "msg_id",
-        F.col("d.transaction_id").alias("transaction_id"),
-        F.col("d.amount").alias("amount"),
-        F.col("d.event_time").alias("event_time"),
-        "received_at",
+    return decode_messages_frame(raw, "value", ("msg_id", "received_at")).select(
+        "msg_id", "transaction_id", "amount", "event_time", "received_at"
     )
 
 
