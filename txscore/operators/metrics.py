@@ -83,11 +83,11 @@ def approx_percentile_threshold(df: DataFrame, score: str, q: float, rank_error:
     )
 
 
-def running_rate(df: DataFrame, order: str, flag: str) -> DataFrame:
+def running_rate(df: DataFrame, order: str, flag: str, target_rows: int = 1_000_000) -> DataFrame:
     """Add ``running_pct``: ``100 * (flags up to this row) / (rows up to
     this row)`` in ``order``, computed per range bucket plus the totals of
     all earlier buckets, so no task holds more than about one bucket."""
-    bucketed = range_buckets(df, F.col(order))
+    bucketed = range_buckets(df, F.col(order), target_rows)
     totals = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"), F.sum(flag).alias("_bf"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -33,14 +33,21 @@ def range_buckets(df: DataFrame, order: Column, target_rows: int = TARGET_ROWS_P
     )
 
 
-def prefix_max_before(df: DataFrame, order_cols: list[str], bucket_order: Column, value: str, out: str) -> DataFrame:
+def prefix_max_before(
+    df: DataFrame,
+    order_cols: list[str],
+    bucket_order: Column,
+    value: str,
+    out: str,
+    target_rows: int = TARGET_ROWS_PER_BUCKET,
+) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over all rows strictly before
     each row in the order ``order_cols`` (null for the first row).
 
     ``bucket_order`` must be non-decreasing in ``order_cols`` (it is the
     first order column as a number).
     """
-    bucketed = range_buckets(df, bucket_order)
+    bucketed = range_buckets(df, bucket_order, target_rows)
     per_bucket = bucketed.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_before"))

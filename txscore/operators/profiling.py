@@ -196,9 +196,14 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 100) -> DataFrame:
                 *[
                     F.struct(
                         F.lit(c).alias("column"),
-                        F.least(
-                            F.lit(bins - 1),
-                            F.floor((F.col(f"_v{i}") - F.col(f"_lo{i}")) / F.col(f"_w{i}")),
+                        # least() skips nulls, so missing values are kept
+                        # out explicitly rather than landing in the last bin
+                        F.when(
+                            F.col(f"_v{i}").isNotNull(),
+                            F.least(
+                                F.lit(bins - 1),
+                                F.floor((F.col(f"_v{i}") - F.col(f"_lo{i}")) / F.col(f"_w{i}")),
+                            ),
                         )
                         .cast("int")
                         .alias("bin"),
