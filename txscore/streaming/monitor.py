@@ -45,15 +45,23 @@ def with_lateness(df: DataFrame, time: str = "event_time", delay: str = DEFAULT_
 
 
 def windowed_events(decoded: DataFrame, size: str, slide: str, delay: str) -> DataFrame:
+    """Each timed event once per window holding it.
+
+    Copies of a record are dropped per (msg_id, window): the window carries
+    the watermark, so a row that is too late for one of its windows is
+    left out of that window only, and the copy-tracking state of a window is
+    evicted when the window closes.
+    """
     timed = with_lateness(decoded.where(F.col("event_time").isNotNull()), "event_time", delay)
-    unique = timed.dropDuplicatesWithinWatermark(["msg_id"])
-    return unique.select(
+    windowed = timed.select(
         "msg_id",
         "transaction_id",
         "amount",
-        "event_time",
+        # a stream may carry one event-time column only: the window
+        F.unix_micros("event_time").alias("_event_us"),
         F.window("event_time", size, slide).alias("window"),
     )
+    return windowed.dropDuplicates(["msg_id", "window"])
 
 
 def stream_window_stats(decoded: DataFrame, size: str = "1 minute", slide: str = "30 seconds",
@@ -80,7 +88,7 @@ def score_stream(
         "msg_id",
         "transaction_id",
         "amount",
-        F.unix_micros("event_time").alias("_event_us"),
+        "_event_us",
         "window",
         F.pmod(F.xxhash64("msg_id"), F.lit(salts)).alias("_salt"),
     )
