@@ -1,0 +1,104 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each constant is a plain SQL statement over the source tables registered as
+views under their own names (``card_tx``, ``sender_log``). They are used as
+independent checks of the Spark jobs of the same name.
+"""
+
+from __future__ import annotations
+
+from txscore.operators.features import CARD_FEATURES
+
+# card_tx columns in table order with their Spark type names.
+CARD_COLUMNS = [("row_id", "bigint"), *[(c, "double") for c in CARD_FEATURES], ("Class", "int")]
+
+
+def _present(column: str, typ: str) -> str:
+    if typ == "double":
+        return f'("{column}" IS NOT NULL AND NOT isnan("{column}"))'
+    return f'("{column}" IS NOT NULL)'
+
+
+SENDER_ANOMALY_TOTALS_SQL = """
+WITH s AS (SELECT DISTINCT seq, status FROM sender_log)
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE status = 'anomaly') AS anomalies,
+       100.0::DOUBLE * count(*) FILTER (WHERE status = 'anomaly') / greatest(count(*), 1) AS anomaly_pct
+FROM s
+"""
+
+SENDER_RUNNING_ANOMALY_RATE_SQL = """
+WITH s AS (SELECT DISTINCT seq, CASE WHEN status = 'anomaly' THEN 1 ELSE 0 END AS is_anomaly FROM sender_log)
+SELECT seq, is_anomaly::INTEGER AS is_anomaly,
+       100.0::DOUBLE * sum(is_anomaly) OVER w / count(*) OVER w AS running_pct
+FROM s
+WINDOW w AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CARD_CLASS_SHARES_SQL = """
+WITH c AS (SELECT "Class", count(*) AS rows FROM card_tx WHERE "Class" IS NOT NULL GROUP BY "Class")
+SELECT "Class", rows, rows / sum(rows) OVER () AS share,
+       (row_number() OVER (ORDER BY rows DESC, "Class" ASC))::INTEGER AS rank
+FROM c
+"""
+
+CARD_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE NOT {_present(c, t)}) AS missing FROM card_tx"
+    for c, t in CARD_COLUMNS
+)
+
+CARD_TABLE_OVERVIEW_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i}::INTEGER AS position, '{c}' AS \"column\", '{t}' AS type, "
+    f"count(*) FILTER (WHERE {_present(c, t)}) AS non_missing, count(*) AS rows, "
+    f"{len(CARD_COLUMNS)}::INTEGER AS columns FROM card_tx"
+    for i, (c, t) in enumerate(CARD_COLUMNS)
+)
+
+PREVIEW_CARD_ROWS_SQL = "SELECT * FROM card_tx ORDER BY row_id LIMIT 5"
+
+DESCRIBE_CARD_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM (SELECT "{c}"::DOUBLE AS x FROM card_tx WHERE {_present(c, t)})"""
+    for c, t in CARD_COLUMNS
+    if c != "row_id"
+)
+
+
+def histogram_sql(table: str, columns: list[str], bins: int = 100) -> str:
+    """Equal-width bins from min to max (constant ranges widened by 0.5),
+    the max in the last bin, every bin listed."""
+    values = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS \"column\", \"{c}\"::DOUBLE AS x FROM {table} WHERE \"{c}\" IS NOT NULL AND NOT isnan(\"{c}\")"
+        for c in columns
+    )
+    return f"""
+WITH v AS ({values}),
+r AS (SELECT "column",
+             CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+      FROM v GROUP BY "column"),
+w AS (SELECT "column", lo, (hi - lo) / {bins} AS w FROM r),
+b AS (SELECT v."column", least({bins - 1}, floor((x - lo) / w))::INTEGER AS bin FROM v JOIN w USING ("column")),
+c AS (SELECT "column", bin, count(*) AS count FROM b GROUP BY "column", bin)
+SELECT w."column", g.bin::INTEGER AS bin, lo + g.bin * w AS lower, lo + (g.bin + 1) * w AS upper,
+       coalesce(c.count, 0) AS count
+FROM w CROSS JOIN range({bins}) g(bin)
+LEFT JOIN c ON c."column" = w."column" AND c.bin = g.bin
+"""
+
+
+CARD_AMOUNT_TIME_HISTOGRAMS_SQL = histogram_sql("card_tx", ["Amount", "Time"])
+CARD_FEATURE_HISTOGRAMS_SQL = histogram_sql("card_tx", CARD_FEATURES)
+
+# Job name -> reference SQL. Statements that filter NaN values of the V
+# columns are kept out: DuckDB's NaN filters over Parquet scans are not
+# reliable enough to serve as a reference, so those jobs are checked
+# against NumPy instead.
+REFERENCE_SQL = {
+    "sender_anomaly_totals": SENDER_ANOMALY_TOTALS_SQL,
+    "sender_running_anomaly_rate": SENDER_RUNNING_ANOMALY_RATE_SQL,
+    "card_class_shares": CARD_CLASS_SHARES_SQL,
+    "preview_card_rows": PREVIEW_CARD_ROWS_SQL,
+    "card_amount_time_histograms": CARD_AMOUNT_TIME_HISTOGRAMS_SQL,
+}
