@@ -47,13 +47,8 @@ def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw messages landed as decoded rows, each record written once.
-
-    Copies of a record are dropped with state keyed by ``msg_id`` (no
-    watermark: a copy may come at any later time), so a record landed twice
-    is written once even across triggers and restarts.
-    """
-    decoded = monitor.decode_stream(landed_stream(spark, data_dir)).dropDuplicates(["msg_id"])
+    """Raw messages landed as decoded rows, each record written once."""
+    decoded = monitor.land_decoded(monitor.decode_stream(landed_stream(spark, data_dir)))
     return _replay(spark, decoded, "decode_transaction_stream")
 
 

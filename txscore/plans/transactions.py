@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txscore.operators import messages as msg
 from txscore.operators import profiling
 from txscore.operators import windows as win
+from txscore.session import run_folder
 from txscore.sources.tables import read_table
 
 RAW_COLUMNS = ("msg_id", "received_at", "value")
@@ -82,8 +83,23 @@ def alert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that cannot be scored, with the first failed check."""
-    return msg.quarantine_messages(raw_messages(spark, data_dir))
+    """Messages that cannot be scored, with the first failed check.
+
+    Each record is decoded and checked once; passing rows are written to a
+    decoded table and failing rows to a quarantine table (both below the
+    run folder), and the quarantine table is returned.
+    """
+    root = run_folder(spark, "quarantine_bad_messages")
+    checked = msg.decode_with_checks(raw_messages(spark, data_dir).dropDuplicates(["msg_id"]))
+    routed = checked.select(
+        *msg.DECODED_COLUMNS,
+        "reason",
+        F.when(F.col("reason").isNotNull(), msg.raw_text(F.col("value"))).alias("raw"),
+        F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantine")).alias("table"),
+    )
+    # one pass writes both tables: <root>/table=decoded and table=quarantine
+    routed.write.mode("overwrite").partitionBy("table").parquet(root)
+    return spark.read.parquet(f"{root}/table=quarantine").select("msg_id", "received_at", "reason", "raw")
 
 
 def preview_decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

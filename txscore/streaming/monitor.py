@@ -38,6 +38,23 @@ def decode_stream(raw: DataFrame) -> DataFrame:
     )
 
 
+# A copy of a record repeats its broker arrival time; arrival times rise
+# with the broker offset, so copies are always within this bound of the
+# latest arrival seen.
+COPY_HORIZON = "1 hour"
+
+
+def land_decoded(decoded: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
+    """Decoded rows with copies of a record (same ``msg_id``) dropped, also
+    when they arrive in different triggers or after a restart.
+
+    The duplicate state is keyed by ``msg_id`` and bounded by a watermark on
+    the broker arrival time, so it holds one horizon of records instead of
+    every id ever seen.
+    """
+    return decoded.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["msg_id"])
+
+
 def with_lateness(df: DataFrame, time: str = "event_time", delay: str = DEFAULT_DELAY) -> DataFrame:
     """Set the event-time watermark: it closes windows, bounds state and
     drops rows that arrive after their window closed."""
