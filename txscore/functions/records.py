@@ -121,7 +121,11 @@ def decode_messages_frame(df: DataFrame, value: str = "value", keep: tuple[str,
     """
     parsed = df.select(*keep, F.col(value).alias("_value"), parse_body(F.col(value)).alias("_parsed"))
     checked = parsed.select(*keep, "_parsed", body_is_object(F.col("_value"), F.col("_parsed")).alias("is_object"))
-    return checked.select(*keep, "is_object", *decoded_fields(F.col("is_object"), F.col("_parsed")))
+    fields = F.struct(*keep, "is_object", *decoded_fields(F.col("is_object"), F.col("_parsed")))
+    # The one-element inline is a barrier for predicate pushdown: a later
+    # filter on a decoded field (say, event_time is not null) stays above
+    # it instead of being rewritten into a second JSON parse below.
+    return checked.select(F.inline(F.array(fields)))
 
 
 def transaction_id_for(seq: Column, prefix: str = "win_", width: int = 6) -> Column:

@@ -23,9 +23,7 @@ def decode_with_checks(raw: DataFrame) -> DataFrame:
     """Decode every record and add ``reason``: the first failed check or null.
 
     One row per distinct ``msg_id``: a record landed twice is kept once
-    (copies are identical, so any copy will do). Decoding happens before the
-    de-duplicating shuffle, so only the narrow decoded row crosses the
-    network, and the shuffle's map side already drops local copies.
+    (copies are identical, so any copy will do).
     """
     decoded = decode_messages_frame(raw, "value", ("msg_id", "received_at", "value"))
     reason = (
@@ -42,7 +40,11 @@ def decode_with_checks(raw: DataFrame) -> DataFrame:
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Typed transactions, one row per distinct ``msg_id``."""
     decoded = decode_messages_frame(raw, "value", ("msg_id", "received_at")).select(*DECODED_COLUMNS)
-    return decoded.dropDuplicates(["msg_id"])
+    # Copies of a record are equal in every column, so a distinct over the
+    # decoded columns is one row per msg_id. Grouping on all columns keeps
+    # the aggregate hash-based (no sort), and plans that read the decoded
+    # rows twice (events and their window statistics) reuse one exchange.
+    return decoded.distinct()
 
 
 def quarantine_messages(raw: DataFrame) -> DataFrame:
