@@ -123,6 +123,23 @@ def alert_rows(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("is_anomaly") == F.lit(1.0)).select(*ALERT_COLUMNS)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap, spilled to local
+    disk and snapshotted to the checkpoint) unless a provider was chosen.
+
+    The window-statistics and join states hold every row of the open
+    windows; a busy window can hold far more than a heap-backed store
+    should keep in memory.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def _trigger(writer, every: str | None):
     return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
 
@@ -136,6 +153,7 @@ def start_feed(df: DataFrame, name: str, sink: str, checkpoint: str, every: str
     File sinks record committed batches in the checkpoint and the sink log,
     so a restart neither repeats nor loses rows.
     """
+    use_rocksdb_state(df.sparkSession)
     writer = df.writeStream.queryName(name).outputMode("append").option("checkpointLocation", checkpoint)
     writer = _trigger(writer, every)
     if fmt == "console":
