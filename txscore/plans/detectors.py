@@ -11,6 +11,7 @@ from txscore.operators import features as feat
 from txscore.operators import forest as iforest
 from txscore.operators import metrics
 from txscore.operators.features import CARD_KEY, CARD_LABEL
+from txscore.session import cut_lineage
 from txscore.sources.tables import read_table
 
 FOREST_CONTAMINATION_Q = 0.999
@@ -49,7 +50,7 @@ def isolation_scores_given_forest(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _forest_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = isolation_scores_given_forest(spark, data_dir).checkpoint()
+    scores = cut_lineage(isolation_scores_given_forest(spark, data_dir))
     return flag_above_cut(scores, "score", "label", FOREST_CONTAMINATION_Q)
 
 
@@ -93,7 +94,7 @@ def approx_error_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ae_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    errors = card_reconstruction_errors(spark, data_dir).checkpoint()
+    errors = cut_lineage(card_reconstruction_errors(spark, data_dir))
     return flag_above_cut(errors, "error", "label", AUTOENCODER_Q)
 
 
@@ -116,7 +117,7 @@ def score_card_rows_with_detectors(spark: SparkSession, data_dir: str) -> DataFr
     flags read the same data.
     """
     scaled = scaled_cards(spark, data_dir)
-    both = ae.score_with_both(scaled, stored_forest(spark, data_dir), stored_network(spark, data_dir)).checkpoint()
+    both = cut_lineage(ae.score_with_both(scaled, stored_forest(spark, data_dir), stored_network(spark, data_dir)))
     forest_cut = metrics.percentile_threshold(both.where(F.col("label") == 0), "score", FOREST_CONTAMINATION_Q).select(F.col("cut").alias("_fcut"))
     ae_cut = metrics.percentile_threshold(both.where(F.col("label") == 0), "error", AUTOENCODER_Q).select(F.col("cut").alias("_acut"))
     flagged = both.crossJoin(F.broadcast(forest_cut)).crossJoin(F.broadcast(ae_cut))

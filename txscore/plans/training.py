@@ -19,7 +19,7 @@ from txscore.operators import features as feat
 from txscore.operators import forest as iforest
 from txscore.operators import metrics
 from txscore.operators.features import CARD_FEATURES, CARD_KEY, CARD_LABEL
-from txscore.session import run_folder
+from txscore.session import cut_lineage, run_folder
 from txscore.sources import models
 from txscore.sources.tables import read_table
 
@@ -44,12 +44,14 @@ def prepare(df: DataFrame, train_only_scaling: bool = False) -> tuple[DataFrame,
     fit_on = split.where(F.col("split") == "train") if train_only_scaling else split
     scaler = feat.fit_scaler(fit_on, CARD_FEATURES)
     terms = feat.scaler_terms(scaler)
-    rows = split.select(
-        CARD_KEY,
-        feat.scaled_vector(terms).alias("features"),
-        F.col(CARD_LABEL).alias("label"),
-        "split",
-    ).checkpoint()
+    rows = cut_lineage(
+        split.select(
+            CARD_KEY,
+            feat.scaled_vector(terms).alias("features"),
+            F.col(CARD_LABEL).alias("label"),
+            "split",
+        )
+    )
     return rows, scaler
 
 
@@ -88,7 +90,7 @@ def _compare(spark: SparkSession, data_dir: str, train_only: bool) -> DataFrame:
     train_normal = normal_training(rows)
     test = rows.where(F.col("split") == "test")
 
-    forest_table = iforest.fit_isolation_forest(train_normal, CARD_KEY, 100, 256, SEED).checkpoint()
+    forest_table = cut_lineage(iforest.fit_isolation_forest(train_normal, CARD_KEY, 100, 256, SEED))
     forest = iforest.collect_forest(forest_table)
     train_scores = iforest.isolation_scores(train_normal, forest)
     forest_cut = metrics.percentile_threshold(train_scores, "score", FOREST_Q).select("cut")
@@ -157,7 +159,7 @@ def save_load_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows, scaler = prepare(complete_cards(spark, data_dir))
     train_normal = normal_training(rows)
-    forest_table = iforest.fit_isolation_forest(train_normal, CARD_KEY, 100, 256, SEED).checkpoint()
+    forest_table = cut_lineage(iforest.fit_isolation_forest(train_normal, CARD_KEY, 100, 256, SEED))
     net, _ = ae.fit_autoencoder(train_normal, CARD_KEY, seed=SEED, epochs=2)
     paths = models.save_detectors(scaler, forest_table, network_table(spark, net), run_folder(spark, "detectors"))
 

@@ -55,3 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return "/".join([checkpoint_root(spark), "txscore", *parts, uuid.uuid4().hex])
+
+
+def cut_lineage(df):
+    """Materialize ``df`` to the shared checkpoint folder and return a
+    DataFrame that reads it back, so later passes (percentile cuts, model
+    epochs) neither recompute the plan nor depend on lost executors."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
