@@ -137,3 +137,15 @@ def test_sharded_training_runs_and_averages(spark, small_dir):
     rows, _ = training.prepare(training.complete_cards(spark, small_dir))
     net, history = ae.fit_autoencoder(training.normal_training(rows), "row_id", epochs=3, batch=16, rows_per_shard=20)
     assert len(history) == 3 and all(math.isfinite(h[2]) for h in history)
+
+
+def test_streamed_adam_equals_in_memory_adam():
+    rng = np.random.default_rng(4)
+    net = ae.glorot_network(6, (4, 2, 4), 3)
+    x = rng.standard_normal((50, 6))
+    a = ae.adam_steps(net.layers, ae.zero_moments(net.layers), 0, x, 8)
+    b_layers, b_mom, b_step, b_total = ae.adam_steps(net.layers, ae.zero_moments(net.layers), 0, x[:24], 8)
+    b = ae.adam_steps(b_layers, b_mom, b_step, x[24:], 8)
+    assert a[2] == b[2] == 7
+    for (wa, ba, _), (wb, bb, _) in zip(a[0], b[0]):
+        assert np.allclose(wa, wb) and np.allclose(ba, bb)

@@ -185,58 +185,88 @@ def loss_and_gradients(layers, x: np.ndarray, l1: float):
     return mse + penalty, mse, grads
 
 
-def adam_epoch(layers, moments, step: int, x: np.ndarray, batch: int, rng, l1: float = L1_ACTIVITY, adam=ADAM):
-    """One epoch of shuffled minibatch Adam; returns the new layers, moments,
-    step count and the summed (loss x rows) of the epoch."""
-    order = rng.permutation(x.shape[0])
+def adam_steps(layers, moments, step: int, x: np.ndarray, batch: int, l1: float = L1_ACTIVITY, adam=ADAM):
+    """Minibatch Adam over the rows of ``x`` in the given order; returns the
+    new layers, moments, step count and the summed (loss x rows)."""
     layers = [(w.copy(), b.copy(), a) for w, b, a in layers]
+    moments = [((mw.copy(), vw.copy()), (mb.copy(), vb.copy())) for (mw, vw), (mb, vb) in moments]
     total = 0.0
     for start in range(0, x.shape[0], batch):
-        xb = x[order[start : start + batch]]
+        xb = x[start : start + batch]
         loss, _, grads = loss_and_gradients(layers, xb, l1)
         total += loss * xb.shape[0]
         step += 1
+        corr1 = 1 - adam["beta1"] ** step
+        corr2 = 1 - adam["beta2"] ** step
         for i, ((w, b, a), (gw, gb)) in enumerate(zip(layers, grads)):
             (mw, vw), (mb, vb) = moments[i]
             mw = adam["beta1"] * mw + (1 - adam["beta1"]) * gw
             vw = adam["beta2"] * vw + (1 - adam["beta2"]) * gw**2
             mb = adam["beta1"] * mb + (1 - adam["beta1"]) * gb
             vb = adam["beta2"] * vb + (1 - adam["beta2"]) * gb**2
-            corr1 = 1 - adam["beta1"] ** step
-            corr2 = 1 - adam["beta2"] ** step
-            lr = adam["lr"]
-            w = w - lr * (mw / corr1) / (np.sqrt(vw / corr2) + adam["eps"])
-            b = b - lr * (mb / corr1) / (np.sqrt(vb / corr2) + adam["eps"])
+            w = w - adam["lr"] * (mw / corr1) / (np.sqrt(vw / corr2) + adam["eps"])
+            b = b - adam["lr"] * (mb / corr1) / (np.sqrt(vb / corr2) + adam["eps"])
             layers[i] = (w, b, a)
             moments[i] = ((mw, vw), (mb, vb))
     return layers, moments, step, total
 
 
+def adam_epoch(layers, moments, step: int, x: np.ndarray, batch: int, rng, l1: float = L1_ACTIVITY, adam=ADAM):
+    """One epoch of shuffled minibatch Adam over an in-memory matrix."""
+    return adam_steps(layers, moments, step, x[rng.permutation(x.shape[0])], batch, l1, adam)
+
+
 def zero_moments(layers):
     return [((np.zeros_like(w), np.zeros_like(w)), (np.zeros_like(b), np.zeros_like(b))) for w, b, _ in layers]
 
 
-def _shard_trainer(state_bc, epoch: int, key: str, width: int, seed: int, batch: int):
-    """The per-shard step of one epoch: local shuffled Adam from the
-    broadcast weights and optimizer state; returns row count, summed loss
-    and the new state."""
+def _partition_trainer(state_bc, width: int, batch: int):
+    """One epoch on one partition: minibatch Adam from the broadcast state
+    over the partition's rows as they stream in (already in a seeded random
+    order), holding at most one Arrow batch plus one minibatch in memory.
+    Emits one row: rows seen, summed loss and the new state."""
 
-    def train_shard(pdf):
+    def run(batches):
         import pickle
 
-        import pandas as pd
+        layers, moments, step = state_bc.value
+        rows, total = 0, 0.0
+        carry = np.zeros((0, width))
+        for rb in batches:
+            x, ok = vector_matrix(rb, "features", width)
+            x = np.vstack([carry, x[ok]])
+            full = (x.shape[0] // batch) * batch
+            if full:
+                layers, moments, step, t = adam_steps(layers, moments, step, x[:full], batch)
+                rows, total = rows + full, total + t
+            carry = x[full:]
+        if carry.shape[0]:
+            layers, moments, step, t = adam_steps(layers, moments, step, carry, batch)
+            rows, total = rows + carry.shape[0], total + t
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([rows], pa.int64()), pa.array([total], pa.float64()), pa.array([pickle.dumps((layers, moments, step))], pa.binary())],
+                names=["rows", "loss_sum", "state"],
+            )
+
+    return run
 
-        layers, mom, st = state_bc.value
-        pdf = pdf.sort_values(key)
-        shard = int(pdf["_shard"].iloc[0])
-        x = np.vstack(pdf["features"].to_numpy()).astype(np.float64).reshape(-1, width)
-        rng = np.random.default_rng([seed, epoch, shard])
-        mom = [((a.copy(), b.copy()), (c.copy(), d.copy())) for (a, b), (c, d) in mom]
-        layers, mom, st, total = adam_epoch(layers, mom, st, x, batch, rng)
-        blob = pickle.dumps((layers, mom, st))
-        return pd.DataFrame([{"shard": shard, "rows": x.shape[0], "loss_sum": total, "state": blob}])
 
-    return train_shard
+def _average_states(states: list[tuple[int, tuple]], template: DenseNetwork):
+    """Row-weighted mean of the shards' weights and Adam moments."""
+    total = sum(n for n, _ in states)
+    layers, moments = [], []
+    for i, (_, _, act) in enumerate(template.layers):
+        w = sum(n * s[0][i][0] for n, s in states) / total
+        b = sum(n * s[0][i][1] for n, s in states) / total
+        layers.append((w, b, act))
+        m = [[sum(n * s[1][i][j][k] for n, s in states) / total for k in range(2)] for j in range(2)]
+        moments.append(((m[0][0], m[0][1]), (m[1][0], m[1][1])))
+    step = max(s[2] for _, s in states)
+    return DenseNetwork(layers), moments, step, total
+
+
+MAX_SHARDS = 256
 
 
 def fit_autoencoder(
@@ -249,55 +279,54 @@ def fit_autoencoder(
     validation: float = 0.1,
     seed: int = 42,
     rows_per_shard: int = 100_000,
+    max_shards: int = MAX_SHARDS,
 ):
     """Train the autoencoder on rows ``key, features``; returns
     ``(network, losses)`` with one ``(epoch, train_loss, val_loss)`` per
     epoch.
 
     Rows whose seeded hash falls in the lowest ``validation`` share are held
-    out. Training rows are cut into hash shards of about ``rows_per_shard``
-    rows; every epoch is one Spark job in which each shard runs shuffled
-    minibatch Adam from the same broadcast weights and optimizer state, and
-    the driver averages the results by shard size (federated averaging).
-    With one shard this is ordinary minibatch training. The network, its
-    optimizer state and the per-shard sums are the only things that reach
-    the driver; rows stay on executors.
+    out. Training rows are hash-partitioned once into
+    ``min(ceil(n / rows_per_shard), max_shards)`` shards and written to the
+    checkpoint folder. Every epoch is one Spark job: each shard sorts its
+    rows by a per-epoch seeded hash (a spillable local sort, no shuffle) and
+    streams them through minibatch Adam from the same broadcast weights and
+    optimizer state; the driver averages the shard states by row count
+    (federated averaging). With one shard this is ordinary shuffled
+    minibatch training. Only one state per shard (a few tens of kilobytes,
+    at most ``max_shards`` of them) reaches the driver.
     """
+    import pickle
+
+    from txscore.session import cut_lineage
+
     spark = train.sparkSession
     sc = spark.sparkContext
-    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), F.lit(-1).cast("bigint"), F.col(key)), 11).cast("double") / F.lit(float(2**53))
+    seed_col = F.lit(seed).cast("bigint")
+    u = F.shiftrightunsigned(F.xxhash64(seed_col, F.lit(-1).cast("bigint"), F.col(key)), 11).cast("double") / F.lit(float(2**53))
     tagged = train.select(key, "features", (u < F.lit(validation)).alias("_val"))
     n_train = tagged.where(~F.col("_val")).count()
-    shards = max(1, int(np.ceil(n_train / rows_per_shard)))
-    tagged = tagged.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), F.col(key)), F.lit(shards)).cast("int"))
+    shards = int(min(max(1, int(np.ceil(n_train / rows_per_shard))), max_shards))
+    train_rows = cut_lineage(
+        tagged.where(~F.col("_val")).select(key, "features").repartition(shards, F.xxhash64(seed_col, F.col(key)))
+    )
+    val_rows = tagged.where(F.col("_val")).select(key, "features", F.lit(0).alias("label"))
     net = glorot_network(width, hidden, seed)
     moments = zero_moments(net.layers)
     step = 0
-    result_schema = "shard int, rows long, loss_sum double, state binary"
     history = []
-    val_rows = tagged.where(F.col("_val"))
     for epoch in range(1, epochs + 1):
         state_bc = sc.broadcast((net.layers, moments, step))
-
-        train_shard = _shard_trainer(state_bc, epoch, key, width, seed, batch)
-        results = tagged.where(~F.col("_val")).groupBy("_shard").applyInPandas(train_shard, result_schema).collect()
-        import pickle
-
+        order = F.xxhash64(seed_col, F.lit(epoch).cast("bigint"), F.col(key))
+        results = (
+            train_rows.sortWithinPartitions(order, key)
+            .mapInArrow(_partition_trainer(state_bc, width, batch), "rows long, loss_sum double, state binary")
+            .collect()
+        )
         states = [(r["rows"], pickle.loads(r["state"])) for r in results]
-        total_rows = sum(n for n, _ in states)
-        new_layers = []
-        for i, (_, _, act) in enumerate(net.layers):
-            w = sum(n * s[0][i][0] for n, s in states) / total_rows
-            b = sum(n * s[0][i][1] for n, s in states) / total_rows
-            new_layers.append((w, b, act))
-        new_moments = []
-        for i in range(len(net.layers)):
-            parts = [[sum(n * s[1][i][j][k] for n, s in states) / total_rows for k in range(2)] for j in range(2)]
-            new_moments.append(((parts[0][0], parts[0][1]), (parts[1][0], parts[1][1])))
-        step = max(s[2] for _, s in states)
-        net, moments = DenseNetwork(new_layers), new_moments
+        net, moments, step, total_rows = _average_states(states, net)
         train_loss = sum(r["loss_sum"] for r in results) / total_rows
-        val = reconstruction_errors(val_rows.withColumn("label", F.lit(0)), net, key, width).agg(F.avg("error")).first()[0]
+        val = reconstruction_errors(val_rows, net, key, width).agg(F.avg("error")).first()[0]
         history.append((epoch, float(train_loss), float(val) if val is not None else float("nan")))
         state_bc.unpersist()
     return net, history
