@@ -63,3 +63,17 @@ def test_running_rate_across_buckets_matches_brute_force(spark):
 def test_reconstruction_error(spark):
     df = spark.createDataFrame([([1.0, 2.0, 3.0], [1.0, 1.0, 1.0])], "x array<double>, y array<double>")
     assert df.select(reconstruction_error(df.x, df.y)).first()[0] == pytest.approx(5 / 3)
+
+
+def test_first_k_rows_match_a_sort(spark):
+    import random
+
+    from txscore.operators.ordered import flag_first_k
+
+    rng = random.Random(9)
+    rows = [(i, float(rng.randint(0, 50))) for i in range(2000)]
+    df = spark.createDataFrame(rows, "row_id long, score double")
+    for k in (0, 1, 137, 1999, 2000):
+        got = {r.row_id for r in flag_first_k(df, -df.score, "row_id", k, buckets=16).where("_first").collect()}
+        expected = {rid for rid, _ in sorted(rows, key=lambda r: (-r[1], r[0]))[:k]}
+        assert got == expected, k

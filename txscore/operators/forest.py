@@ -225,13 +225,17 @@ def fit_isolation_forest(
     psi = int(min(sample, m))
     depth_limit = expected_depth_limit(psi)
     pool_size = int(min(m, trees * sample))
-    pool = (
-        train.select(key, "features")
-        .withColumn("_h", F.xxhash64(F.lit(seed).cast("bigint"), F.col(key)))
-        .orderBy("_h", key)
-        .limit(pool_size)
-        .drop("_h")
-    )
+    # Rows whose seeded hash falls in a slice of the hash space a little
+    # larger than pool_size / m are candidates (a filter, no shuffle); the
+    # pool is the pool_size smallest hashes among them. If the slice came up
+    # short, every row is a candidate.
+    hashed = train.select(key, "features").withColumn("_h", F.xxhash64(F.lit(seed).cast("bigint"), F.col(key)))
+    share = min(1.0, (pool_size + 6.0 * math.sqrt(pool_size) + 64.0) / max(m, 1))
+    unit = F.shiftrightunsigned(F.col("_h"), 11).cast("double") / F.lit(float(2**53))
+    candidates = hashed.where(unit < F.lit(share)) if share < 1.0 else hashed
+    if share < 1.0 and candidates.count() < pool_size:
+        candidates = hashed
+    pool = candidates.orderBy(F.shiftrightunsigned(F.col("_h"), 1), key).limit(pool_size).drop("_h")
     tree_ids = spark.range(trees).select(F.col("id").cast("int").alias("tree_id"))
     from pyspark.sql import Window
 

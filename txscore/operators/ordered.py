@@ -57,3 +57,47 @@ def prefix_max_before(
         .withColumn(out, F.greatest(F.col("_before"), F.max(value).over(within)))
         .drop("_bucket", "_before")
     )
+
+
+def flag_first_k(df: DataFrame, order: Column, tie: str, k, buckets: int = 1 << 16) -> DataFrame:
+    """Add ``_first``: true for the ``k`` rows first in ascending ``order``
+    (ties broken by ``tie``), where ``k`` may be a number or a one-row
+    DataFrame with column ``k``.
+
+    The order value is cut into ``buckets`` equal-width ranges; per-bucket
+    counts (a table of at most ``buckets`` rows) locate the one bucket that
+    straddles ``k``, and only that bucket's rows are ranked one by one. No
+    task sorts the whole table and nothing but counts reaches the driver.
+    """
+    from pyspark.sql import DataFrame as _DF
+
+    keyed = df.withColumn("_o", order.cast("double"))
+    bounds = keyed.agg(F.min("_o").alias("_lo"), F.max("_o").alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
+    bucket = F.when(width == 0, F.lit(0)).otherwise(
+        F.least(F.lit(buckets - 1), F.floor((F.col("_o") - F.col("_lo")) / width))
+    )
+    bucketed = keyed.crossJoin(F.broadcast(bounds)).withColumn("_ob", bucket.cast("bigint")).drop("_lo", "_hi")
+    k_table = k if isinstance(k, _DF) else df.sparkSession.range(1).select(F.lit(int(k)).cast("bigint").alias("k"))
+    counts = bucketed.groupBy("_ob").agg(F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
+    decisions = (
+        counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
+        .crossJoin(F.broadcast(k_table))
+        .withColumn(
+            "_state",
+            F.when(F.col("_before") + F.col("_cnt") <= F.col("k"), F.lit("in"))
+            .when(F.col("_before") >= F.col("k"), F.lit("out"))
+            .otherwise(F.lit("boundary")),
+        )
+        .withColumn("_need", F.col("k") - F.col("_before"))
+        .select("_ob", "_state", "_need")
+    )
+    tagged = bucketed.join(decisions, on="_ob")
+    settled = tagged.where(F.col("_state") != "boundary").withColumn("_first", F.col("_state") == "in")
+    rank = Window.partitionBy("_ob").orderBy("_o", tie)
+    boundary = (
+        tagged.where(F.col("_state") == "boundary")
+        .withColumn("_first", F.row_number().over(rank) <= F.col("_need"))
+    )
+    return settled.unionByName(boundary).drop("_o", "_ob", "_state", "_need")

@@ -134,19 +134,22 @@ def planted_recall(scaled: DataFrame, planted: str = "planted") -> DataFrame:
     label, planted`` and measure the share of planted rows among the
     ``planted``-count highest scores (ties to the smaller row_id).
 
-    The ranking is a top-k by score with k = the planted count, taken per
-    task before the final merge.
+    The highest-k rows are found with per-bucket counts of the score range
+    and a row ranking inside the one straddling bucket, so k may grow with
+    the table.
     """
+    from txscore.operators.ordered import flag_first_k
+
     forest_table = iforest.fit_isolation_forest(
         scaled.where(~F.col(planted) & (F.col("label") == 0)), CARD_KEY, 100, 256, SEED
     )
     forest = iforest.collect_forest(forest_table)
     scores = iforest.isolation_scores(scaled, forest).join(scaled.select(CARD_KEY, planted), on=CARD_KEY)
-    k = scaled.where(F.col(planted)).count()
-    top = scores.orderBy(F.col("score").desc(), F.col(CARD_KEY).asc()).limit(int(k))
+    k = scaled.agg(F.count_if(F.col(planted)).alias("k"))
+    top = flag_first_k(scores.where(F.col("score").isNotNull()), -F.col("score"), CARD_KEY, k)
     return top.agg(
-        F.lit(k).cast("bigint").alias("planted"),
-        (F.count_if(F.col(planted)) / F.greatest(F.lit(k), F.lit(1))).cast("double").alias("recall"),
+        F.count_if(F.col(planted)).alias("planted"),
+        (F.count_if(F.col("_first") & F.col(planted)) / F.greatest(F.count_if(F.col(planted)), F.lit(1))).cast("double").alias("recall"),
     )
 
 
