@@ -164,7 +164,9 @@ def merge_replays(valid: DataFrame) -> DataFrame:
     pre-aggregated before the shuffle."""
     first = F.min_by(F.struct("received_at", "msg_id"), F.struct("received_at", "msg_id"))
     return valid.groupBy("transaction_id", "amount", "event_time").agg(
-        first.alias("_first"), F.count_distinct("msg_id").alias("copies")
+        # input rows are distinct records, so a plain count is the number
+        # of distinct msg_ids and stays a mergeable partial aggregate
+        first.alias("_first"), F.count(F.lit(1)).alias("copies")
     ).select(
         "transaction_id",
         "amount",

@@ -55,11 +55,16 @@ def reconcile_sent_and_received(spark: SparkSession, data_dir: str) -> DataFrame
     ).dropDuplicates(["transaction_id"])
     decoded = tx.decode_transaction_messages(spark, data_dir).where(F.col("transaction_id").isNotNull())
     valid = F.col("amount").isNotNull() & F.col("event_time").isNotNull()
-    joined = sent.join(decoded.select("transaction_id", "msg_id", "amount", valid.alias("_valid")), on="transaction_id", how="left")
+    # Pre-aggregate messages per (id, amount, validity): a recurring id such
+    # as a smoke-test message becomes a handful of rows before the join.
+    received = decoded.groupBy("transaction_id", "amount", valid.alias("_valid")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = sent.join(received, on="transaction_id", how="left")
     return joined.groupBy("transaction_id", "sent_amount", "status").agg(
-        F.count("msg_id").alias("received"),
-        F.count_if(F.col("_valid")).alias("valid"),
-        F.count_if(F.col("_valid") & (F.col("amount") == F.col("sent_amount"))).alias("same_amount"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("received"),
+        F.coalesce(F.sum(F.when(F.col("_valid"), F.col("_n"))), F.lit(0)).cast("bigint").alias("valid"),
+        F.coalesce(
+            F.sum(F.when(F.col("_valid") & (F.col("amount") == F.col("sent_amount")), F.col("_n"))), F.lit(0)
+        ).cast("bigint").alias("same_amount"),
     )
 
 
