@@ -167,3 +167,18 @@ def injected_alert_recall(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("_flag") == 1.0).alias("flagged"),
     ).withColumn("rate", F.col("flagged") / F.col("messages"))
+
+
+def hourly_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows, alert rows and alert percentage per event-time hour of
+    the one-minute window scores: a monitoring view that shows when alert
+    rates jump (a burst of anomalies, or a stuck clock inflating a window)."""
+    scored = score_transactions_batch(spark, data_dir)
+    return (
+        scored.groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("scored_rows"),
+            F.count_if(F.col("is_anomaly") == 1.0).alias("alert_rows"),
+        )
+        .withColumn("alert_pct", F.lit(100.0) * F.col("alert_rows") / F.col("scored_rows"))
+    )
