@@ -125,6 +125,7 @@ def alert_rows(scored: DataFrame) -> DataFrame:
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -138,6 +139,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(STATE_PROVIDER_KEY, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+        # commit only the changes of each batch, not a full snapshot
+        spark.conf.set(CHANGELOG_KEY, "true")
 
 
 def _trigger(writer, every: str | None):
