@@ -136,10 +136,6 @@ def isolation_scores(scaled: DataFrame, forest: PackedForest, key: str = "row_id
     return scaled.select(key, "features", F.col("label").cast("int").alias("label")).mapInArrow(score_batches, out_schema)
 
 
-def path_length_norm(sample_size: int) -> float:
-    return float(average_path_length(np.array([sample_size]))[0]) if sample_size > 1 else 1.0
-
-
 def expected_depth_limit(sample_size: int) -> int:
     return int(math.ceil(math.log2(max(sample_size, 2))))
 
