@@ -39,7 +39,7 @@ def canonical(rows):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_root, name, folder):
     data_dir = os.path.join(data_root, folder)
     con = duckdb.connect()

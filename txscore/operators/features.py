@@ -147,9 +147,10 @@ def stratified_split(
     quotas = (
         class_counts.withColumn("_n", F.sum("_nc").over(everything))
         .withColumn("_t", F.ceil(F.col("_n") * F.lit(test_fraction)))
-        .withColumn("_exact", F.col("_t") * F.col("_nc") / F.col("_n"))
-        .withColumn("_base", F.floor(F.col("_exact")))
-        .withColumn("_rem", F.col("_exact") - F.col("_base"))
+        # floor(t n_c / n) and its remainder in integer arithmetic, so equal
+        # remainders compare equal and ties go to the smaller label
+        .withColumn("_base", F.expr("(_t * _nc) div _n"))
+        .withColumn("_rem", F.expr("pmod(_t * _nc, _n)"))
         .withColumn("_missing", F.col("_t") - F.sum("_base").over(everything))
         .withColumn("_order", F.row_number().over(Window.orderBy(F.col("_rem").desc(), F.col(label).asc())))
         .withColumn(
