@@ -77,3 +77,25 @@ def test_first_k_rows_match_a_sort(spark):
         got = {r.row_id for r in flag_first_k(df, -df.score, "row_id", k, buckets=16).where("_first").collect()}
         expected = {rid for rid, _ in sorted(rows, key=lambda r: (-r[1], r[0]))[:k]}
         assert got == expected, k
+
+
+@pytest.mark.parametrize("q", [0.0, 0.05, 0.5, 0.95, 0.999, 1.0])
+def test_exact_percentile_matches_numpy(spark, q):
+    import random
+
+    import numpy as np
+
+    from txscore.operators import ordered
+
+    rng = random.Random(11)
+    xs = [float(rng.randint(0, 3000)) / 7 for _ in range(30000)] + [None]
+    df = spark.createDataFrame([(x,) for x in xs], "s double")
+    old = ordered.QUANTILE_WINDOW_ROWS
+    ordered.QUANTILE_WINDOW_ROWS = 600  # force a narrow bracket
+    try:
+        r = ordered.exact_percentile(df, "s", q).first()
+    finally:
+        ordered.QUANTILE_WINDOW_ROWS = old
+    vals = np.array([x for x in xs if x is not None])
+    assert r.n == len(vals)
+    assert r.cut == pytest.approx(float(np.percentile(vals, q * 100)), rel=1e-12, abs=1e-12)

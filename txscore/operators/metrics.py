@@ -66,11 +66,11 @@ def report(df: DataFrame, label: str = "label", prediction: str = "prediction")
 
 def percentile_threshold(df: DataFrame, score: str, q: float) -> DataFrame:
     """One row ``cut, n``: the exact percentile of non-null scores,
-    interpolated linearly at ``q (n - 1)``."""
-    s = F.col(score)
-    return df.where(s.isNotNull()).agg(
-        F.percentile(s, F.lit(q)).alias("cut"), F.count(F.lit(1)).alias("n")
-    )
+    interpolated linearly at ``q (n - 1)``; see ``exact_percentile`` for
+    how it avoids holding every distinct score in one buffer."""
+    from txscore.operators.ordered import exact_percentile
+
+    return exact_percentile(df, score, q)
 
 
 def approx_percentile_threshold(df: DataFrame, score: str, q: float, rank_error: float) -> DataFrame:

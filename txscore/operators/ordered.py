@@ -101,3 +101,59 @@ def flag_first_k(df: DataFrame, order: Column, tie: str, k, buckets: int = 1 <<
         .withColumn("_first", F.row_number().over(rank) <= F.col("_need"))
     )
     return settled.unionByName(boundary).drop("_o", "_ob", "_state", "_need")
+
+
+# Rows the final exact ranking of a percentile may hold in one task.
+QUANTILE_WINDOW_ROWS = 2_000_000
+
+
+def exact_percentile(df: DataFrame, value: str, q: float) -> DataFrame:
+    """One row ``cut, n``: the ``q`` percentile of the non-null values,
+    interpolated linearly at position ``q (n - 1)`` of the sorted values.
+
+    Scales without a buffer of every distinct value:
+
+    1. ``n`` is counted, and a mergeable quantile sketch sized so that its
+       rank error is ``QUANTILE_WINDOW_ROWS / 6`` rows brackets the two
+       neighbouring ranks between values ``lo`` and ``hi``;
+    2. one pass counts the rows below ``lo``;
+    3. only the rows in ``[lo, hi]`` (a few million at most, whatever the
+       table size) are ranked to find the two neighbours.
+
+    If the sketch's bracket misses (it should not), Spark's exact
+    ``percentile`` is used instead.
+    """
+    x = F.col(value)
+    values = df.select(x.cast("double").alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    n = values.count()
+    spark = df.sparkSession
+    if n == 0:
+        return spark.createDataFrame([(None, 0)], "cut double, n bigint")
+    pos = q * (n - 1)
+    k = int(pos)
+    frac = pos - k
+    accuracy = int(max(10_000, 6 * n // QUANTILE_WINDOW_ROWS + 1))
+    delta = 3.0 / accuracy
+    bracket = values.agg(
+        F.percentile_approx("_x", [max(0.0, q - delta), min(1.0, q + delta)], accuracy).alias("b")
+    ).first()["b"]
+    lo, hi = float(bracket[0]), float(bracket[1])
+    counts = values.agg(
+        F.count_if(F.col("_x") < lo).alias("below"),
+        F.count_if((F.col("_x") >= lo) & (F.col("_x") <= hi)).alias("inside"),
+    ).first()
+    below, inside = int(counts["below"]), int(counts["inside"])
+    last = min(k + 1, n - 1)
+    if not (below <= k and last < below + inside):
+        return values.agg(F.percentile("_x", F.lit(q)).alias("cut"), F.count(F.lit(1)).alias("n"))
+    ranked = values.where((F.col("_x") >= lo) & (F.col("_x") <= hi)).withColumn(
+        "_r", F.row_number().over(Window.orderBy("_x")) - 1 + F.lit(below)
+    )
+    picked = ranked.where(F.col("_r").isin(k, last)).agg(
+        F.max(F.when(F.col("_r") == k, F.col("_x"))).alias("_a"),
+        F.max(F.when(F.col("_r") == last, F.col("_x"))).alias("_b"),
+    )
+    return picked.select(
+        (F.col("_a") + F.lit(frac) * (F.col("_b") - F.col("_a"))).alias("cut"),
+        F.lit(n).cast("bigint").alias("n"),
+    )
