@@ -157,3 +157,72 @@ def exact_percentile(df: DataFrame, value: str, q: float) -> DataFrame:
         (F.col("_a") + F.lit(frac) * (F.col("_b") - F.col("_a"))).alias("cut"),
         F.lit(n).cast("bigint").alias("n"),
     )
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float]) -> DataFrame:
+    """``column, q, value``: exact linearly interpolated quantiles of many
+    columns at once, by the same bracket-count-rank method as
+    ``exact_percentile``.
+
+    Values are turned long as ``(column, x)`` (nulls and NaN dropped); one
+    grouped sketch gives every bracket, one pass counts the rows below each
+    bracket, and only the rows inside the brackets are ranked, per
+    (column, q). Columns whose bracket misses fall back to Spark's
+    ``percentile``.
+    """
+    spark = df.sparkSession
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols])).alias("v")
+    ).select("v.column", "v.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
+    sizes = {r["column"]: int(r["n"]) for r in long.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not sizes:
+        return spark.createDataFrame([], "column string, q double, value double")
+    accuracy = int(max(10_000, 6 * max(sizes.values()) // QUANTILE_WINDOW_ROWS + 1))
+    delta = 3.0 / accuracy
+    points = []
+    for q in qs:
+        points += [max(0.0, q - delta), min(1.0, q + delta)]
+    sketches = {
+        r["column"]: r["b"]
+        for r in long.groupBy("column").agg(F.percentile_approx("x", points, accuracy).alias("b")).collect()
+    }
+    rows = []
+    for c, n in sizes.items():
+        for i, q in enumerate(qs):
+            pos = q * (n - 1)
+            k = int(pos)
+            rows.append((c, float(q), float(sketches[c][2 * i]), float(sketches[c][2 * i + 1]), k, min(k + 1, n - 1), pos - k))
+    brackets = spark.createDataFrame(rows, "column string, q double, lo double, hi double, k long, last long, frac double")
+    with_brackets = long.join(F.broadcast(brackets), on="column")
+    counts = with_brackets.groupBy("column", "q").agg(
+        F.count_if(F.col("x") < F.col("lo")).alias("below"),
+        F.count_if((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))).alias("inside"),
+    )
+    checked = F.broadcast(brackets.join(counts, on=["column", "q"]))
+    ok = (F.col("below") <= F.col("k")) & (F.col("last") < F.col("below") + F.col("inside"))
+    rank = Window.partitionBy("column", "q").orderBy("x")
+    inside = (
+        long.join(checked.where(ok), on="column")
+        .where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+        .withColumn("_r", F.row_number().over(rank) - 1 + F.col("below"))
+        .where((F.col("_r") == F.col("k")) | (F.col("_r") == F.col("last")))
+        .groupBy("column", "q")
+        .agg(
+            F.max(F.when(F.col("_r") == F.col("k"), F.col("x"))).alias("_a"),
+            F.max(F.when(F.col("_r") == F.col("last"), F.col("x"))).alias("_b"),
+            F.first("frac").alias("frac"),
+        )
+        .select("column", "q", (F.col("_a") + F.col("frac") * (F.col("_b") - F.col("_a"))).alias("value"))
+    )
+    missed = [(r["column"], r["q"]) for r in checked.where(~ok).select("column", "q").collect()]
+    if missed:
+        fallback_cols = sorted({c for c, _ in missed})
+        exact = long.where(F.col("column").isin(fallback_cols)).groupBy("column").agg(
+            F.percentile("x", F.array(*[F.lit(q) for q in qs])).alias("p")
+        )
+        fallback = exact.select(
+            "column", F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("p").alias("value"))).alias("z")
+        ).select("column", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+        fallback = fallback.join(spark.createDataFrame(missed, "column string, q double"), on=["column", "q"])
+        inside = inside.unionByName(fallback)
+    return inside

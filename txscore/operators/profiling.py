@@ -74,44 +74,47 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool =
     """Count, mean, sample deviation, min, quartiles and max per column over
     values that are neither null nor NaN.
 
-    ``exact`` quartiles interpolate linearly at ``q (n - 1)`` (Spark's
-    ``percentile``, whose merge buffer grows with a column's distinct
-    values); ``exact=False`` uses the mergeable ``percentile_approx`` sketch
-    with relative rank error ``1 / accuracy``.
+    ``exact`` quartiles interpolate linearly at ``q (n - 1)``; they come
+    from ``ordered.exact_quantiles`` (a sketch brackets each quartile, and
+    only the rows inside the brackets are ranked), so no buffer holds every
+    distinct value. ``exact=False`` uses the mergeable ``percentile_approx``
+    sketch with relative rank error ``1 / accuracy``.
     """
     cols = cols if cols is not None else numeric_columns(df)
     aggs = []
     for i, c in enumerate(cols):
         v = present(df, c).cast("double")
-        q = (
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-            if exact
-            else F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
+        fields = [
+            F.lit(c).alias("column"),
+            F.count(v).alias("count"),
+            F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+        ]
+        if not exact:
+            fields.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("q"))
+        aggs.append(F.struct(*fields).alias(f"_s{i}"))
+    wide = df.agg(*aggs)
+    long = wide.select(F.explode(F.array(*[F.col(f"_s{i}") for i in range(len(cols))])).alias("s")).select("s.*")
+    if exact:
+        from txscore.operators.ordered import exact_quantiles
+
+        quartiles = (
+            exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+            .groupBy("column")
+            .agg(
+                F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("p25"),
+                F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("p50"),
+                F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("p75"),
+            )
         )
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("column"),
-                F.count(v).alias("count"),
-                F.avg(v).alias("mean"),
-                F.stddev_samp(v).alias("std"),
-                F.min(v).alias("min"),
-                q.alias("q"),
-                F.max(v).alias("max"),
-            ).alias(f"_s{i}")
+        long = long.join(F.broadcast(quartiles), on="column", how="left")
+    else:
+        long = long.select(
+            "*", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75")
         )
-    wide = df.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[F.col(f"_s{i}") for i in range(len(cols))])).alias("s"))
-    return long.select(
-        "s.column",
-        "s.count",
-        "s.mean",
-        "s.std",
-        "s.min",
-        F.col("s.q")[0].alias("p25"),
-        F.col("s.q")[1].alias("p50"),
-        F.col("s.q")[2].alias("p75"),
-        "s.max",
-    )
+    return long.select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def approx_quartiles(df: DataFrame, cols: list[str] | None = None, rank_error: float = 0.01) -> DataFrame:
