@@ -91,7 +91,7 @@ def test_exact_percentile_matches_numpy(spark, q):
     xs = [float(rng.randint(0, 3000)) / 7 for _ in range(30000)] + [None]
     df = spark.createDataFrame([(x,) for x in xs], "s double")
     old = ordered.QUANTILE_WINDOW_ROWS
-    ordered.QUANTILE_WINDOW_ROWS = 600  # force a narrow bracket
+    ordered.QUANTILE_WINDOW_ROWS = 600  # take the sketch-bracket path
     try:
         r = ordered.exact_percentile(df, "s", q).first()
     finally:

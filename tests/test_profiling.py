@@ -85,3 +85,25 @@ def test_approx_quartiles_within_rank_error(spark):
 def test_preview_smallest_keys(spark):
     df = spark.createDataFrame([(k,) for k in [5, 3, 9, 1, 7, 2]], "k int")
     assert [r.k for r in profiling.preview(df, "k", 5).collect()] == [1, 2, 3, 5, 7]
+
+
+def test_exact_quantiles_bracket_path_matches_numpy(spark):
+    import random
+
+    import numpy as np
+
+    from txscore.operators import ordered
+
+    rng = random.Random(2)
+    rows = [(float(rng.randint(0, 500)), rng.gauss(0, 1) if rng.random() > 0.01 else None) for _ in range(20000)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    old = ordered.QUANTILE_WINDOW_ROWS
+    ordered.QUANTILE_WINDOW_ROWS = 1000  # take the sketch-bracket path
+    try:
+        got = {(r.column, r.q): r.value for r in ordered.exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 1.0]).collect()}
+    finally:
+        ordered.QUANTILE_WINDOW_ROWS = old
+    for i, c in enumerate(["a", "b"]):
+        vals = np.array([r[i] for r in rows if r[i] is not None])
+        for q in [0.0, 0.25, 0.5, 0.75, 1.0]:
+            assert got[(c, q)] == pytest.approx(float(np.percentile(vals, q * 100)), rel=1e-12, abs=1e-12)

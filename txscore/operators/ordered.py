@@ -121,7 +121,9 @@ def exact_percentile(df: DataFrame, value: str, q: float) -> DataFrame:
        table size) are ranked to find the two neighbours.
 
     If the sketch's bracket misses (it should not), Spark's exact
-    ``percentile`` is used instead.
+    ``percentile`` is used instead; it is also used directly when there are
+    at most ``QUANTILE_WINDOW_ROWS`` values, since its buffer is then
+    bounded by that number.
     """
     x = F.col(value)
     values = df.select(x.cast("double").alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
@@ -129,6 +131,12 @@ def exact_percentile(df: DataFrame, value: str, q: float) -> DataFrame:
     spark = df.sparkSession
     if n == 0:
         return spark.createDataFrame([(None, 0)], "cut double, n bigint")
+    if n <= QUANTILE_WINDOW_ROWS:
+        # few enough values for Spark's exact percentile buffer
+        return values.agg(F.percentile("_x", F.lit(q)).alias("cut"), F.count(F.lit(1)).alias("n"))
+    from txscore.session import cut_lineage
+
+    values = cut_lineage(values)
     pos = q * (n - 1)
     k = int(pos)
     frac = pos - k
@@ -177,6 +185,20 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float]) -> DataFram
     sizes = {r["column"]: int(r["n"]) for r in long.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return spark.createDataFrame([], "column string, q double, value double")
+
+    def spark_percentile(frame):
+        exact = frame.groupBy("column").agg(F.percentile("x", F.array(*[F.lit(float(q)) for q in qs])).alias("p"))
+        zipped = exact.select(
+            "column", F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("p").alias("value"))).alias("z")
+        )
+        return zipped.select("column", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+
+    if max(sizes.values()) <= QUANTILE_WINDOW_ROWS:
+        # every column is small enough for Spark's exact percentile buffer
+        return spark_percentile(long)
+    from txscore.session import cut_lineage
+
+    long = cut_lineage(long)
     accuracy = int(max(10_000, 6 * max(sizes.values()) // QUANTILE_WINDOW_ROWS + 1))
     delta = 3.0 / accuracy
     points = []
@@ -193,16 +215,29 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float]) -> DataFram
             k = int(pos)
             rows.append((c, float(q), float(sketches[c][2 * i]), float(sketches[c][2 * i + 1]), k, min(k + 1, n - 1), pos - k))
     brackets = spark.createDataFrame(rows, "column string, q double, lo double, hi double, k long, last long, frac double")
-    with_brackets = long.join(F.broadcast(brackets), on="column")
-    counts = with_brackets.groupBy("column", "q").agg(
-        F.count_if(F.col("x") < F.col("lo")).alias("below"),
-        F.count_if((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))).alias("inside"),
+    counted = {
+        (r["column"], r["q"]): (int(r["below"]), int(r["inside"]))
+        for r in long.join(F.broadcast(brackets), on="column")
+        .groupBy("column", "q")
+        .agg(
+            F.count_if(F.col("x") < F.col("lo")).alias("below"),
+            F.count_if((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))).alias("inside"),
+        )
+        .collect()
+    }
+    good, missed = [], []
+    for c, q, lo, hi, k, last, frac in rows:
+        below, inside = counted.get((c, q), (0, 0))
+        if below <= k and last < below + inside:
+            good.append((c, q, lo, hi, k, last, frac, below))
+        else:
+            missed.append((c, q))
+    checked = spark.createDataFrame(
+        good, "column string, q double, lo double, hi double, k long, last long, frac double, below long"
     )
-    checked = F.broadcast(brackets.join(counts, on=["column", "q"]))
-    ok = (F.col("below") <= F.col("k")) & (F.col("last") < F.col("below") + F.col("inside"))
     rank = Window.partitionBy("column", "q").orderBy("x")
     inside = (
-        long.join(checked.where(ok), on="column")
+        long.join(F.broadcast(checked), on="column")
         .where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
         .withColumn("_r", F.row_number().over(rank) - 1 + F.col("below"))
         .where((F.col("_r") == F.col("k")) | (F.col("_r") == F.col("last")))
@@ -214,15 +249,9 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float]) -> DataFram
         )
         .select("column", "q", (F.col("_a") + F.col("frac") * (F.col("_b") - F.col("_a"))).alias("value"))
     )
-    missed = [(r["column"], r["q"]) for r in checked.where(~ok).select("column", "q").collect()]
     if missed:
         fallback_cols = sorted({c for c, _ in missed})
-        exact = long.where(F.col("column").isin(fallback_cols)).groupBy("column").agg(
-            F.percentile("x", F.array(*[F.lit(q) for q in qs])).alias("p")
-        )
-        fallback = exact.select(
-            "column", F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("p").alias("value"))).alias("z")
-        ).select("column", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+        fallback = spark_percentile(long.where(F.col("column").isin(fallback_cols)))
         fallback = fallback.join(spark.createDataFrame(missed, "column string, q double"), on=["column", "q"])
         inside = inside.unionByName(fallback)
     return inside
