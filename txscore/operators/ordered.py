@@ -167,7 +167,7 @@ def exact_percentile(df: DataFrame, value: str, q: float) -> DataFrame:
     )
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float], sizes: dict[str, int] | None = None) -> DataFrame:
     """``column, q, value``: exact linearly interpolated quantiles of many
     columns at once, by the same bracket-count-rank method as
     ``exact_percentile``.
@@ -176,13 +176,16 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float]) -> DataFram
     grouped sketch gives every bracket, one pass counts the rows below each
     bracket, and only the rows inside the brackets are ranked, per
     (column, q). Columns whose bracket misses fall back to Spark's
-    ``percentile``.
+    ``percentile``. ``sizes`` (non-missing count per column), when the
+    caller already has them, saves the counting pass.
     """
     spark = df.sparkSession
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols])).alias("v")
     ).select("v.column", "v.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
-    sizes = {r["column"]: int(r["n"]) for r in long.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if sizes is None:
+        sizes = {r["column"]: int(r["n"]) for r in long.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {c: n for c, n in sizes.items() if n > 0}
     if not sizes:
         return spark.createDataFrame([], "column string, q double, value double")
 

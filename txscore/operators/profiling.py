@@ -100,8 +100,14 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool =
     if exact:
         from txscore.operators.ordered import exact_quantiles
 
+        # the summary has one row per column; its counts size the quantile
+        # passes, so the input is read once for the summary and once (small
+        # columns) or a few times (large columns) for the quartiles
+        summary = long.collect()
+        long = df.sparkSession.createDataFrame(summary, long.schema)
+        sizes = {r["column"]: int(r["count"]) for r in summary}
         quartiles = (
-            exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+            exact_quantiles(df, cols, [0.25, 0.5, 0.75], sizes)
             .groupBy("column")
             .agg(
                 F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("p25"),
