@@ -8,8 +8,8 @@ Decoding is two ``from_json`` passes with fixed schemas and no inference:
 * only when that pass reports a problem, an all-text pass tells a body that
   is not JSON at all from a valid object with a badly typed field.
 
-Everything stays in built-in expressions, so decoding is codegen'd and runs
-on executors at scan speed.
+Everything is built-in expressions evaluated in the JVM next to the scan;
+no Python worker is involved.
 """
 
 from __future__ import annotations
@@ -57,11 +57,6 @@ HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
 
-def body_text(value: Column) -> Column:
-    """The body as text, or null when the bytes are not valid UTF-8."""
-    return F.when(F.is_valid_utf8(value), value.cast("string"))
-
-
 def parse_event_time(text: Column) -> Column:
     """ISO-8601 text to a timestamp; text without a zone is read as UTC.
 
