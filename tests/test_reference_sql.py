@@ -5,7 +5,14 @@ import duckdb
 import pytest
 
 from txscore.plans import cards, sender
-from txscore.plans.reference_sql import REFERENCE_SQL
+
+REFERENCE_SQL = {
+    "sender_anomaly_totals": sender.SENDER_ANOMALY_TOTALS_SQL,
+    "sender_running_anomaly_rate": sender.SENDER_RUNNING_ANOMALY_RATE_SQL,
+    "card_class_shares": cards.CARD_CLASS_SHARES_SQL,
+    "preview_card_rows": cards.PREVIEW_CARD_ROWS_SQL,
+    "card_amount_time_histograms": cards.CARD_AMOUNT_TIME_HISTOGRAMS_SQL,
+}
 
 JOBS = {
     "sender_anomaly_totals": sender.sender_anomaly_totals,

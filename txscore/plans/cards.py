@@ -166,3 +166,44 @@ def prepare_card_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         profile.write.mode("overwrite").parquet(f"{root}/profile/{name}")
     card_csv.write_csv(cleaned, f"{root}/cleaned")
     return card_csv.read_csv(spark, f"{root}/cleaned", CSV_ROW_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) for the card class shares, the preview and the Amount/Time
+# histograms; the tests compare the Spark jobs with it. Jobs that filter NaN
+# in the V columns are checked against NumPy instead.
+CARD_CLASS_SHARES_SQL = """
+WITH c AS (SELECT "Class", count(*) AS rows FROM card_tx WHERE "Class" IS NOT NULL GROUP BY "Class")
+SELECT "Class", rows, rows / sum(rows) OVER () AS share,
+       (row_number() OVER (ORDER BY rows DESC, "Class" ASC))::INTEGER AS rank
+FROM c
+"""
+
+PREVIEW_CARD_ROWS_SQL = "SELECT * FROM card_tx ORDER BY row_id LIMIT 5"
+
+
+def histogram_sql(table: str, columns: list[str], bins: int = 100) -> str:
+    """Equal-width bins from min to max (constant ranges widened by 0.5),
+    the max in the last bin, every bin listed."""
+    values = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS \"column\", \"{c}\"::DOUBLE AS x FROM {table} WHERE \"{c}\" IS NOT NULL AND NOT isnan(\"{c}\")"
+        for c in columns
+    )
+    return f"""
+WITH v AS ({values}),
+r AS (SELECT "column",
+             CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+      FROM v GROUP BY "column"),
+w AS (SELECT "column", lo, (hi - lo) / {bins} AS w FROM r),
+b AS (SELECT v."column", least({bins - 1}, floor((x - lo) / w))::INTEGER AS bin FROM v JOIN w USING ("column")),
+c AS (SELECT "column", bin, count(*) AS count FROM b GROUP BY "column", bin)
+SELECT w."column", g.bin::INTEGER AS bin, lo + g.bin * w AS lower, lo + (g.bin + 1) * w AS upper,
+       coalesce(c.count, 0) AS count
+FROM w CROSS JOIN range({bins}) g(bin)
+LEFT JOIN c ON c."column" = w."column" AND c.bin = g.bin
+"""
+
+
+# Amount and Time histograms of card_tx, as card_amount_time_histograms.
+CARD_AMOUNT_TIME_HISTOGRAMS_SQL = histogram_sql("card_tx", ["Amount", "Time"])

@@ -106,3 +106,23 @@ def alert_quality_vs_injected(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_overall_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and averages of the alert-versus-label report."""
     return metrics.overall_metrics(metrics.class_metrics(_alert_items(spark, data_dir), "label", "prediction"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) stating what the sender totals and running rate return; the tests
+# compare the Spark jobs with it.
+SENDER_ANOMALY_TOTALS_SQL = """
+WITH s AS (SELECT DISTINCT seq, status FROM sender_log)
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE status = 'anomaly') AS anomalies,
+       100.0::DOUBLE * count(*) FILTER (WHERE status = 'anomaly') / greatest(count(*), 1) AS anomaly_pct
+FROM s
+"""
+
+SENDER_RUNNING_ANOMALY_RATE_SQL = """
+WITH s AS (SELECT DISTINCT seq, CASE WHEN status = 'anomaly' THEN 1 ELSE 0 END AS is_anomaly FROM sender_log)
+SELECT seq, is_anomaly::INTEGER AS is_anomaly,
+       100.0::DOUBLE * sum(is_anomaly) OVER w / count(*) OVER w AS running_pct
+FROM s
+WINDOW w AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
