@@ -97,9 +97,16 @@ def score_stream(
     delay: str = DEFAULT_DELAY,
     threshold: float = ANOMALY_THRESHOLD,
     floor: float = STD_FLOOR,
-    salts: int = 8,
+    salts: int | None = None,
 ) -> DataFrame:
-    """Scored rows (``SCORED_COLUMNS``) per closed window, in append mode."""
+    """Scored rows (``SCORED_COLUMNS``) per closed window, in append mode.
+
+    ``salts`` defaults to the session's shuffle partition count, so a window
+    holding a large share of the traffic is spread over every join
+    partition. It is fixed by the first run of a checkpoint.
+    """
+    if salts is None:
+        salts = max(1, int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     windowed = windowed_events(decoded, size, slide, delay)
     events = windowed.select(
         "msg_id",
@@ -170,7 +177,7 @@ def run_monitor(
     root: str,
     scored_every: str | None = "10 seconds",
     alerts_every: str | None = "5 seconds",
-    salts: int = 8,
+    salts: int | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the scored feed and the alert feed over one message stream.
 
