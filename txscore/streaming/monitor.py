@@ -101,12 +101,13 @@ def score_stream(
 ) -> DataFrame:
     """Scored rows (``SCORED_COLUMNS``) per closed window, in append mode.
 
-    ``salts`` defaults to the session's shuffle partition count, so a window
-    holding a large share of the traffic is spread over every join
-    partition. It is fixed by the first run of a checkpoint.
+    ``salts`` defaults to the number of state partitions the feeds use
+    (``state_partitions``), so a window holding a large share of the traffic
+    is spread over every join partition. It is fixed by the first run of a
+    checkpoint.
     """
     if salts is None:
-        salts = max(1, int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        salts = state_partitions(decoded.sparkSession)
     windowed = windowed_events(decoded, size, slide, delay)
     events = windowed.select(
         "msg_id",
@@ -150,12 +151,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(CHANGELOG_KEY, "true")
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions of a feed's shuffles and state stores: the cluster's
+    default parallelism (one state partition per core), independent of the
+    batch shuffle setting, which is often sized for large batch jobs."""
+    return max(1, int(spark.sparkContext.defaultParallelism))
+
+
 def _trigger(writer, every: str | None):
     return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
 
 
 def start_feed(df: DataFrame, name: str, sink: str, checkpoint: str, every: str | None = "10 seconds",
-               fmt: str = "parquet") -> StreamingQuery:
+               fmt: str = "parquet", partitions: int | None = None) -> StreamingQuery:
     """Append a feed to a sink under its own query name and checkpoint.
 
     ``every=None`` processes what is available and stops (a replay);
@@ -166,9 +174,18 @@ def start_feed(df: DataFrame, name: str, sink: str, checkpoint: str, every: str
     use_rocksdb_state(df.sparkSession)
     writer = df.writeStream.queryName(name).outputMode("append").option("checkpointLocation", checkpoint)
     writer = _trigger(writer, every)
-    if fmt == "console":
-        return writer.format("console").option("truncate", False).option("numRows", 20).start()
-    return writer.format(fmt).start(sink)
+    spark = df.sparkSession
+    # A stream fixes its shuffle partitions (and so its state partitions) in
+    # the checkpoint when it first starts; start it with the feed's count
+    # and give the session its own setting back.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or state_partitions(spark)))
+    try:
+        if fmt == "console":
+            return writer.format("console").option("truncate", False).option("numRows", 20).start()
+        return writer.format(fmt).start(sink)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_monitor(
