@@ -85,3 +85,20 @@ def test_double_window_alerts_need_both_windows(spark):
     both = win.double_window_alerts(win.score_transactions(df)).collect()
     assert [r.msg_id for r in both] == [20]
     assert both[0].min_z <= both[0].max_z
+
+
+def test_repartitioning_changes_no_score(spark):
+    import random
+
+    rng = random.Random(8)
+    amounts = [rng.choice([rng.uniform(20, 200), rng.uniform(500, 1000), None]) for _ in range(600)]
+    seconds = [rng.randint(0, 400) for _ in range(600)]
+    df = events(spark, amounts, seconds)
+    a = {(r.msg_id, r.window.start): (r.z_score, r.is_anomaly) for r in win.score_transactions(df).collect()}
+    b = {(r.msg_id, r.window.start): (r.z_score, r.is_anomaly) for r in win.score_transactions(df.repartition(7)).collect()}
+    assert a.keys() == b.keys()
+    for k, (z, flag) in a.items():
+        assert b[k][1] == flag or (z is not None and abs(z - 3) < 1e-9)
+        assert (z is None) == (b[k][0] is None)
+        if z is not None:
+            assert b[k][0] == pytest.approx(z, rel=1e-9, abs=1e-12)
