@@ -10,6 +10,8 @@ from txscore.session import cut_lineage
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SALTS = 16
+# Rows of a few numbers or a digest that may be sent to every executor.
+BROADCAST_ROWS = 500_000
 
 
 def word_count(text: Column) -> Column:
@@ -17,8 +19,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
-    """Left join narrow ``rows`` with ``table``, which has one row per ``key``.
+def small(table: DataFrame) -> DataFrame | None:
+    """A saved table of narrow rows, marked for broadcast, if it is counted to be small."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else None
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
+    """Left join ``rows`` with ``table``, which has one row per ``key``.
 
     The rows of one key are spread over ``salts`` tasks and the table's rows
     are repeated for each, so a key that holds a third of all rows is no
@@ -29,9 +36,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, salts: int = SALTS) -> D
     return spread.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The same join, without a shuffle of ``rows`` where the saved ``table`` is small."""
+    table = cut_lineage(table)
+    sent = small(table)
+    return spread_join(rows, table, key) if sent is None else rows.join(sent, key, "left")
+
+
 def with_group_min(rows: DataFrame, key: str, value: str, out: str, salts: int = SALTS) -> DataFrame:
     """Add ``out``, the smallest ``value`` among the rows of each ``key``."""
-    return lookup(rows, rows.groupBy(key).agg(F.min(value).alias(out)), key, salts)
+    return spread_join(rows, rows.groupBy(key).agg(F.min(value).alias(out)), key, salts)
 
 
 def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:

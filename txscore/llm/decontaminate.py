@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscore.llm.common import small
 from txscore.session import cut_lineage
 
 SHINGLE = 5
-# Rows of two or three numbers that may be sent to every executor.
-BROADCAST_ROWS = 500_000
 
 
 def letter_words(text: Column) -> Column:
@@ -54,11 +53,6 @@ def blocks_of(fingerprint: Column, radius: int) -> Column:
     return F.array(*[F.struct(F.lit(i).alias("block"), part(a, b).alias("bits")) for i, (a, b) in enumerate(zip(edges, edges[1:]))])
 
 
-def small(table: DataFrame) -> DataFrame:
-    """A saved table of narrow rows, marked for broadcast if it is counted to be small."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_similarity: float = 0.8, radius: int = 18) -> DataFrame:
     """``doc_id, item_id, start_word, similarity``: the best window of each
     document of ``docs(doc_id, text)`` for each item of
@@ -79,10 +73,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_similarity:
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     words = texts.select("doc_id", letter_words(F.col("text")).alias("words"))
     places = words.select("doc_id", F.posexplode(shingle_hashes(F.col("words"))).alias("p", "hash"))
-    windows = places.join(small(index), "hash").select("doc_id", (F.col("p") - F.col("q")).alias("start"), "n").distinct()
+    windows = places.join(small(index) or index, "hash").select("doc_id", (F.col("p") - F.col("q")).alias("start"), "n").distinct()
     windows = cut_lineage(windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("windows")))
 
-    laid = texts.join(small(windows), "doc_id").select("doc_id", "windows", letter_words(F.col("text")).alias("words"))
+    laid = texts.join(small(windows) or windows, "doc_id").select("doc_id", "windows", letter_words(F.col("text")).alias("words"))
     laid = laid.select("doc_id", "words", F.explode("windows").alias("w"))
     first = F.greatest(F.lit(0), F.col("w.start"))
     words = F.slice("words", first + 1, F.greatest(F.lit(0), F.col("w.start") + F.col("w.n") - first))

@@ -11,8 +11,10 @@ from txscore.llm.common import word_count
 from txscore.llm.decontaminate import benchmark_passages
 from txscore.llm.mixing import mix_sources
 from txscore.llm.quality import fit_quality, score_quality
+from txscore.llm.secrets import scan_secrets
 from txscore.llm.simhash import near_duplicates
 from txscore.llm.tokens import read_tokens, write_tokens
+from txscore.llm.warc import read_warc, write_warc
 from txscore.session import cut_lineage, run_folder
 from txscore.sources.tables import read_table
 
@@ -74,3 +76,20 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that repeat an item of the benchmark, with the best place of each."""
     return benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives that hold equal payloads once, and
+    list the records read back."""
+    path = run_folder(spark, "warc")
+    archive_id = write_warc(read_table(spark, data_dir, "pages"), path, least_bytes=1000)
+    return read_warc(spark, path, archive_id).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and the places of likely secrets in each document."""
+    found = scan_secrets(read_table(spark, data_dir, "documents"), run_folder(spark, "secret-ledger"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    rows = found.select("doc_id", *map(of_kind, ("assign", "access", "hex")), listed.alias("spans"))
+    return rows.withColumn("base_sha256", F.sha2("spans", 256)).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans")

@@ -77,7 +77,7 @@ def mix_sources(
     share: float = 1.5,
     most_repeats: int = 2,
     block_words: int = 8,
-    shard_words: int = 10_000_000,
+    shard_words: int = 1_000_000,
     seed: int = 7,
 ) -> DataFrame:
     """Add ``source_size, target, taken, repeats, extra_words`` to every row of
