@@ -14,6 +14,7 @@ from txscore.llm.quality import fit_quality, score_quality
 from txscore.llm.secrets import scan_secrets
 from txscore.llm.simhash import near_duplicates
 from txscore.llm.tokens import read_tokens, write_tokens
+from txscore.llm.vectors import near_vectors
 from txscore.llm.warc import read_warc, write_warc
 from txscore.session import cut_lineage, run_folder
 from txscore.sources.tables import read_table
@@ -93,3 +94,10 @@ def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     rows = found.select("doc_id", *map(of_kind, ("assign", "access", "hex")), listed.alias("spans"))
     return rows.withColumn("base_sha256", F.sha2("spans", 256)).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of each embedding at a cosine of 0.95 or more,
+    and whether it is the one that its group keeps."""
+    found = near_vectors(read_table(spark, data_dir, "embeddings"), least_cosine=0.95)
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
