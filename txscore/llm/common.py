@@ -19,9 +19,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def small(table: DataFrame) -> DataFrame | None:
-    """A saved table of narrow rows, marked for broadcast, if it is counted to be small."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else None
+def small(table: DataFrame, cells: Column | None = None) -> DataFrame | None:
+    """A saved table of narrow rows, marked for broadcast, if it is counted to
+    be small. ``cells``: entries of a row's list, where rows hold lists."""
+    size = table.count() if cells is None else (table.agg(F.sum(cells)).first()[0] or 0) / 8
+    return F.broadcast(table) if size <= BROADCAST_ROWS else None
 
 
 def spread_join(rows: DataFrame, table: DataFrame, key: str, salts: int = SALTS) -> DataFrame:

@@ -11,6 +11,7 @@ from txscore.llm.common import word_count
 from txscore.llm.decontaminate import benchmark_passages
 from txscore.llm.mixing import mix_sources
 from txscore.llm.quality import fit_quality, score_quality
+from txscore.llm.repeats import remove_repeats
 from txscore.llm.secrets import scan_secrets
 from txscore.llm.simhash import near_duplicates
 from txscore.llm.tokens import read_tokens, write_tokens
@@ -101,3 +102,11 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     and whether it is the one that its group keeps."""
     found = near_vectors(read_table(spark, data_dir, "embeddings"), least_cosine=0.95)
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once strings of 100 bytes that occur
+    earlier in the corpus are removed."""
+    left = remove_repeats(read_table(spark, data_dir, "documents"), least=100)
+    removed = (F.col("n_bytes") - F.octet_length("kept")).cast("bigint")
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
