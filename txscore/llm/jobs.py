@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txscore.llm.common import word_count
 from txscore.llm.decontaminate import benchmark_passages
+from txscore.llm.licenses import scan_licenses
 from txscore.llm.mixing import mix_sources
 from txscore.llm.quality import fit_quality, score_quality
 from txscore.llm.repeats import remove_repeats
@@ -110,3 +111,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     left = remove_repeats(read_table(spark, data_dir, "documents"), least=100)
     removed = (F.col("n_bytes") - F.octet_length("kept")).cast("bigint")
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and coverage."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
