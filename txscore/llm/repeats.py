@@ -3,9 +3,10 @@
 Every window of ``least`` bytes picks one of its ``SEED``-byte strings by
 smallest hash. Equal windows pick at the same offset, so all copies of a
 passage meet under one seed, and only seeds that occur twice are looked at
-further. The text right of each occurrence is a suffix: sorted, with the
-common prefixes of neighbours, these form a tree of intervals that a stack
-scan reads off. For each interval the text to the left is sorted and scanned
+further. Inside a long copy the whole surroundings of a seed are equal, which
+their hashes show. Where they differ, the text right of each occurrence is a
+suffix: sorted, with the common prefixes of neighbours, these form a tree of
+intervals that a stack scan reads off. For each interval the text to the left is sorted and scanned
 in the same way; an interval there, where the text before it differs, is a
 maximal repeat with all of its occurrences. All but the earliest are removed.
 """
@@ -19,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txscore.llm.common import lookup, small
+from txscore.llm.common import lookup
 from txscore.session import cut_lineage
 
 SEED = 32
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+PACKED = ("keys", "surroundings", "docs", "places")
+MULTIPLIERS = np.random.default_rng(9).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
 def slide(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -35,14 +38,17 @@ def slide(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return best(x[: len(x) - (width - reach)], x[width - reach :]) if width > reach else x
 
 
-def seeds(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the strings that the windows of each text pick.
+def seeds(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, ids: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What the windows of each text pick: the text's number, the position in
+    it, the hash of the string and one of all bytes that any of its windows
+    may reach. Near an end of a text, where these are fewer, the last is
+    a number of its own.
 
-    ``data`` holds texts from ``starts`` to ``ends``; no window crosses an end.
+    ``data`` holds the texts ``ids`` from ``starts`` to ``ends``; no window crosses an end.
     """
     n = len(data) - SEED + 1
     if n < least - SEED + 1:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     words = np.lib.stride_tricks.as_strided(data.view(np.uint8), (len(data) - 7, 8), (1, 1)).copy().view("<u8").ravel()
     words ^= words >> np.uint64(29)
     words *= np.uint64(0x9E3779B97F4A7C15)
@@ -59,7 +65,17 @@ def seeds(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) ->
     picked[np.cumsum(whole[: len(picked)], dtype=np.int8) == 0] = 0
     edge = np.zeros(width - 1, np.uint32)
     at = np.flatnonzero(slide(np.concatenate([edge, picked, edge]), width, np.maximum)[:n] == rank)
-    return at, hashes[at]
+    text = np.searchsorted(ends, at, "right")
+    first, last = at - (least - SEED), at + least
+    inside = (first >= starts[text]) & (last <= ends[text])
+    around = (ids[text].astype(np.uint64) * MULTIPLIERS[0] + at.astype(np.uint64)) * MULTIPLIERS[1]
+    total = np.zeros(int(inside.sum()), np.uint64)
+    steps = [*range(0, 2 * least - SEED - 8, 8), 2 * least - SEED - 8]
+    for k, step in enumerate(steps):
+        total += words[first[inside] + step] * MULTIPLIERS[k % len(MULTIPLIERS)]
+        total ^= total >> np.uint64(31)
+    around[inside] = total
+    return text, at - starts[text], hashes[at], around
 
 
 def intervals(common: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -166,15 +182,14 @@ def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
             data = np.frombuffer(b"".join(texts), np.uint8)
             ends = np.cumsum([len(t) for t in texts])
             starts = np.concatenate(([0], ends[:-1]))
-            at, key = seeds(data, starts, ends, least)
-            row = np.searchsorted(ends, at, "right")
+            ids = np.array(ids, np.int64)
+            text, at, key, around = seeds(data, starts, ends, ids, least)
             bucket = key % np.uint64(parts)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(parts + 1))
-            key, doc, at = key[order], np.array(ids, np.int64)[row][order], (at - starts[row]).astype(np.int64)[order]
             used = np.flatnonzero(np.diff(cuts)).tolist()
-            pack = lambda x: pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in used], pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pack(key), pack(doc), pack(at.astype(np.int32) if at.max(initial=0) < 2**31 else at)], ["bucket", "keys", "docs", "places"])
+            pack = lambda x: pa.array([x[order][cuts[b] : cuts[b + 1]].tobytes() for b in used], pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pack(key), pack(around), pack(ids[text]), pack(at)], ["bucket", *PACKED])
 
         ids, texts, size = [], [], 0
         for batch in batches:
@@ -189,24 +204,38 @@ def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
             yield rows(ids, texts)
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, places = [], [], []
+        """Occurrences to look at, with their key, and those that repeat an earlier one in full, without."""
+        packed = {name: [] for name in PACKED}
         for batch in batches:
-            for k, d, p in zip(*(batch.column(c) for c in ("keys", "docs", "places"))):
-                keys.append(np.frombuffer(k.as_py(), np.uint64))
-                ids.append(np.frombuffer(d.as_py(), np.int64))
-                places.append(np.frombuffer(p.as_py(), np.int64 if len(p.as_py()) == len(d.as_py()) else np.int32))
-        if keys:
-            key, doc, at = np.concatenate(keys), np.concatenate(ids), np.concatenate(places)
-            order = np.argsort(key, kind="stable")
-            equal = key[order][1:] == key[order][:-1]
-            again = order[np.concatenate((equal, [False])) | np.concatenate(([False], equal))]
-            yield pa.RecordBatch.from_arrays([pa.array(doc[again]), pa.array(at[again].astype(np.int64)), pa.array(key[again].view(np.int64))], ["doc_id", "at", "key"])
-
-    picked = docs.select("doc_id", "data").mapInArrow(pick, "bucket int, keys binary, docs binary, places binary")
+            for name in PACKED:
+                packed[name] += [x.as_py() for x in batch.column(name)]
+        key, around = (np.frombuffer(b"".join(packed.pop(name)), np.uint64) for name in PACKED[:2])
+        doc, at = (np.frombuffer(b"".join(packed.pop(name)), np.int64) for name in PACKED[2:])
+        order = np.argsort(key, kind="stable")
+        equal = key[order][1:] == key[order][:-1]
+        order = order[np.concatenate((equal, [False])) | np.concatenate(([False], equal))] if len(key) else order
+        order = order[np.lexsort((at[order], doc[order], around[order], key[order]))]
+        key, around, doc, at = key[order], around[order], doc[order], at[order]
+        change = lambda *columns: np.concatenate(([True], np.any([c[1:] != c[:-1] for c in columns], axis=0)))[: len(key)]
+        first = change(key, around)
+        # The earliest of equal surroundings meets the earliest of others under its key.
+        firsts = np.flatnonzero(first)
+        group = np.cumsum(change(key))[firsts]
+        alone = np.bincount(group, minlength=1)[group] == 1 if len(group) else np.empty(0, bool)
+        lead = np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))
+        full = ~first & ((doc != doc[lead]) | (at != at[lead]))
+        asked = firsts[~alone]
+        rows = np.concatenate((asked, np.flatnonzero(full)))
+        keys = pa.array(np.concatenate((key[asked].view(np.int64), np.zeros(int(full.sum()), np.int64))), mask=np.arange(len(rows)) >= len(asked))
+        yield pa.RecordBatch.from_arrays([pa.array(doc[rows]), pa.array(at[rows]), keys], ["doc_id", "at", "key"])
+
+    picked = docs.select("doc_id", "data").mapInArrow(pick, "bucket int, " + ", ".join(f"{name} binary" for name in PACKED))
     shared = picked.repartition(parts, "bucket").mapInArrow(repeated, "doc_id bigint, at bigint, key bigint")
-    shared = cut_lineage(shared.groupBy("doc_id").agg(F.collect_list(F.struct("at", "key")).alias("seeds")))
+    full = F.collect_list(F.when(F.col("key").isNull(), F.col("at")))
+    asked = F.collect_list(F.when(F.col("key").isNotNull(), F.struct("at", "key")))
+    shared = cut_lineage(shared.groupBy("doc_id").agg(full.alias("full"), asked.alias("seeds")))
 
-    around = docs.join(small(shared, 2 * F.size("seeds")) or shared, "doc_id").select("doc_id", "data", F.explode("seeds").alias("s"))
+    around = docs.join(shared.where(F.size("seeds") > 0).select("doc_id", "seeds"), "doc_id").select("doc_id", "data", F.explode("seeds").alias("s"))
     first = F.greatest(F.lit(0), F.col("s.at") - reach).cast("int")
     place = F.col("s.at").cast("int")
     around = around.select("s.key", "doc_id", "s.at", F.substring("data", first + 1, place - first).alias("left"), F.substring("data", place + 1, F.lit(least)).alias("right"))
@@ -237,7 +266,10 @@ def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
             yield spans(held)
 
     found = around.repartition(parts, "key").sortWithinPartitions("key").mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    span = lambda at: F.struct((at - reach).alias("start"), (at + least).alias("end"))
+    found = found.unionByName(shared.where(F.size("full") > 0).select("doc_id", F.transform("full", span).alias("spans")))
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
@@ -278,5 +310,5 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
             sizes = pa.array([len(d) for d in batch.column("data").to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(runs, span), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
-    joined = marked.select("doc_id", "data", "again").join(small(spans, 2 * F.size("spans")) or spans, "doc_id", "left")
+    joined = marked.select("doc_id", "data", "again").join(spans, "doc_id", "left")
     return joined.mapInArrow(cut, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
