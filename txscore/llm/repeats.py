@@ -141,12 +141,16 @@ def removed_parts(key: np.ndarray, doc: np.ndarray, at: np.ndarray, left: np.nda
             before = common_lengths(left[members], n_left[members])
             needed = least - length
             groups = intervals(before, needed) if needed > 0 else [*intervals(before, 1), (0, 0, len(members) - 1)]
+            # Deeper groups come first, so each occurrence keeps the longest text that it repeats.
+            extras = np.full(len(members), -1)
             for extra, low, high in groups:
-                occurrences = members[low : high + 1]
-                later = occurrences[occurrences != occurrences[np.argmin(age[occurrences])]]
-                rows.append(later)
-                starts.append(at[later] - extra)
-                stops.append(at[later] + length)
+                open_ = extras[low : high + 1] < 0
+                open_[np.argmin(age[members[low : high + 1]])] = False
+                extras[low : high + 1][open_] = extra
+            later = members[extras >= 0]
+            rows.append(later)
+            starts.append(at[later] - extras[extras >= 0])
+            stops.append(at[later] + length)
     if rows:
         out.append((doc[np.concatenate(rows)], np.concatenate(starts), np.concatenate(stops)))
     return tuple(np.concatenate(x) for x in zip(*out))
@@ -295,8 +299,8 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     spans = cut_lineage(repeated_spans(marked.where(~F.col("again")).select("doc_id", "data"), least))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs, kept = [], []
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
+            runs, kept, sizes = [], [], []
             for data, again, spans in zip(batch.column("data"), batch.column("again").to_pylist(), batch.column("spans").to_pylist()):
                 data, at, parts = data.as_py(), 0, []
                 found = np.array([(0, len(data))] if again else [(s["start"], s["end"]) for s in spans or ()], np.int64).reshape(-1, 2)
@@ -306,9 +310,9 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
                     at = b
                 runs.append([{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist())])
                 kept.append(b"".join([*parts, data[at:]]))
+                sizes.append(len(data))
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            sizes = pa.array([len(d) for d in batch.column("data").to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(runs, span), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(runs, span), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
     joined = marked.select("doc_id", "data", "again").join(spans, "doc_id", "left")
     return joined.mapInArrow(cut, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
