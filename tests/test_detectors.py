@@ -131,11 +131,11 @@ def test_training_loss_falls(spark, small_dir):
     assert net.n_parameters == 1101
 
 
-def test_sharded_training_runs_and_averages(spark, small_dir):
+def test_training_on_a_sample_of_the_rows(spark, small_dir):
     from txscore.plans import training
 
     rows, _ = training.prepare(training.complete_cards(spark, small_dir))
-    net, history = ae.fit_autoencoder(training.normal_training(rows), "row_id", epochs=3, batch=16, rows_per_shard=20)
+    net, history = ae.fit_autoencoder(training.normal_training(rows), "row_id", epochs=3, batch=16, fit_rows=200)
     assert len(history) == 3 and all(math.isfinite(h[2]) for h in history)
 
 

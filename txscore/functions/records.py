@@ -5,8 +5,7 @@ Decoding is two ``from_json`` passes with fixed schemas and no inference:
 
 * a typed pass gives the id as text, the amount as a double and the time
   as text, with partial results when one field has the wrong JSON type;
-* only when that pass reports a problem, an all-text pass tells a body that
-  is not JSON at all from a valid object with a badly typed field.
+* an all-text pass tells whether the body is one JSON object and no more.
 
 Everything is built-in expressions evaluated in the JVM next to the scan;
 no Python worker is involved.
@@ -32,10 +31,8 @@ TYPED_BODY = T.StructType(
     ]
 )
 
-TEXT_BODY = T.StructType(
-    [T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType())]
-)
+TEXT_BODY = T.StructType([T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS])
+BODY_FIELD = T.StructType([T.StructField("body", T.StringType()), T.StructField(CORRUPT, T.StringType())])
 
 # Raw broker records, as landed from the topic.
 RAW_MESSAGE_SCHEMA = T.StructType(
@@ -54,7 +51,8 @@ RAW_MESSAGE_SCHEMA = T.StructType(
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$"
 HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+JSON_SPACE = " \t\n\r"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -82,19 +80,19 @@ def parse_body(value: Column) -> Column:
     return F.from_json(value.cast("string"), TYPED_BODY, _JSON_OPTIONS)
 
 
-def body_is_object(value: Column, parsed: Column) -> Column:
-    """True when the body is valid UTF-8 JSON whose top level is an object.
+def body_is_object(value: Column) -> Column:
+    """True when the body is valid UTF-8 JSON that is one object and nothing else.
 
-    The typed parse flags both malformed text and wrongly typed fields; only
-    for those rows does an all-text parse (which never fails on types) tell
-    the two apart.
+    The JSON reader stops after the first value, so the body is read as the
+    only element of an array: text after the object breaks the array. A body
+    that closes the array itself is caught by reading it as a field too.
     """
-    text = value.cast("string")
-    looks_like_object = F.is_valid_utf8(value) & F.ltrim(text).startswith("{")
-    well_formed = F.when(parsed[CORRUPT].isNull(), F.lit(True)).otherwise(
-        F.from_json(text, TEXT_BODY, _JSON_OPTIONS)[CORRUPT].isNull()
-    )
-    return F.coalesce(looks_like_object & well_formed, F.lit(False))
+    text = F.btrim(value.cast("string"), F.lit(JSON_SPACE))
+    braces = F.is_valid_utf8(value) & text.startswith("{") & text.endswith("}")
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(TEXT_BODY), _JSON_OPTIONS)) == 1
+    field = F.from_json(F.concat(F.lit('{"body":'), text, F.lit("}")), BODY_FIELD, _JSON_OPTIONS)
+    closes = text.rlike(r"\}[ \t\n\r]*\]")
+    return F.coalesce(braces & alone & (~closes | field[CORRUPT].isNull()), F.lit(False))
 
 
 def decoded_fields(is_object: Column, parsed: Column) -> list[Column]:
@@ -115,7 +113,7 @@ def decode_messages_frame(df: DataFrame, value: str = "value", keep: tuple[str,
     optimizer runs the JSON parse once per row instead of once per field.
     """
     parsed = df.select(*keep, F.col(value).alias("_value"), parse_body(F.col(value)).alias("_parsed"))
-    checked = parsed.select(*keep, "_parsed", body_is_object(F.col("_value"), F.col("_parsed")).alias("is_object"))
+    checked = parsed.select(*keep, "_parsed", body_is_object(F.col("_value")).alias("is_object"))
     fields = F.struct(*keep, "is_object", *decoded_fields(F.col("is_object"), F.col("_parsed")))
     # The one-element inline is a barrier for predicate pushdown: a later
     # filter on a decoded field (say, event_time is not null) stays above

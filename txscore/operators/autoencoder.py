@@ -252,21 +252,8 @@ def _partition_trainer(state_bc, width: int, batch: int):
     return run
 
 
-def _average_states(states: list[tuple[int, tuple]], template: DenseNetwork):
-    """Row-weighted mean of the shards' weights and Adam moments."""
-    total = sum(n for n, _ in states)
-    layers, moments = [], []
-    for i, (_, _, act) in enumerate(template.layers):
-        w = sum(n * s[0][i][0] for n, s in states) / total
-        b = sum(n * s[0][i][1] for n, s in states) / total
-        layers.append((w, b, act))
-        m = [[sum(n * s[1][i][j][k] for n, s in states) / total for k in range(2)] for j in range(2)]
-        moments.append(((m[0][0], m[0][1]), (m[1][0], m[1][1])))
-    step = max(s[2] for _, s in states)
-    return DenseNetwork(layers), moments, step, total
-
-
-MAX_SHARDS = 256
+# Rows that the network learns from; more are sampled down to about so many.
+FIT_ROWS = 100_000
 
 
 def fit_autoencoder(
@@ -278,23 +265,17 @@ def fit_autoencoder(
     batch: int = 256,
     validation: float = 0.1,
     seed: int = 42,
-    rows_per_shard: int = 100_000,
-    max_shards: int = MAX_SHARDS,
+    fit_rows: int = FIT_ROWS,
 ):
     """Train the autoencoder on rows ``key, features``; returns
     ``(network, losses)`` with one ``(epoch, train_loss, val_loss)`` per
     epoch.
 
     Rows whose seeded hash falls in the lowest ``validation`` share are held
-    out. Training rows are hash-partitioned once into
-    ``min(ceil(n / rows_per_shard), max_shards)`` shards and written to the
-    checkpoint folder. Every epoch is one Spark job: each shard sorts its
-    rows by a per-epoch seeded hash (a spillable local sort, no shuffle) and
-    streams them through minibatch Adam from the same broadcast weights and
-    optimizer state; the driver averages the shard states by row count
-    (federated averaging). With one shard this is ordinary shuffled
-    minibatch training. Only one state per shard (a few tens of kilobytes,
-    at most ``max_shards`` of them) reaches the driver.
+    out. Of the others about ``fit_rows`` are chosen by a seeded hash (all, if
+    there are no more) and written to the checkpoint folder. Every epoch
+    reads them in a new seeded order and runs ordinary minibatch Adam, so the
+    method is the same for any table size.
     """
     import pickle
 
@@ -306,10 +287,9 @@ def fit_autoencoder(
     u = F.shiftrightunsigned(F.xxhash64(seed_col, F.lit(-1).cast("bigint"), F.col(key)), 11).cast("double") / F.lit(float(2**53))
     tagged = train.select(key, "features", (u < F.lit(validation)).alias("_val"))
     n_train = tagged.where(~F.col("_val")).count()
-    shards = int(min(max(1, int(np.ceil(n_train / rows_per_shard))), max_shards))
-    train_rows = cut_lineage(
-        tagged.where(~F.col("_val")).select(key, "features").repartition(shards, F.xxhash64(seed_col, F.col(key)))
-    )
+    chosen = F.shiftrightunsigned(F.xxhash64(seed_col, F.lit(-2).cast("bigint"), F.col(key)), 11).cast("double") / F.lit(float(2**53))
+    share = min(1.0, fit_rows / max(1, n_train))
+    train_rows = cut_lineage(tagged.where(~F.col("_val") & (chosen < F.lit(share))).select(key, "features").repartition(1))
     val_rows = tagged.where(F.col("_val")).select(key, "features", F.lit(0).alias("label"))
     net = glorot_network(width, hidden, seed)
     moments = zero_moments(net.layers)
@@ -318,14 +298,16 @@ def fit_autoencoder(
     for epoch in range(1, epochs + 1):
         state_bc = sc.broadcast((net.layers, moments, step))
         order = F.xxhash64(seed_col, F.lit(epoch).cast("bigint"), F.col(key))
-        results = (
+        result = (
             train_rows.sortWithinPartitions(order, key)
             .mapInArrow(_partition_trainer(state_bc, width, batch), "rows long, loss_sum double, state binary")
-            .collect()
+            .first()
         )
-        states = [(r["rows"], pickle.loads(r["state"])) for r in results]
-        net, moments, step, total_rows = _average_states(states, net)
-        train_loss = sum(r["loss_sum"] for r in results) / total_rows
+        if result is None:
+            raise ValueError("no complete training rows")
+        layers, moments, step = pickle.loads(result["state"])
+        net = DenseNetwork(layers)
+        train_loss = result["loss_sum"] / result["rows"]
         val = reconstruction_errors(val_rows, net, key, width).agg(F.avg("error")).first()[0]
         history.append((epoch, float(train_loss), float(val) if val is not None else float("nan")))
         state_bc.unpersist()

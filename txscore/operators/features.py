@@ -116,6 +116,8 @@ def standardize_columns(df: DataFrame, cols: list[str]) -> DataFrame:
 # class, the one bucket that straddles the test quota. Only that bucket's
 # rows are ranked one by one, so no task ever sorts a whole class.
 BUCKET_BITS = 16
+# The product of two row counts outgrows 64 bits at a few billion rows.
+TIMES = "cast(_t as decimal(19, 0)) * cast(_nc as decimal(18, 0))"
 
 
 def _seeded_hash(key: Column, seed: int) -> Column:
@@ -149,8 +151,8 @@ def stratified_split(
         .withColumn("_t", F.ceil(F.col("_n") * F.lit(test_fraction)))
         # floor(t n_c / n) and its remainder in integer arithmetic, so equal
         # remainders compare equal and ties go to the smaller label
-        .withColumn("_base", F.expr("(_t * _nc) div _n"))
-        .withColumn("_rem", F.expr("pmod(_t * _nc, _n)"))
+        .withColumn("_base", F.expr(f"({TIMES}) div _n").cast("bigint"))
+        .withColumn("_rem", F.expr(f"pmod({TIMES}, _n)"))
         .withColumn("_missing", F.col("_t") - F.sum("_base").over(everything))
         .withColumn("_order", F.row_number().over(Window.orderBy(F.col("_rem").desc(), F.col(label).asc())))
         .withColumn(

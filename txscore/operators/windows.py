@@ -48,6 +48,10 @@ SCORED_COLUMNS = (
 ALERT_COLUMNS = ("msg_id", "transaction_id", "amount", "z_score", "window")
 
 
+# Join partitions that the events of one busy window are spread over.
+SALTS = 16
+
+
 def sliding_windows(
     df: DataFrame, time: str, size: str = "1 minute", slide: str = "30 seconds"
 ) -> DataFrame:
@@ -69,7 +73,7 @@ def window_stats(windowed: DataFrame, value: str = "amount", floor: float = STD_
     ).withColumn("std_amount_safe", floor_stddev(F.col("std_amount"), floor))
 
 
-def attach_window_stats(windowed: DataFrame, stats: DataFrame, salts: int = 1) -> DataFrame:
+def attach_window_stats(windowed: DataFrame, stats: DataFrame, salts: int = SALTS) -> DataFrame:
     """Inner equi-join of windowed events to their window's statistics.
 
     With ``salts > 1`` each event gets a salt from a hash of its key columns
@@ -102,7 +106,7 @@ def score_transactions(
     slide: str = "30 seconds",
     threshold: float = ANOMALY_THRESHOLD,
     floor: float = STD_FLOOR,
-    salts: int = 1,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Score each timed transaction in every window that contains it.
 

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from txscore.session import run_folder
 from txscore.sources.messages import read_message_stream
+from txscore.sources.tables import table_path
 from txscore.streaming import monitor
 
 
 def landed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_message_stream(spark, data_dir, glob="tx_messages.parquet")
+    """The landed table as a stream, be it one file or a folder of part files."""
+    return read_message_stream(spark, f"{table_path(data_dir, 'tx_messages')}*")
 
 
 def _replay(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

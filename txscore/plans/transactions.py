@@ -90,16 +90,19 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     run folder), and the quarantine table is returned.
     """
     root = run_folder(spark, "quarantine_bad_messages")
-    checked = msg.decode_with_checks(raw_messages(spark, data_dir).dropDuplicates(["msg_id"]))
+    checked = msg.decode_with_checks(raw_messages(spark, data_dir))
     routed = checked.select(
         *msg.DECODED_COLUMNS,
         "reason",
         F.when(F.col("reason").isNotNull(), msg.raw_text(F.col("value"))).alias("raw"),
         F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantine")).alias("table"),
     )
+    # Copies go once only failing rows still carry their text.
+    routed = routed.dropDuplicates(["msg_id"])
     # one pass writes both tables: <root>/table=decoded and table=quarantine
     routed.write.mode("overwrite").partitionBy("table").parquet(root)
-    return spark.read.parquet(f"{root}/table=quarantine").select("msg_id", "received_at", "reason", "raw")
+    written = spark.read.schema(routed.schema).parquet(root)
+    return written.where(F.col("table") == "quarantine").select("msg_id", "received_at", "reason", "raw")
 
 
 def preview_decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

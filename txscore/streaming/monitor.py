@@ -30,6 +30,12 @@ from txscore.operators.windows import ALERT_COLUMNS, SCORED_COLUMNS, score_windo
 
 DEFAULT_DELAY = "5 minutes"
 
+# Parts that a busy window is spread over, and state partitions of a feed.
+# Stored state depends on both, so they don't follow the cluster's size: a feed
+# may restart on any number of cores. To change either, start a new checkpoint.
+SALTS = 16
+STATE_PARTITIONS = 16
+
 
 def decode_stream(raw: DataFrame) -> DataFrame:
     """Decoded rows ``msg_id, transaction_id, amount, event_time, received_at``."""
@@ -38,21 +44,14 @@ def decode_stream(raw: DataFrame) -> DataFrame:
     )
 
 
-# A copy of a record repeats its broker arrival time; arrival times rise
-# with the broker offset, so copies are always within this bound of the
-# latest arrival seen.
-COPY_HORIZON = "1 hour"
-
-
-def land_decoded(decoded: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
+def land_decoded(decoded: DataFrame) -> DataFrame:
     """Decoded rows with copies of a record (same ``msg_id``) dropped, also
-    when they arrive in different triggers or after a restart.
+    when they arrive in different triggers or after a restart, however late.
 
-    The duplicate state is keyed by ``msg_id`` and bounded by a watermark on
-    the broker arrival time, so it holds one horizon of records instead of
-    every id ever seen.
+    The state keeps every id, on disk in RocksDB, so that no record is lost
+    for arriving out of order.
     """
-    return decoded.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["msg_id"])
+    return decoded.dropDuplicates(["msg_id"])
 
 
 def with_lateness(df: DataFrame, time: str = "event_time", delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -97,17 +96,14 @@ def score_stream(
     delay: str = DEFAULT_DELAY,
     threshold: float = ANOMALY_THRESHOLD,
     floor: float = STD_FLOOR,
-    salts: int | None = None,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Scored rows (``SCORED_COLUMNS``) per closed window, in append mode.
 
-    ``salts`` defaults to the number of state partitions the feeds use
-    (``state_partitions``), so a window holding a large share of the traffic
-    is spread over every join partition. It is fixed by the first run of a
+    A window holding a large share of the traffic is spread over ``salts``
+    join partitions. A restart needs the same number as the first run of its
     checkpoint.
     """
-    if salts is None:
-        salts = state_partitions(decoded.sparkSession)
     windowed = windowed_events(decoded, size, slide, delay)
     events = windowed.select(
         "msg_id",
@@ -151,19 +147,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(CHANGELOG_KEY, "true")
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions of a feed's shuffles and state stores: the cluster's
-    default parallelism (one state partition per core), independent of the
-    batch shuffle setting, which is often sized for large batch jobs."""
-    return max(1, int(spark.sparkContext.defaultParallelism))
-
-
 def _trigger(writer, every: str | None):
     return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
 
 
 def start_feed(df: DataFrame, name: str, sink: str, checkpoint: str, every: str | None = "10 seconds",
-               fmt: str = "parquet", partitions: int | None = None) -> StreamingQuery:
+               fmt: str = "parquet", partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Append a feed to a sink under its own query name and checkpoint.
 
     ``every=None`` processes what is available and stops (a replay);
@@ -179,7 +168,7 @@ def start_feed(df: DataFrame, name: str, sink: str, checkpoint: str, every: str
     # the checkpoint when it first starts; start it with the feed's count
     # and give the session its own setting back.
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or state_partitions(spark)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
         if fmt == "console":
             return writer.format("console").option("truncate", False).option("numRows", 20).start()
@@ -194,7 +183,7 @@ def run_monitor(
     root: str,
     scored_every: str | None = "10 seconds",
     alerts_every: str | None = "5 seconds",
-    salts: int | None = None,
+    salts: int = SALTS,
 ) -> dict[str, StreamingQuery]:
     """Start the scored feed and the alert feed over one message stream.
 
