@@ -22,7 +22,7 @@ from txscore.llm.common import connected_components, lookup
 from txscore.session import cut_lineage
 
 LEADING = 8
-BLOCK = 1024
+BLOCK = 4096
 FANOUT = 8
 
 
@@ -79,7 +79,7 @@ def sorted_blocks(classes: DataFrame, axes: np.ndarray, eps: float) -> DataFrame
     ordered = classes.select("rep", "n", "embedding").mapInArrow(cells, "rep bigint, n bigint, embedding array<double>, cell array<int>")
     ordered = ordered.repartitionByRange("cell", "rep").sortWithinPartitions("cell", "rep")
     blocks = cut_lineage(ordered.mapInArrow(pack, "at bigint, reps array<bigint>, counts array<bigint>, vectors binary, low array<double>, high array<double>"))
-    # One narrow row for each block of about a thousand vectors.
+    # One narrow row for each block of a few thousand vectors.
     numbers = blocks.select("at").withColumn("block", (F.row_number().over(Window.orderBy("at")) - 1).cast("bigint"))
     return blocks.join(numbers, "at").drop("at")
 
@@ -113,7 +113,7 @@ def join_blocks(blocks: DataFrame, pairs: DataFrame, least_cosine: float) -> Dat
                 a, b = (np.array(row[f"reps_{s}"].as_py()) for s in "ab")
                 na, nb = (np.array(row[f"counts_{s}"].as_py()) for s in "ab")
                 x, y = (np.frombuffer(row[f"vectors_{s}"].as_buffer(), np.float64).reshape(len(r), -1) for s, r in (("a", a), ("b", b)))
-                near = x @ y.T >= least_cosine
+                near = np.concatenate([x[i : i + 512] @ y.T >= least_cosine for i in range(0, len(x), 512)])
                 if row["a"].as_py() == row["b"].as_py():
                     np.fill_diagonal(near, False)
                     nb = nb * 0
