@@ -22,25 +22,34 @@ from txscore.llm.common import connected_components, lookup
 from txscore.session import cut_lineage
 
 LEADING = 8
-BLOCK = 4096
+BLOCK = 8192
 FANOUT = 8
+# Directions whose products bound the cosine of a pair before it is computed in full.
+SKETCH = 24
+ROUNDING = 1e-5  # more than single precision can lose in such a product
+BYTES = {"float": "<f4", "double": "<f8"}
 
 
-def unit_rows(column: pa.Array) -> np.ndarray:
-    """A column of equally long vectors as unit vectors in double precision."""
-    x = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+def unit(x: np.ndarray) -> np.ndarray:
+    """Rows as unit vectors in double precision."""
+    x = x.astype(np.float64)
     x = x / np.abs(x).max(axis=1, keepdims=True)  # squares of tiny or huge components stay in range
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
+def matrix(column: pa.Array) -> np.ndarray:
+    """A column of equally long vectors, one a row."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def principal_directions(classes: DataFrame, dims: int) -> np.ndarray:
-    """The leading principal directions of all vectors, one a column."""
+    """The principal directions of all vectors, one a column, the leading first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((dims, dims))
         for batch in batches:
             if batch.num_rows:
-                x = unit_rows(batch.column("embedding"))
+                x = unit(matrix(batch.column("embedding")))
                 total += x.T @ x
         i, j = np.indices(total.shape).reshape(2, -1)
         yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), pa.array(total.ravel())], ["i", "j", "v"])
@@ -48,40 +57,48 @@ def principal_directions(classes: DataFrame, dims: int) -> np.ndarray:
     moments = np.zeros((dims, dims))
     for r in classes.select("embedding").mapInArrow(run, "i bigint, j bigint, v double").groupBy("i", "j").agg(F.sum("v").alias("v")).collect():
         moments[r.i, r.j] = r.v
-    return np.linalg.eigh(moments)[1][:, ::-1][:, : min(LEADING, dims)]
+    return np.linalg.eigh(moments)[1][:, ::-1]
+
 
+def sorted_blocks(classes: DataFrame, axes: np.ndarray, eps: float, number: str) -> DataFrame:
+    """``block, reps, counts, vectors, low, high``: runs of the grid order, numbered from 0.
 
-def sorted_blocks(classes: DataFrame, axes: np.ndarray, eps: float) -> DataFrame:
-    """``block, reps, counts, vectors, low, high``: runs of the grid order, numbered from 0."""
+    All but the last hold ``BLOCK`` vectors, however many tasks sort them.
+    ``number`` is the type of the components.
+    """
+    axes = axes[:, :LEADING]
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cell = np.floor(unit_rows(batch.column("embedding")) @ axes / eps).astype(np.int32)
+                cell = np.floor(unit(matrix(batch.column("embedding"))) @ axes / eps).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(cell), pa.list_(pa.int32()))], [*batch.schema.names, "cell"])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, n = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                rows = batch.slice(at, BLOCK)
-                x = unit_rows(rows.column("embedding"))
-                near = x @ axes
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([(part << 32) + n]), pa.array([rows.column("rep").to_pylist()]), pa.array([rows.column("n").to_pylist()]),
-                        pa.array([x.tobytes()]), pa.array([near.min(axis=0).tolist()]), pa.array([near.max(axis=0).tolist()]),
-                    ],
-                    ["at", "reps", "counts", "vectors", "low", "high"],
-                )
-                n += 1
-
-    ordered = classes.select("rep", "n", "embedding").mapInArrow(cells, "rep bigint, n bigint, embedding array<double>, cell array<int>")
-    ordered = ordered.repartitionByRange("cell", "rep").sortWithinPartitions("cell", "rep")
-    blocks = cut_lineage(ordered.mapInArrow(pack, "at bigint, reps array<bigint>, counts array<bigint>, vectors binary, low array<double>, high array<double>"))
-    # One narrow row for each block of a few thousand vectors.
-    numbers = blocks.select("at").withColumn("block", (F.row_number().over(Window.orderBy("at")) - 1).cast("bigint"))
-    return blocks.join(numbers, "at").drop("at")
+            places = pa.array(np.arange(n, n + batch.num_rows))
+            n += batch.num_rows
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(batch.num_rows, part)), places, *batch.columns], ["part", "place", *batch.schema.names])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                x = matrix(batch.column("vectors")[k].values)
+                near = unit(x) @ axes
+                packed = [pa.array([x.astype(BYTES[number]).tobytes()]), pa.array([near.min(axis=0).tolist()]), pa.array([near.max(axis=0).tolist()])]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(k, 1) for c in ("block", "reps", "counts")), *packed], ["block", "reps", "counts", "vectors", "low", "high"])
+
+    row = f"rep bigint, n bigint, embedding array<{number}>"
+    ordered = classes.select("rep", "n", "embedding").mapInArrow(cells, f"{row}, cell array<int>")
+    ordered = ordered.repartitionByRange("cell", "rep").sortWithinPartitions("cell", "rep").drop("cell")
+    placed = cut_lineage(ordered.mapInArrow(place, f"part bigint, place bigint, {row}"))
+    # One narrow row for each task of the sort.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("part").agg(F.count(F.lit(1)).alias("size")).select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    numbered = placed.join(F.broadcast(before), "part").withColumn("block", F.floor((F.col("before") + F.col("place")) / BLOCK))
+    runs = numbered.groupBy("block").agg(F.collect_list("rep").alias("reps"), F.collect_list("n").alias("counts"), F.collect_list("embedding").alias("vectors"))
+    return runs.mapInArrow(pack, "block bigint, reps array<bigint>, counts array<bigint>, vectors binary, low array<double>, high array<double>")
 
 
 def close_blocks(blocks: DataFrame, eps: float) -> DataFrame:
@@ -102,48 +119,79 @@ def close_blocks(blocks: DataFrame, eps: float) -> DataFrame:
     return pairs
 
 
-def join_blocks(blocks: DataFrame, pairs: DataFrame, least_cosine: float) -> DataFrame:
+def linked(x: np.ndarray, y: np.ndarray, sketch_x: np.ndarray, sketch_y: np.ndarray, least_cosine: float) -> np.ndarray:
+    """Which rows of ``x`` and ``y`` have a cosine of ``least_cosine`` or more.
+
+    The sketches give an upper bound of each cosine, which rules out most pairs.
+    """
+    near = sketch_x @ sketch_y.T >= least_cosine - ROUNDING
+    i, j = np.nonzero(near)
+    if len(i) > near.size // 64:
+        return x @ y.T >= least_cosine
+    near[i, j] = np.einsum("ij,ij->i", x[i], y[j]) >= least_cosine
+    return near
+
+
+def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
+    """Links of ``near`` that connect all rows and columns that it connects."""
+    tree, todo = [], set(range(len(near)))
+    while todo:
+        stack = [todo.pop()]
+        seen = np.zeros(near.shape[1], bool)
+        while stack:
+            i = stack.pop()
+            new = np.flatnonzero(near[i] & ~seen)
+            seen[new] = True
+            tree += [(i, j) for j in new]
+            if len(new) and todo:
+                more = todo.intersection(np.flatnonzero(near[:, new].any(axis=1)).tolist())
+                tree += [(m, new[np.argmax(near[m, new])]) for m in more]
+                todo -= more
+                stack += more
+    return tree
+
+
+def join_blocks(blocks: DataFrame, pairs: DataFrame, axes: np.ndarray, least_cosine: float, number: str) -> DataFrame:
     """``rep, other, links``: how many vectors each class links to in other
     classes, in parts, and with ``other`` enough links to connect all."""
 
+    def sketch(x: np.ndarray) -> np.ndarray:
+        # What the left-out directions add to a product is at most the product of the lengths there.
+        lead = x @ axes[:, :SKETCH]
+        rest = np.sqrt(np.maximum(0, 1 - (lead * lead).sum(axis=1, keepdims=True)))
+        return np.hstack([lead, rest]).astype(np.float32)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                row = {n: batch.column(n)[k] for n in batch.schema.names}
-                a, b = (np.array(row[f"reps_{s}"].as_py()) for s in "ab")
-                na, nb = (np.array(row[f"counts_{s}"].as_py()) for s in "ab")
-                x, y = (np.frombuffer(row[f"vectors_{s}"].as_buffer(), np.float64).reshape(len(r), -1) for s, r in (("a", a), ("b", b)))
-                near = np.concatenate([x[i : i + 512] @ y.T >= least_cosine for i in range(0, len(x), 512)])
-                if row["a"].as_py() == row["b"].as_py():
-                    np.fill_diagonal(near, False)
-                    nb = nb * 0
-                rows, links = near.any(axis=1), near.any(axis=0)
-                reps, counts = [a[rows], b[links]], [near[rows] @ (nb if nb.any() else na), na @ near[:, links] if nb.any() else np.zeros(links.sum(), np.int64)]
-                # A tree of links for each group: spread from a row to its columns and on.
-                tree, todo = [], set(np.flatnonzero(rows).tolist())
-                while todo:
-                    stack = [todo.pop()]
-                    seen = np.zeros(near.shape[1], bool)
-                    while stack:
-                        i = stack.pop()
-                        new = np.flatnonzero(near[i] & ~seen)
-                        seen[new] = True
-                        tree += [(a[i], b[j]) for j in new]
-                        if len(new):
-                            more = todo.intersection(np.flatnonzero(near[:, new].any(axis=1)).tolist())
-                            tree += [(a[m], b[new[np.argmax(near[m, new])]]) for m in more]
-                            todo -= more
-                            stack += more
-                left, right = np.array(tree, np.int64).reshape(-1, 2).T
-                n = len(reps[0]) + len(reps[1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([*reps, left])), pa.array([None] * n + right.tolist(), pa.int64()), pa.array(np.concatenate([*counts, np.zeros(len(left), np.int64)]).astype(np.int64))],
-                    ["rep", "other", "links"],
-                )
+                cell = lambda name: batch.column(name)[k]
+                a, b, n_a, n_b = (cell(c).values.to_numpy() for c in ("reps_a", "reps_b", "counts_a", "counts_b"))
+                x, y = (unit(np.frombuffer(cell(f"vectors_{s}").as_buffer(), BYTES[number]).reshape(len(r), -1)) for s, r in (("a", a), ("b", b)))
+                same = cell("a").as_py() == cell("b").as_py()
+                sketch_x, sketch_y = sketch(x), sketch(y)
+                near = np.empty((len(a), len(b)), bool)
+                links_a, links_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+                for at in range(0, len(a), 512):
+                    part = slice(at, at + 512)
+                    near[part] = linked(x[part], y, sketch_x[part], sketch_y, least_cosine)
+                    if same:
+                        np.fill_diagonal(near[part, at:], False)
+                    links_a[part] = near[part] @ n_b
+                    if not same:
+                        links_b += n_a[part] @ near[part]
+                rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+                i, j = np.array(spanning_links(near[np.ix_(rows, columns)]), np.int64).reshape(-1, 2).T
+                counted = [np.flatnonzero(links_a), np.flatnonzero(links_b)]
+                reps = np.concatenate([a[counted[0]], b[counted[1]], a[rows[i]]])
+                others = pa.array([None] * (len(reps) - len(i)) + b[columns[j]].tolist(), pa.int64())
+                links = np.concatenate([links_a[counted[0]], links_b[counted[1]], np.zeros(len(i), np.int64)])
+                yield pa.RecordBatch.from_arrays([pa.array(reps), others, pa.array(links)], ["rep", "other", "links"])
 
     side = lambda s: blocks.select(F.col("block").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("reps", "counts", "vectors")])
-    both = pairs.repartition("a", "b").join(side("a"), "a").join(side("b"), "b")
-    return both.mapInArrow(run, "rep bigint, other bigint, links bigint")
+    # Every other pair is turned round, so that each block is as often on one side as on the other.
+    turned = (F.col("a") + F.col("b")) % 2 == 1
+    even = pairs.select(F.when(turned, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(turned, F.col("a")).otherwise(F.col("b")).alias("b"))
+    return even.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "rep bigint, other bigint, links bigint")
 
 
 def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
@@ -160,7 +208,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     links of others. An empty table gives an empty result.
     """
     eps = float(np.sqrt(max(0.0, 2 - 2 * least_cosine)))
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+    number = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{number}>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("key", F.when(usable, F.col("embedding")))
@@ -170,8 +219,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     found = None
     for dims in [r.d for r in classes.select(F.size("embedding").alias("d")).distinct().collect()]:
         alike = classes.where(F.size("embedding") == dims)
-        blocks = cut_lineage(sorted_blocks(alike, principal_directions(alike, dims), eps))
-        part = join_blocks(blocks, close_blocks(blocks, eps), least_cosine)
+        axes = principal_directions(alike, dims)
+        blocks = cut_lineage(sorted_blocks(alike, axes, eps, number))
+        part = join_blocks(blocks, close_blocks(blocks, eps), axes, least_cosine, number)
         found = part if found is None else found.unionByName(part)
     alone = rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
     if found is None:
