@@ -50,8 +50,15 @@ def test_running_rate_across_buckets_matches_brute_force(spark):
     df = spark.createDataFrame([(i * 3 + 1, int(f)) for i, f in enumerate(flags)], "seq long, flag int")
     from txscore.operators import ordered
 
-    assert ordered.range_buckets(df, df.seq, 100).select("_bucket").distinct().count() > 10
-    got = [r.running_pct for r in metrics.running_rate(df, "seq", "flag", 100).orderBy("seq").collect()]
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")  # keep the small ranges apart
+    try:
+        sizes = [r["count"] for r in ordered.range_buckets(df, ["seq"]).groupBy("_bucket").count().collect()]
+        got = [r.running_pct for r in metrics.running_rate(df, "seq", "flag").orderBy("seq").collect()]
+    finally:
+        spark.conf.set(merge, before)
+    assert len(sizes) > 1 and max(sizes) < 3000 / 2
     total = 0
     expected = []
     for i, f in enumerate(flags, start=1):
@@ -74,7 +81,7 @@ def test_first_k_rows_match_a_sort(spark):
     rows = [(i, float(rng.randint(0, 50))) for i in range(2000)]
     df = spark.createDataFrame(rows, "row_id long, score double")
     for k in (0, 1, 137, 1999, 2000):
-        got = {r.row_id for r in flag_first_k(df, -df.score, "row_id", k, buckets=16).where("_first").collect()}
+        got = {r.row_id for r in flag_first_k(df, -df.score, "row_id", k).where("_first").collect()}
         expected = {rid for rid, _ in sorted(rows, key=lambda r: (-r[1], r[0]))[:k]}
         assert got == expected, k
 
@@ -90,12 +97,12 @@ def test_exact_percentile_matches_numpy(spark, q):
     rng = random.Random(11)
     xs = [float(rng.randint(0, 3000)) / 7 for _ in range(30000)] + [None]
     df = spark.createDataFrame([(x,) for x in xs], "s double")
-    old = ordered.QUANTILE_WINDOW_ROWS
-    ordered.QUANTILE_WINDOW_ROWS = 600  # take the sketch-bracket path
+    old = ordered.INSIDE_ROWS
+    ordered.INSIDE_ROWS = 2  # narrow more than once
     try:
         r = ordered.exact_percentile(df, "s", q).first()
     finally:
-        ordered.QUANTILE_WINDOW_ROWS = old
+        ordered.INSIDE_ROWS = old
     vals = np.array([x for x in xs if x is not None])
     assert r.n == len(vals)
     assert r.cut == pytest.approx(float(np.percentile(vals, q * 100)), rel=1e-12, abs=1e-12)

@@ -87,7 +87,7 @@ def test_preview_smallest_keys(spark):
     assert [r.k for r in profiling.preview(df, "k", 5).collect()] == [1, 2, 3, 5, 7]
 
 
-def test_exact_quantiles_bracket_path_matches_numpy(spark):
+def test_exact_quantiles_match_numpy(spark):
     import random
 
     import numpy as np
@@ -97,13 +97,31 @@ def test_exact_quantiles_bracket_path_matches_numpy(spark):
     rng = random.Random(2)
     rows = [(float(rng.randint(0, 500)), rng.gauss(0, 1) if rng.random() > 0.01 else None) for _ in range(20000)]
     df = spark.createDataFrame(rows, "a double, b double")
-    old = ordered.QUANTILE_WINDOW_ROWS
-    ordered.QUANTILE_WINDOW_ROWS = 1000  # take the sketch-bracket path
+    old = ordered.INSIDE_ROWS
+    ordered.INSIDE_ROWS = 2  # narrow more than once
     try:
         got = {(r.column, r.q): r.value for r in ordered.exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 1.0]).collect()}
     finally:
-        ordered.QUANTILE_WINDOW_ROWS = old
+        ordered.INSIDE_ROWS = old
     for i, c in enumerate(["a", "b"]):
         vals = np.array([r[i] for r in rows if r[i] is not None])
         for q in [0.0, 0.25, 0.5, 0.75, 1.0]:
             assert got[(c, q)] == pytest.approx(float(np.percentile(vals, q * 100)), rel=1e-12, abs=1e-12)
+
+
+def test_exact_quantiles_of_tied_values(spark):
+    """Values that nearly all rows share are counted before any are ranked."""
+    import numpy as np
+
+    from txscore.operators.ordered import exact_quantiles
+
+    two = [0.0] * 19_990 + [1.0] * 10
+    mostly = [5.0] * 15_000 + [i / 7 for i in range(5_000)]
+    few = [3.0, 1.0, None, float("nan"), float("inf")] + [None] * 19_995
+    df = spark.createDataFrame(list(zip(two, mostly, few)), "two double, mostly double, few double")
+    qs = [0.0, 0.25, 0.5, 0.9995, 1.0]
+    got = {(r.column, r.q): r.value for r in exact_quantiles(df, ["two", "mostly"], qs).collect()}
+    for name, values in (("two", two), ("mostly", mostly)):
+        assert [got[name, q] for q in qs] == pytest.approx([float(np.percentile(values, 100 * q)) for q in qs], abs=1e-9)
+    got = {r.q: r.value for r in exact_quantiles(df, ["few"], [0.0, 0.25, 0.5, 1.0]).collect()}
+    assert got == {0.0: 1.0, 0.25: 2.0, 0.5: 3.0, 1.0: float("inf")}

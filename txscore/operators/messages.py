@@ -124,7 +124,7 @@ def late_beyond_delay(timed: DataFrame, delay_seconds: int = 300, size_seconds:
 
     The watermark seen by a row is the largest event time of strictly
     earlier arrivals minus ``delay_seconds``; it is a prefix maximum,
-    computed per arrival-time bucket plus the maxima of earlier buckets.
+    computed per range of arrivals plus the maxima of earlier ranges.
     """
     from txscore.operators.ordered import prefix_max_before
 
@@ -132,7 +132,6 @@ def late_beyond_delay(timed: DataFrame, delay_seconds: int = 300, size_seconds:
     with_prev = prefix_max_before(
         timed.withColumn("_t", us),
         ["received_at", "msg_id"],
-        F.unix_micros("received_at"),
         "_t",
         "_max_before",
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txscore.operators.ordered import range_buckets
+from txscore.operators.ordered import exact_percentile, range_buckets
 
 
 def _ratio(num, den):
@@ -68,8 +68,6 @@ def percentile_threshold(df: DataFrame, score: str, q: float) -> DataFrame:
     """One row ``cut, n``: the exact percentile of non-null scores,
     interpolated linearly at ``q (n - 1)``; see ``exact_percentile`` for
     how it avoids holding every distinct score in one buffer."""
-    from txscore.operators.ordered import exact_percentile
-
     return exact_percentile(df, score, q)
 
 
@@ -83,11 +81,11 @@ def approx_percentile_threshold(df: DataFrame, score: str, q: float, rank_error:
     )
 
 
-def running_rate(df: DataFrame, order: str, flag: str, target_rows: int = 1_000_000) -> DataFrame:
+def running_rate(df: DataFrame, order: str, flag: str) -> DataFrame:
     """Add ``running_pct``: ``100 * (flags up to this row) / (rows up to
     this row)`` in ``order``, computed per range bucket plus the totals of
     all earlier buckets, so no task holds more than about one bucket."""
-    bucketed = range_buckets(df, F.col(order), target_rows)
+    bucketed = range_buckets(df, [order])
     totals = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"), F.sum(flag).alias("_bf"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -97,7 +95,7 @@ def running_rate(df: DataFrame, order: str, flag: str, target_rows: int = 1_000_
     )
     within = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        bucketed.join(offsets, on="_bucket")
+        bucketed.join(F.broadcast(offsets), on="_bucket")
         .withColumn("_cn", F.col("_n0") + F.count(F.lit(1)).over(within))
         .withColumn("_cf", F.col("_f0") + F.sum(flag).over(within))
         .withColumn("running_pct", F.lit(100.0) * F.col("_cf") / F.col("_cn"))

@@ -1,260 +1,176 @@
-"""Prefix computations over a global order without a single-task window.
+"""Running values, first rows and exact quantiles of a table of any size.
 
 A running total or maximum in one global order would need one task to see
-every row. Instead the order column is cut into equal-width range buckets
-sized from the row count; each bucket runs its own running window, and the
-per-bucket summaries (one row per bucket, a table a million times smaller
-than the data) give the contribution of all earlier buckets.
+every row. Instead the rows are dealt to tasks by ranges of that order, each
+range runs its own window, and the summaries of the ranges (one row each)
+give the contribution of all earlier ones.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TARGET_ROWS_PER_BUCKET = 1_000_000
+from txscore.session import cut_lineage
 
 
-def range_buckets(df: DataFrame, order: Column, target_rows: int = TARGET_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``_bucket``: equal-width ranges of the numeric ``order`` value,
-    about ``target_rows`` rows each when values are spread evenly."""
-    with_key = df.withColumn("_ord", order.cast("double"))
-    bounds = with_key.agg(
-        F.min("_ord").alias("_lo"), F.max("_ord").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    ).withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(target_rows))))
-    width = (F.col("_hi") - F.col("_lo")) / F.col("_k")
-    bucket = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.col("_k") - 1, F.floor((F.col("_ord") - F.col("_lo")) / width))
-    )
-    return (
-        with_key.crossJoin(F.broadcast(bounds))
-        .withColumn("_bucket", bucket.cast("bigint"))
-        .drop("_lo", "_hi", "_n", "_k", "_ord")
-    )
+def range_buckets(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Add ``_bucket``: numbered ranges in ascending ``order_cols``.
+
+    Spark samples the order columns, so the ranges hold about as many rows
+    each wherever the values lie. Rows that are equal in all of them share one.
+    """
+    return cut_lineage(df.repartitionByRange(*order_cols).withColumn("_bucket", F.spark_partition_id()))
 
 
-def prefix_max_before(
-    df: DataFrame,
-    order_cols: list[str],
-    bucket_order: Column,
-    value: str,
-    out: str,
-    target_rows: int = TARGET_ROWS_PER_BUCKET,
-) -> DataFrame:
+def prefix_max_before(df: DataFrame, order_cols: list[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over all rows strictly before
-    each row in the order ``order_cols`` (null for the first row).
-
-    ``bucket_order`` must be non-decreasing in ``order_cols`` (it is the
-    first order column as a number).
-    """
-    bucketed = range_buckets(df, bucket_order, target_rows)
+    each row in the order ``order_cols`` (null for the first row)."""
+    bucketed = range_buckets(df, order_cols)
     per_bucket = bucketed.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_before"))
     within = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        bucketed.join(offsets, on="_bucket")
+        bucketed.join(F.broadcast(offsets), on="_bucket")
         .withColumn(out, F.greatest(F.col("_before"), F.max(value).over(within)))
         .drop("_bucket", "_before")
     )
 
 
-def flag_first_k(df: DataFrame, order: Column, tie: str, k, buckets: int = 1 << 16) -> DataFrame:
+def flag_first_k(df: DataFrame, order: Column, tie: str, k: int | DataFrame) -> DataFrame:
     """Add ``_first``: true for the ``k`` rows first in ascending ``order``
     (ties broken by ``tie``), where ``k`` may be a number or a one-row
     DataFrame with column ``k``.
 
-    The order value is cut into ``buckets`` equal-width ranges; per-bucket
-    counts (a table of at most ``buckets`` rows) locate the one bucket that
-    straddles ``k``, and only that bucket's rows are ranked one by one. No
-    task sorts the whole table and nothing but counts reaches the driver.
+    Each row's rank is its rank in its range plus the rows of earlier ranges,
+    so ``k`` may grow with the table.
     """
-    from pyspark.sql import DataFrame as _DF
-
-    keyed = df.withColumn("_o", order.cast("double"))
-    bounds = keyed.agg(F.min("_o").alias("_lo"), F.max("_o").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-    bucket = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.lit(buckets - 1), F.floor((F.col("_o") - F.col("_lo")) / width))
-    )
-    bucketed = keyed.crossJoin(F.broadcast(bounds)).withColumn("_ob", bucket.cast("bigint")).drop("_lo", "_hi")
-    k_table = k if isinstance(k, _DF) else df.sparkSession.range(1).select(F.lit(int(k)).cast("bigint").alias("k"))
-    counts = bucketed.groupBy("_ob").agg(F.count(F.lit(1)).alias("_cnt"))
-    earlier = Window.orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
-    decisions = (
-        counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
-        .crossJoin(F.broadcast(k_table))
-        .withColumn(
-            "_state",
-            F.when(F.col("_before") + F.col("_cnt") <= F.col("k"), F.lit("in"))
-            .when(F.col("_before") >= F.col("k"), F.lit("out"))
-            .otherwise(F.lit("boundary")),
-        )
-        .withColumn("_need", F.col("k") - F.col("_before"))
-        .select("_ob", "_state", "_need")
-    )
-    tagged = bucketed.join(decisions, on="_ob")
-    settled = tagged.where(F.col("_state") != "boundary").withColumn("_first", F.col("_state") == "in")
-    rank = Window.partitionBy("_ob").orderBy("_o", tie)
-    boundary = (
-        tagged.where(F.col("_state") == "boundary")
-        .withColumn("_first", F.row_number().over(rank) <= F.col("_need"))
-    )
-    return settled.unionByName(boundary).drop("_o", "_ob", "_state", "_need")
-
-
-# Rows the final exact ranking of a percentile may hold in one task.
-QUANTILE_WINDOW_ROWS = 2_000_000
+    k_table = k if isinstance(k, DataFrame) else df.sparkSession.range(1).select(F.lit(int(k)).cast("bigint").alias("k"))
+    bucketed = range_buckets(df.withColumn("_o", order.cast("double")), ["_o", tie])
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy("_o", tie))
+    ranked = bucketed.join(F.broadcast(offsets.crossJoin(k_table)), on="_bucket")
+    return ranked.withColumn("_first", F.col("_before") + rank <= F.col("k")).drop("_o", "_bucket", "_before", "k")
+
+
+# Rows that may lie strictly inside a bracket when its distinct values are ranked.
+INSIDE_ROWS = 100_000
+SKETCH_ACCURACY = 10_000
+
+
+@dataclass
+class Bracket:
+    """Where one quantile of one column lies: between ``low`` and ``high``,
+    whose ranks hold the wanted ``first`` and ``last`` ones."""
+
+    column: str
+    q: float
+    rows: int
+    low: float | None = None
+    high: float | None = None
+    below: int = 0  # rows under low
+    upto_low: int = 0  # rows up to low
+    inside: int = 0  # rows strictly between
+    margin: float = 3.0 / SKETCH_ACCURACY
+
+    def __post_init__(self) -> None:
+        self.first = int(self.q * (self.rows - 1))
+        self.last = min(self.first + 1, self.rows - 1)
+        self.share = self.q * (self.rows - 1) - self.first
+        self.inside = self.rows
+
+    def interior(self) -> Column:
+        x = F.col(self.column)
+        return x if self.low is None else F.when((x > self.low) & (x < self.high), x)
+
+    def points(self) -> list[float]:
+        """Shares of the rows inside that lie safely before and after the wanted ranks."""
+        before = (self.first - self.upto_low) / self.inside - self.margin
+        after = (self.last + 1 - self.upto_low) / self.inside + self.margin
+        return [min(1.0, max(0.0, before)), min(1.0, max(0.0, after))]
+
+
+def narrow(values: DataFrame, brackets: list[Bracket]) -> None:
+    """Narrow each bracket to a few thousandths of the rows inside it, in two passes for all."""
+    groups: dict[tuple, list[Bracket]] = {}
+    for b in brackets:
+        groups.setdefault((b.column, b.low, b.high), []).append(b)
+    sketches = [F.percentile_approx(g[0].interior(), [p for b in g for p in b.points()], SKETCH_ACCURACY) for g in groups.values()]
+    edges = values.agg(*[s.alias(f"s{i}") for i, s in enumerate(sketches)]).first()
+    asked = []
+    for found, group in zip(edges, groups.values()):
+        for i, b in enumerate(group):
+            # A wanted rank that falls on an edge keeps this edge.
+            low = b.low if b.low is not None and b.first < b.upto_low else found[2 * i]
+            high = b.high if b.high is not None and b.last >= b.upto_low + b.inside else found[2 * i + 1]
+            asked.append((b, low, high))
+    counts = []
+    for b, low, high in asked:
+        x = F.col(b.column)
+        counts += [F.count_if(x < low), F.count_if(x <= low), F.count_if(x < high), F.count_if(x <= high)]
+    counted = values.agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)]).first()
+    for i, (b, low, high) in enumerate(asked):
+        below, upto_low, before_high, upto_high = counted[4 * i : 4 * i + 4]
+        if below <= b.first and b.last < upto_high:
+            b.low, b.high, b.below, b.upto_low, b.inside = low, high, below, upto_low, max(0, before_high - upto_low)
+        else:
+            b.margin *= 8  # the sketch was less exact than promised
 
 
-def exact_percentile(df: DataFrame, value: str, q: float) -> DataFrame:
-    """One row ``cut, n``: the ``q`` percentile of the non-null values,
+def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float], sizes: dict[str, int] | None = None) -> DataFrame:
+    """``column, q, value``: exact quantiles of many columns at once,
     interpolated linearly at position ``q (n - 1)`` of the sorted values.
 
-    Scales without a buffer of every distinct value:
+    Nulls and NaN don't count, and a column without other values has no rows.
+    Sketches narrow each quantile down to a bracket of few rows, with all rows
+    below it counted. Then equal values are counted before any are sorted, so
+    that only the distinct values of a bracket are ranked, however often each
+    occurs. The table is read a few times and never written or shuffled.
 
-    1. ``n`` is counted, and a mergeable quantile sketch sized so that its
-       rank error is ``QUANTILE_WINDOW_ROWS / 6`` rows brackets the two
-       neighbouring ranks between values ``lo`` and ``hi``;
-    2. one pass counts the rows below ``lo``;
-    3. only the rows in ``[lo, hi]`` (a few million at most, whatever the
-       table size) are ranked to find the two neighbours.
-
-    If the sketch's bracket misses (it should not), Spark's exact
-    ``percentile`` is used instead; it is also used directly when there are
-    at most ``QUANTILE_WINDOW_ROWS`` values, since its buffer is then
-    bounded by that number.
+    ``sizes`` (non-missing count per column), when the caller already has
+    them, saves the counting pass.
     """
-    x = F.col(value)
-    values = df.select(x.cast("double").alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    n = values.count()
     spark = df.sparkSession
-    if n == 0:
-        return spark.createDataFrame([(None, 0)], "cut double, n bigint")
-    if n <= QUANTILE_WINDOW_ROWS:
-        # few enough values for Spark's exact percentile buffer
-        return values.agg(F.percentile("_x", F.lit(q)).alias("cut"), F.count(F.lit(1)).alias("n"))
-    from txscore.session import cut_lineage
-
-    values = cut_lineage(values)
-    pos = q * (n - 1)
-    k = int(pos)
-    frac = pos - k
-    accuracy = int(max(10_000, 6 * n // QUANTILE_WINDOW_ROWS + 1))
-    delta = 3.0 / accuracy
-    bracket = values.agg(
-        F.percentile_approx("_x", [max(0.0, q - delta), min(1.0, q + delta)], accuracy).alias("b")
-    ).first()["b"]
-    lo, hi = float(bracket[0]), float(bracket[1])
-    counts = values.agg(
-        F.count_if(F.col("_x") < lo).alias("below"),
-        F.count_if((F.col("_x") >= lo) & (F.col("_x") <= hi)).alias("inside"),
-    ).first()
-    below, inside = int(counts["below"]), int(counts["inside"])
-    last = min(k + 1, n - 1)
-    if not (below <= k and last < below + inside):
-        return values.agg(F.percentile("_x", F.lit(q)).alias("cut"), F.count(F.lit(1)).alias("n"))
-    ranked = values.where((F.col("_x") >= lo) & (F.col("_x") <= hi)).withColumn(
-        "_r", F.row_number().over(Window.orderBy("_x")) - 1 + F.lit(below)
-    )
-    picked = ranked.where(F.col("_r").isin(k, last)).agg(
-        F.max(F.when(F.col("_r") == k, F.col("_x"))).alias("_a"),
-        F.max(F.when(F.col("_r") == last, F.col("_x"))).alias("_b"),
-    )
-    return picked.select(
-        (F.col("_a") + F.lit(frac) * (F.col("_b") - F.col("_a"))).alias("cut"),
-        F.lit(n).cast("bigint").alias("n"),
-    )
-
-
-def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float], sizes: dict[str, int] | None = None) -> DataFrame:
-    """``column, q, value``: exact linearly interpolated quantiles of many
-    columns at once, by the same bracket-count-rank method as
-    ``exact_percentile``.
-
-    Values are turned long as ``(column, x)`` (nulls and NaN dropped); one
-    grouped sketch gives every bracket, one pass counts the rows below each
-    bracket, and only the rows inside the brackets are ranked, per
-    (column, q). Columns whose bracket misses fall back to Spark's
-    ``percentile``. ``sizes`` (non-missing count per column), when the
-    caller already has them, saves the counting pass.
-    """
-    spark = df.sparkSession
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols])).alias("v")
-    ).select("v.column", "v.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
+    number = lambda c: F.col(c).cast("double")
+    values = df.select(*[F.when(~F.isnan(number(c)), number(c)).alias(c) for c in cols])
     if sizes is None:
-        sizes = {r["column"]: int(r["n"]) for r in long.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sizes = {c: n for c, n in sizes.items() if n > 0}
-    if not sizes:
+        sizes = values.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
+    brackets = [Bracket(c, float(q), int(sizes[c])) for c in cols if sizes.get(c) for q in qs]
+    if not brackets:
         return spark.createDataFrame([], "column string, q double, value double")
+    wide = brackets
+    while wide:
+        narrow(values, wide)
+        wide = [b for b in wide if b.low is None or b.inside > INSIDE_ROWS]
+
+    hits = [F.when(F.col(b.column).between(b.low, b.high), F.struct(F.lit(i).alias("id"), F.col(b.column).alias("x"))) for i, b in enumerate(brackets)]
+    counts = values.select(F.explode(F.array_compact(F.array(*hits))).alias("v")).groupBy("v.id", "v.x").agg(F.count(F.lit(1)).alias("n"))
+    wanted = spark.createDataFrame(
+        [(i, b.column, b.q, b.below, b.first, b.last, b.share) for i, b in enumerate(brackets)],
+        "id int, column string, q double, below long, first long, last long, share double",
+    )
+    upto = F.col("below") + F.sum("n").over(Window.partitionBy("id").orderBy("x"))
+    ranked = counts.join(F.broadcast(wanted), "id").withColumn("upto", upto)
+    at = lambda rank: F.min(F.when(F.col("upto") > F.col(rank), F.col("x")))
+    found = ranked.groupBy("column", "q", "share").agg(at("first").alias("a"), at("last").alias("b"))
+    between = F.when((F.col("share") == 0) | (F.col("a") == F.col("b")), F.col("a")).otherwise(F.col("a") + F.col("share") * (F.col("b") - F.col("a")))
+    return found.select("column", "q", between.alias("value"))
 
-    def spark_percentile(frame):
-        exact = frame.groupBy("column").agg(F.percentile("x", F.array(*[F.lit(float(q)) for q in qs])).alias("p"))
-        zipped = exact.select(
-            "column", F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("p").alias("value"))).alias("z")
-        )
-        return zipped.select("column", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
 
-    if max(sizes.values()) <= QUANTILE_WINDOW_ROWS:
-        # every column is small enough for Spark's exact percentile buffer
-        return spark_percentile(long)
-    from txscore.session import cut_lineage
+def exact_percentile(df: DataFrame, value: str, q: float) -> DataFrame:
+    """One row ``cut, n``: the ``q`` percentile of the values that are neither
+    null nor NaN, as by ``exact_quantiles``, and their number.
 
-    long = cut_lineage(long)
-    accuracy = int(max(10_000, 6 * max(sizes.values()) // QUANTILE_WINDOW_ROWS + 1))
-    delta = 3.0 / accuracy
-    points = []
-    for q in qs:
-        points += [max(0.0, q - delta), min(1.0, q + delta)]
-    sketches = {
-        r["column"]: r["b"]
-        for r in long.groupBy("column").agg(F.percentile_approx("x", points, accuracy).alias("b")).collect()
-    }
-    rows = []
-    for c, n in sizes.items():
-        for i, q in enumerate(qs):
-            pos = q * (n - 1)
-            k = int(pos)
-            rows.append((c, float(q), float(sketches[c][2 * i]), float(sketches[c][2 * i + 1]), k, min(k + 1, n - 1), pos - k))
-    brackets = spark.createDataFrame(rows, "column string, q double, lo double, hi double, k long, last long, frac double")
-    counted = {
-        (r["column"], r["q"]): (int(r["below"]), int(r["inside"]))
-        for r in long.join(F.broadcast(brackets), on="column")
-        .groupBy("column", "q")
-        .agg(
-            F.count_if(F.col("x") < F.col("lo")).alias("below"),
-            F.count_if((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))).alias("inside"),
-        )
-        .collect()
-    }
-    good, missed = [], []
-    for c, q, lo, hi, k, last, frac in rows:
-        below, inside = counted.get((c, q), (0, 0))
-        if below <= k and last < below + inside:
-            good.append((c, q, lo, hi, k, last, frac, below))
-        else:
-            missed.append((c, q))
-    checked = spark.createDataFrame(
-        good, "column string, q double, lo double, hi double, k long, last long, frac double, below long"
-    )
-    rank = Window.partitionBy("column", "q").orderBy("x")
-    inside = (
-        long.join(F.broadcast(checked), on="column")
-        .where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-        .withColumn("_r", F.row_number().over(rank) - 1 + F.col("below"))
-        .where((F.col("_r") == F.col("k")) | (F.col("_r") == F.col("last")))
-        .groupBy("column", "q")
-        .agg(
-            F.max(F.when(F.col("_r") == F.col("k"), F.col("x"))).alias("_a"),
-            F.max(F.when(F.col("_r") == F.col("last"), F.col("x"))).alias("_b"),
-            F.first("frac").alias("frac"),
-        )
-        .select("column", "q", (F.col("_a") + F.col("frac") * (F.col("_b") - F.col("_a"))).alias("value"))
-    )
-    if missed:
-        fallback_cols = sorted({c for c, _ in missed})
-        fallback = spark_percentile(long.where(F.col("column").isin(fallback_cols)))
-        fallback = fallback.join(spark.createDataFrame(missed, "column string, q double"), on=["column", "q"])
-        inside = inside.unionByName(fallback)
-    return inside
+    The values are saved first, so that a costly score is computed once.
+    """
+    x = F.col(value).cast("double")
+    values = cut_lineage(df.select(x.alias("x")).where(x.isNotNull() & ~F.isnan(x)))
+    n = values.count()
+    if n == 0:
+        return df.sparkSession.createDataFrame([(None, 0)], "cut double, n bigint")
+    return exact_quantiles(values, ["x"], [q], {"x": n}).select(F.col("value").alias("cut"), F.lit(n).cast("bigint").alias("n"))

@@ -76,7 +76,7 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool =
 
     ``exact`` quartiles interpolate linearly at ``q (n - 1)``; they come
     from ``ordered.exact_quantiles`` (a sketch brackets each quartile, and
-    only the rows inside the brackets are ranked), so no buffer holds every
+    only the distinct values inside the brackets are ranked), so no buffer holds every
     distinct value. ``exact=False`` uses the mergeable ``percentile_approx``
     sketch with relative rank error ``1 / accuracy``.
     """
@@ -101,8 +101,7 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool =
         from txscore.operators.ordered import exact_quantiles
 
         # the summary has one row per column; its counts size the quantile
-        # passes, so the input is read once for the summary and once (small
-        # columns) or a few times (large columns) for the quartiles
+        # passes, which read the input again
         summary = long.collect()
         long = df.sparkSession.createDataFrame(summary, long.schema)
         sizes = {r["column"]: int(r["count"]) for r in summary}

@@ -139,23 +139,22 @@ def window_alert_counts(scored: DataFrame) -> DataFrame:
     ).withColumn("alert_pct", F.lit(100.0) * F.col("alerts") / F.col("rows"))
 
 
-def double_window_alerts(scored: DataFrame) -> DataFrame:
-    """Events whose every window row alerts, with the smaller and larger z.
+def double_window_alerts(scored: DataFrame, windows: int = 2) -> DataFrame:
+    """Events that alert in all ``windows`` windows holding them, with the smaller and larger z.
 
-    Events are grouped by ``msg_id``; each group holds at most
-    ``size / slide`` rows, so the grouping cannot skew.
+    Only alerts, a small share of all rows, are grouped by ``msg_id``.
     """
     return (
-        scored.groupBy("msg_id")
+        scored.where(F.col("is_anomaly") == 1.0)
+        .groupBy("msg_id")
         .agg(
             F.first("transaction_id").alias("transaction_id"),
             F.first("amount").alias("amount"),
             F.first("timestamp").alias("timestamp"),
-            F.count(F.lit(1)).alias("_windows"),
-            F.count_if(F.col("is_anomaly") == 1.0).alias("_alerts"),
+            F.count(F.lit(1)).alias("_alerts"),
             F.min("z_score").alias("min_z"),
             F.max("z_score").alias("max_z"),
         )
-        .where((F.col("_alerts") == F.col("_windows")) & (F.col("_windows") >= 2))
-        .drop("_windows", "_alerts")
+        .where(F.col("_alerts") >= windows)
+        .drop("_alerts")
     )

@@ -18,6 +18,7 @@ from txscore.operators import autoencoder as ae
 from txscore.operators import features as feat
 from txscore.operators import forest as iforest
 from txscore.operators import metrics
+from txscore.operators.ordered import flag_first_k
 from txscore.operators.features import CARD_FEATURES, CARD_KEY, CARD_LABEL
 from txscore.session import cut_lineage, run_folder
 from txscore.sources import models
@@ -101,7 +102,7 @@ def _compare(spark: SparkSession, data_dir: str, train_only: bool) -> DataFrame:
     )
 
     net, _ = ae.fit_autoencoder(train_normal, CARD_KEY, seed=SEED)
-    test_errors = ae.reconstruction_errors(test, net)
+    test_errors = cut_lineage(ae.reconstruction_errors(test, net))
     if train_only:
         calibration = ae.reconstruction_errors(train_normal, net)
     else:
@@ -134,17 +135,14 @@ def planted_recall(scaled: DataFrame, planted: str = "planted") -> DataFrame:
     label, planted`` and measure the share of planted rows among the
     ``planted``-count highest scores (ties to the smaller row_id).
 
-    The highest-k rows are found with per-bucket counts of the score range
-    and a row ranking inside the one straddling bucket, so k may grow with
-    the table.
+    The rows are ranked within ranges of the score, so their number may grow
+    with the table.
     """
-    from txscore.operators.ordered import flag_first_k
-
     forest_table = iforest.fit_isolation_forest(
         scaled.where(~F.col(planted) & (F.col("label") == 0)), CARD_KEY, 100, 256, SEED
     )
     forest = iforest.collect_forest(forest_table)
-    scores = iforest.isolation_scores(scaled, forest).join(scaled.select(CARD_KEY, planted), on=CARD_KEY)
+    scores = cut_lineage(iforest.isolation_scores(scaled, forest).join(scaled.select(CARD_KEY, planted), on=CARD_KEY))
     k = scaled.agg(F.count_if(F.col(planted)).alias("k"))
     top = flag_first_k(scores.where(F.col("score").isNotNull()), -F.col("score"), CARD_KEY, k)
     return top.agg(

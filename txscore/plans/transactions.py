@@ -107,7 +107,10 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five decoded messages with the smallest record ids."""
-    return profiling.preview(decode_transaction_messages(spark, data_dir), "msg_id", 5)
+    raw = raw_messages(spark, data_dir)
+    first = profiling.preview(raw.select("msg_id").distinct(), "msg_id", 5).select(F.col("msg_id").alias("first_id"))
+    raw = raw.join(F.broadcast(first), F.col("msg_id").eqNullSafe(F.col("first_id")), "left_semi")
+    return profiling.preview(msg.decode_messages(raw), "msg_id", 5)
 
 
 def busiest_event_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
