@@ -6,6 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from txscore.operators.messages import decode_messages
+from txscore.operators.windows import score_transactions
 from txscore.plans import transactions as tx
 from txscore.plans import streams
 from txscore.sources.messages import read_message_stream
@@ -86,3 +88,25 @@ def test_restart_adds_nothing(spark, small_dir, tmp_path):
     assert scored.count() == scored.select("msg_id", "window").distinct().count()
     alerts = spark.read.parquet(f"{root}/alerts")
     assert alerts.count() == alerts.select("msg_id", "window").distinct().count()
+
+
+def test_restart_in_the_middle_of_the_input(spark, tmp_path):
+    """A run that is taken up with other session settings ends with the rows of a batch run."""
+    src, root = str(tmp_path / "in"), str(tmp_path / "monitor")
+    os.makedirs(src)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for step, (seconds, partitions) in enumerate([(range(0, 400), "8"), (range(400, 1200), "3")]):
+            write_step(src, step, list(seconds), seconds.start)
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            queries = monitor.run_monitor(spark, read_message_stream(spark, src), root, None, None)
+            for q in queries.values():
+                q.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    closed = F.col("window.end") <= F.lit(T0 + dt.timedelta(seconds=1199 - 300))
+    events = decode_messages(spark.read.parquet(src))
+    batch = score_transactions(events).where(closed)
+    rows = lambda df: sorted((r.msg_id, r.window.start, round(r.z_score, 9)) for r in df.collect())
+    got = rows(spark.read.parquet(f"{root}/scored"))
+    assert len(got) > 1000 and got == rows(batch)
