@@ -213,3 +213,23 @@ def test_secret_ledger_scans_new_contents_only(spark, none, tmp_path):
     assert (held, spark.read.parquet(ledger).count()) == (3, 4)
     assert scan_secrets(none, ledger).count() == 0
 
+
+
+def test_near_vectors_over_many_blocks(spark, monkeypatch):
+    """Groups that lie in several blocks are found in full, whatever the grid order."""
+    from txscore.llm import vectors
+
+    monkeypatch.setattr(vectors, "BLOCK", 16)
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(60, 32))
+    x = (centres[rng.integers(0, 60, 400)] + rng.normal(size=(400, 32)) * rng.choice([0.05, 0.2, 0.5], (400, 1))).astype(np.float32)
+    x[390:] = x[:10]
+    unit = x.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    component = np.arange(len(x))
+    while not np.array_equal(new := np.where(near, component, len(x)).min(axis=1), component):
+        component = new
+    expected = {i: (int(near[i].sum()) - 1, int(component[i])) for i in range(len(x))}
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id bigint, embedding array<float>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()} == expected
