@@ -105,6 +105,30 @@ def reconstruction_errors(scaled: DataFrame, network: DenseNetwork, key: str = "
     )
 
 
+def explain_errors(reconstructed: DataFrame, terms: list[tuple[str, float, float]], top: int) -> DataFrame:
+    """The ``top`` features with the largest share of each row's squared error.
+
+    Adds ``rank``, ``position`` and ``feature``, ``expected`` (the reconstruction
+    in the feature's own unit, by the scaler's ``terms``) and ``share`` to the
+    output of ``reconstruct``. Ties go to the feature that comes first.
+    """
+    parts = F.zip_with("scaled", "reconstruction", lambda x, y: (x - y) * (x - y))
+    rows = reconstructed.withColumn("_parts", parts).withColumn("_sum", F.aggregate("_parts", F.lit(0.0), lambda a, b: a + b))
+    ordered = F.array_sort(F.transform("_parts", lambda part, i: F.struct((-part).alias("minus"), i.alias("position"))))
+    ranked = rows.select("*", F.posexplode(F.slice(ordered, 1, top)).alias("_rank", "_part"))
+    position = F.col("_part.position")
+    of_feature = lambda values: F.get(F.array(*[F.lit(v) for v in values]), position)
+    names, means, scales = zip(*terms)
+    return ranked.select(
+        *reconstructed.columns,
+        (F.col("_rank") + 1).alias("rank"),
+        position.alias("position"),
+        of_feature(names).alias("feature"),
+        (F.get("reconstruction", position) * of_feature(scales) + of_feature(means)).alias("expected"),
+        F.try_divide(-F.col("_part.minus"), "_sum").alias("share"),
+    )
+
+
 def score_with_both(scaled: DataFrame, forest, network: DenseNetwork, key: str = "row_id", width: int = 30) -> DataFrame:
     """``key, score, error, label`` from the forest and the network in one
     Python pass over each Arrow batch."""

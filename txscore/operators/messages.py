@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.records import decode_messages_frame
+from txscore.operators.ordered import prefix_max_before
 
 DECODED_COLUMNS = ("msg_id", "transaction_id", "amount", "event_time", "received_at")
 
@@ -117,6 +118,15 @@ def lateness_profile(decoded: DataFrame) -> DataFrame:
     )
 
 
+def with_arrival_watermark(timed: DataFrame, delay_seconds: int = 300) -> DataFrame:
+    """Add ``watermark``, in microseconds: the largest event time of strictly
+    earlier arrivals, in ``(received_at, msg_id)`` order, minus the delay. It
+    is null for the first arrival."""
+    timed = timed.withColumn("_t", F.unix_micros("event_time"))
+    seen = prefix_max_before(timed, ["received_at", "msg_id"], "_t", "_max_before")
+    return seen.withColumn("watermark", F.col("_max_before") - F.lit(delay_seconds * 1_000_000)).drop("_t", "_max_before")
+
+
 def late_beyond_delay(timed: DataFrame, delay_seconds: int = 300, size_seconds: int = 60, slide_seconds: int = 30) -> DataFrame:
     """Messages that arrive after the watermark has closed one or both of
     their windows, replaying arrivals one by one in ``(received_at, msg_id)``
@@ -126,23 +136,15 @@ def late_beyond_delay(timed: DataFrame, delay_seconds: int = 300, size_seconds:
     earlier arrivals minus ``delay_seconds``; it is a prefix maximum,
     computed per range of arrivals plus the maxima of earlier ranges.
     """
-    from txscore.operators.ordered import prefix_max_before
-
-    us = F.unix_micros("event_time")
-    with_prev = prefix_max_before(
-        timed.withColumn("_t", us),
-        ["received_at", "msg_id"],
-        "_t",
-        "_max_before",
-    )
-    watermark = F.col("_max_before") - F.lit(delay_seconds * 1_000_000)
+    with_prev = with_arrival_watermark(timed, delay_seconds).withColumn("_t", F.unix_micros("event_time"))
+    watermark = F.col("watermark")
     slide = slide_seconds * 1_000_000
     latest_start = F.floor(F.col("_t") / F.lit(slide)) * F.lit(slide)
     n_windows = size_seconds // slide_seconds
     ends = [latest_start - F.lit(k * slide) + F.lit(size_seconds * 1_000_000) for k in range(n_windows)]
     missed = sum((F.when(end <= watermark, 1).otherwise(0) for end in ends), F.lit(0))
     return (
-        with_prev.where(F.col("_max_before").isNotNull())
+        with_prev.where(watermark.isNotNull())
         .withColumn("windows_missed", missed.cast("int"))
         .where(F.col("windows_missed") > 0)
         .select(
@@ -151,7 +153,7 @@ def late_beyond_delay(timed: DataFrame, delay_seconds: int = 300, size_seconds:
             "event_time",
             "received_at",
             "windows_missed",
-            ((F.col("_max_before") - F.col("_t")) / F.lit(1_000_000.0)).alias("behind_seconds"),
+            ((watermark + F.lit(delay_seconds * 1_000_000) - F.col("_t")) / F.lit(1_000_000.0)).alias("behind_seconds"),
         )
     )
 

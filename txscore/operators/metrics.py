@@ -6,10 +6,10 @@ Reports are built from the confusion counts, a table with at most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txscore.operators.ordered import exact_percentile, range_buckets
+from txscore.operators.ordered import exact_percentile, running_sums
 
 
 def _ratio(num, den):
@@ -83,21 +83,34 @@ def approx_percentile_threshold(df: DataFrame, score: str, q: float, rank_error:
 
 def running_rate(df: DataFrame, order: str, flag: str) -> DataFrame:
     """Add ``running_pct``: ``100 * (flags up to this row) / (rows up to
-    this row)`` in ``order``, computed per range bucket plus the totals of
-    all earlier buckets, so no task holds more than about one bucket."""
-    bucketed = range_buckets(df, [order])
-    totals = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"), F.sum(flag).alias("_bf"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket",
-        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_n0"),
-        F.coalesce(F.sum("_bf").over(earlier), F.lit(0)).alias("_f0"),
+    this row)`` in ``order``."""
+    sums = running_sums(df.withColumn("_one", F.lit(1)), order, ["_one", flag])
+    rate = F.lit(100.0) * F.col(f"{flag}_upto") / F.col("_one_upto")
+    return sums.withColumn("running_pct", rate).drop("_one", "_one_upto", f"{flag}_upto")
+
+
+def ranking_quality(df: DataFrame, score: str, positive: Column) -> DataFrame:
+    """One row ``positives, negatives, roc_auc, average_precision``: how well
+    ``score`` ranks the rows where ``positive`` holds above all others.
+
+    Rows without a score (null or NaN) are left out. Equal scores are counted
+    first, so the rows of a common score never meet in one task, and they enter
+    both measures together: in the ROC area a tied pair counts one half. A
+    measure is null where it is undefined.
+    """
+    hit = F.coalesce(positive, F.lit(False))
+    present = df.where(F.col(score).isNotNull() & ~F.isnan(score))
+    counts = present.groupBy(F.col(score).alias("score")).agg(F.count_if(hit).alias("pos"), F.count_if(~hit).alias("neg"))
+    sums = running_sums(counts, "score", ["pos", "neg"])
+    totals = sums.agg(F.coalesce(F.max("pos_upto"), F.lit(0)).alias("positives"), F.coalesce(F.max("neg_upto"), F.lit(0)).alias("negatives"))
+    pos = F.col("pos").cast("double")
+    pos_from = F.col("positives") - F.col("pos_upto") + F.col("pos")
+    neg_from = F.col("negatives") - F.col("neg_upto") + F.col("neg")
+    parts = sums.crossJoin(F.broadcast(totals)).agg(
+        F.sum(pos * (F.col("neg_upto") - F.col("neg") / 2)).alias("_won"),
+        F.sum(pos * pos_from / (pos_from + neg_from)).alias("_precision"),
     )
-    within = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        bucketed.join(F.broadcast(offsets), on="_bucket")
-        .withColumn("_cn", F.col("_n0") + F.count(F.lit(1)).over(within))
-        .withColumn("_cf", F.col("_f0") + F.sum(flag).over(within))
-        .withColumn("running_pct", F.lit(100.0) * F.col("_cf") / F.col("_cn"))
-        .drop("_bucket", "_n0", "_f0", "_cn", "_cf")
+    p, n = F.col("positives").cast("double"), F.col("negatives").cast("double")
+    return totals.crossJoin(parts).select(
+        "positives", "negatives", F.try_divide("_won", p * n).alias("roc_auc"), F.try_divide("_precision", p).alias("average_precision")
     )

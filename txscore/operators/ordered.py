@@ -40,6 +40,24 @@ def prefix_max_before(df: DataFrame, order_cols: list[str], value: str, out: str
     )
 
 
+def running_sums(df: DataFrame, order: str, values: list[str], by: list[str] | None = None) -> DataFrame:
+    """Add ``<value>_upto`` for each of ``values``: its sum over the rows up to
+    and including this one in ascending ``order``, within each group ``by``.
+
+    ``order`` must be unique within a group. A group may be of any size: its
+    rows are summed by ranges, and the totals of earlier ranges are added.
+    """
+    by = by or []
+    bucketed = range_buckets(df, [*by, order])
+    totals = bucketed.groupBy(*by, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*by, "_bucket", *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_b_{v}") for v in values])
+    within = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = bucketed.join(F.broadcast(before), on=[*by, "_bucket"])
+    upto = {f"{v}_upto": F.col(f"_b_{v}") + F.sum(v).over(within) for v in values}
+    return summed.withColumns(upto).drop("_bucket", *[f"_b_{v}" for v in values])
+
+
 def flag_first_k(df: DataFrame, order: Column, tie: str, k: int | DataFrame) -> DataFrame:
     """Add ``_first``: true for the ``k`` rows first in ascending ``order``
     (ties broken by ``tie``), where ``k`` may be a number or a one-row

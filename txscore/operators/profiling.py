@@ -9,10 +9,12 @@ read once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txscore.operators.ordered import running_sums
+
 _FLOATING = (T.DoubleType, T.FloatType)
 
 
@@ -249,6 +251,61 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 100) -> DataFrame:
     )
 
 
+def class_histogram(df: DataFrame, value: str, label: str, bins: int = 100) -> DataFrame:
+    """``label, bin, lower, upper, count, tail_share``: one histogram per class
+    over equal-width bins that all classes share.
+
+    ``tail_share`` is the share of the class in this bin or a higher one. Null
+    and NaN values don't count; a class without others has no rows.
+    """
+    x = F.col(value)
+    values = df.where(x.isNotNull() & ~F.isnan(x)).select(label, x.alias("_x"))
+    same = F.min("_x") == F.max("_x")
+    bounds = values.agg(
+        F.when(same, F.min("_x") - 0.5).otherwise(F.min("_x")).alias("_lo"),
+        F.when(same, F.max("_x") + 0.5).otherwise(F.max("_x")).alias("_hi"),
+    ).select("_lo", ((F.col("_hi") - F.col("_lo")) / bins).alias("_w"))
+    place = F.least(F.lit(bins - 1), F.floor((F.col("_x") - F.col("_lo")) / F.col("_w"))).cast("int")
+    counts = values.crossJoin(F.broadcast(bounds)).groupBy(label, place.alias("bin")).agg(F.count(F.lit(1)).alias("_n"))
+    all_bins = counts.select(label).distinct().withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    filled = all_bins.join(counts, [label, "bin"], "left").crossJoin(F.broadcast(bounds))
+    count = F.coalesce("_n", F.lit(0))
+    here_or_higher = Window.partitionBy(label).orderBy(F.desc("bin"))
+    return filled.select(
+        label,
+        "bin",
+        (F.col("_lo") + F.col("bin") * F.col("_w")).alias("lower"),
+        (F.col("_lo") + (F.col("bin") + 1) * F.col("_w")).alias("upper"),
+        count.alias("count"),
+        (F.sum(count).over(here_or_higher) / F.sum(count).over(Window.partitionBy(label))).alias("tail_share"),
+    )
+
+
+def feature_drift(history: DataFrame, new: DataFrame, cols: list[str]) -> DataFrame:
+    """``feature, history_rows, new_rows, drift``: the largest distance between
+    the cumulative distributions of each column in two tables.
+
+    This is the two-sample Kolmogorov-Smirnov statistic: 0 for equal
+    distributions, 1 for ranges that don't overlap, null when a side has no
+    values. Null and NaN don't count. Equal values are counted before they are
+    ordered, so a common value is one row.
+    """
+    def long(df: DataFrame, is_new: int) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("feature"), present(df, c).cast("double").alias("x")) for c in cols]
+        values = df.select(F.explode(F.array(*pairs)).alias("v")).where(F.col("v.x").isNotNull())
+        return values.select("v.feature", "v.x", F.lit(1 - is_new).alias("old"), F.lit(is_new).alias("new"))
+
+    counts = long(history, 0).unionByName(long(new, 1)).groupBy("feature", "x").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    sums = running_sums(counts, "x", ["old", "new"], by=["feature"])
+    totals = sums.groupBy("feature").agg(F.max("old_upto").alias("history_rows"), F.max("new_upto").alias("new_rows"))
+    gap = F.abs(F.try_divide("old_upto", "history_rows") - F.try_divide("new_upto", "new_rows"))
+    drift = sums.join(F.broadcast(totals), "feature").groupBy("feature", "history_rows", "new_rows").agg(F.max(gap).alias("drift"))
+    features = history.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    return features.join(drift, "feature", "left").select(
+        "feature", F.coalesce("history_rows", F.lit(0)).alias("history_rows"), F.coalesce("new_rows", F.lit(0)).alias("new_rows"), "drift"
+    )
+
+
 def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest ``key`` (a top-k: each task keeps
     its own ``n`` before the final merge)."""

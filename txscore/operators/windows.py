@@ -158,3 +158,37 @@ def double_window_alerts(scored: DataFrame, windows: int = 2) -> DataFrame:
         .where(F.col("_alerts") >= windows)
         .drop("_alerts")
     )
+
+
+def late_corrections(events: DataFrame, size: str = "1 minute", slide: str = "30 seconds") -> DataFrame:
+    """What late messages change about the alerts of a live feed.
+
+    ``events`` has ``msg_id, transaction_id, amount, event_time, watermark``.
+    A live feed leaves an event out of each window that the watermark had closed
+    when it arrived. Each (event, window) is scored with and without those, and
+    returned where only one of the two scores alerts: ``added`` alerts need the
+    late events, ``withdrawn`` ones don't survive them.
+
+    Windows without late events can't change, so only the others are joined.
+    """
+    late = F.coalesce(F.unix_micros("window.end") <= F.col("watermark"), F.lit(False))
+    columns = ["msg_id", "transaction_id", "amount", "event_time", "watermark"]
+    windowed = sliding_windows(events.select(columns), "event_time", size, slide).withColumn("late", late).drop("event_time", "watermark")
+    in_time = F.when(~F.col("late"), F.col("amount"))
+    stats = windowed.groupBy("window").agg(
+        F.avg("amount").alias("mean"),
+        F.stddev_samp("amount").alias("std"),
+        F.avg(in_time).alias("live_mean"),
+        F.stddev_samp(in_time).alias("live_std"),
+        F.count_if("late").alias("late_rows"),
+    )
+    changed = stats.where(F.col("late_rows") > 0).drop("late_rows")
+    scored = attach_window_stats(windowed, changed).select(
+        "msg_id",
+        "transaction_id",
+        "window",
+        abs_zscore(in_time, F.col("live_mean"), F.col("live_std")).alias("live_z"),
+        abs_zscore(F.col("amount"), F.col("mean"), F.col("std")).alias("final_z"),
+    )
+    live, final = flag_anomalies(F.col("live_z")), flag_anomalies(F.col("final_z"))
+    return scored.where(live != final).withColumn("change", F.when(final == 1.0, "added").otherwise("withdrawn"))

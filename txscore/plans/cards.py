@@ -121,6 +121,11 @@ def read_card_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_csv.valid_card_rows(_parsed_lines(spark, data_dir))
 
 
+def card_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the new CSV lines has moved from the labelled history."""
+    return profiling.feature_drift(card_table(spark, data_dir), read_card_csv(spark, data_dir), CARD_FEATURES)
+
+
 def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid CSV lines with the reason, also written to a quarantine folder."""
     bad = card_csv.invalid_card_lines(_parsed_lines(spark, data_dir))

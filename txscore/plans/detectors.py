@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txscore.operators import autoencoder as ae
 from txscore.operators import features as feat
 from txscore.operators import forest as iforest
-from txscore.operators import metrics
+from txscore.operators import metrics, profiling
 from txscore.operators.features import CARD_KEY, CARD_LABEL
 from txscore.session import cut_lineage
 from txscore.sources.tables import read_table
@@ -109,6 +109,19 @@ def autoencoder_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.report(flags, "label", "prediction")
 
 
+def both_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_id, score, error, label`` of every card row, saved for repeated use."""
+    return cut_lineage(ae.score_with_both(scaled_cards(spark, data_dir), stored_forest(spark, data_dir), stored_network(spark, data_dir)))
+
+
+def detector_cuts(both: DataFrame) -> DataFrame:
+    """One row ``forest_cut, ae_cut``: the cuts of both detectors on normal rows."""
+    normal = both.where(F.col("label") == 0)
+    forest_cut = metrics.percentile_threshold(normal, "score", FOREST_CONTAMINATION_Q).select(F.col("cut").alias("forest_cut"))
+    ae_cut = metrics.percentile_threshold(normal, "error", AUTOENCODER_Q).select(F.col("cut").alias("ae_cut"))
+    return forest_cut.crossJoin(ae_cut)
+
+
 def score_card_rows_with_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stored detectors' scores and flags for every card row.
 
@@ -116,11 +129,8 @@ def score_card_rows_with_detectors(spark: SparkSession, data_dir: str) -> DataFr
     scores; the scored rows are checkpointed once so the two cuts and the
     flags read the same data.
     """
-    scaled = scaled_cards(spark, data_dir)
-    both = cut_lineage(ae.score_with_both(scaled, stored_forest(spark, data_dir), stored_network(spark, data_dir)))
-    forest_cut = metrics.percentile_threshold(both.where(F.col("label") == 0), "score", FOREST_CONTAMINATION_Q).select(F.col("cut").alias("_fcut"))
-    ae_cut = metrics.percentile_threshold(both.where(F.col("label") == 0), "error", AUTOENCODER_Q).select(F.col("cut").alias("_acut"))
-    flagged = both.crossJoin(F.broadcast(forest_cut)).crossJoin(F.broadcast(ae_cut))
+    both = both_scores(spark, data_dir)
+    flagged = both.crossJoin(F.broadcast(detector_cuts(both).select(F.col("forest_cut").alias("_fcut"), F.col("ae_cut").alias("_acut"))))
     forest_flag = F.when(F.col("score") > F.col("_fcut"), 1).otherwise(0)
     ae_flag = F.when(F.col("error") > F.col("_acut"), 1).otherwise(0)
     return flagged.select(
@@ -131,3 +141,33 @@ def score_card_rows_with_detectors(spark: SparkSession, data_dir: str) -> DataFr
         ae_flag.alias("ae_flag"),
         F.when((forest_flag == 1) & (ae_flag == 1), 1).otherwise(0).alias("both_flag"),
     )
+
+
+def detector_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area and average precision of both stored detectors, whatever their cuts."""
+    both = both_scores(spark, data_dir)
+    fraud = F.col("label") == 1
+    forest = metrics.ranking_quality(both, "score", fraud).select(F.lit("isolation_forest").alias("model"), "*")
+    return forest.unionByName(metrics.ranking_quality(both, "error", fraud).select(F.lit("autoencoder").alias("model"), "*"))
+
+
+def forest_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of forest scores per class, with the share that a cut at each bin would flag."""
+    scores = cut_lineage(isolation_scores_given_forest(spark, data_dir).select("score", F.col("label").alias(CARD_LABEL)))
+    return profiling.class_histogram(scores, "score", CARD_LABEL, 100)
+
+
+def explain_autoencoder_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that drive each row the autoencoder flags, with the values it expected.
+
+    Only flagged rows are reconstructed in full.
+    """
+    flagged = _ae_flags(spark, data_dir).where(F.col("prediction") == 1).select(CARD_KEY)
+    cards = read_table(spark, data_dir, "card_tx").join(flagged, CARD_KEY, "left_semi")
+    terms = feat.scaler_terms(read_table(spark, data_dir, "scaler_params"))
+    values = F.array(*[F.col(name).cast("double") for name, _, _ in terms])
+    # The unscaled values travel with the key, so that no join has to fetch them.
+    scaled = cards.select(F.struct(CARD_KEY, values.alias("values")).alias("card"), feat.scaled_vector(terms).alias("features"))
+    return ae.explain_errors(ae.reconstruct(scaled, stored_network(spark, data_dir), key="card"), terms, 3).select(
+        f"card.{CARD_KEY}", "rank", "feature", F.get("card.values", F.col("position")).alias("value"), "expected", "share"
+    )

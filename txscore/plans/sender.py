@@ -4,14 +4,16 @@ of window alerts against the injected labels."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.functions.records import encode_body, iso_seconds_utc, round_half_away, transaction_id_for
-from txscore.operators import messages as msg
 from txscore.operators import metrics, profiling
+from txscore.operators import windows as win
 from txscore.plans import transactions as tx
-from txscore.session import run_folder
+from txscore.session import cut_lineage, run_folder
 from txscore.sources.messages import publish_messages
 from txscore.sources.tables import read_table
 
@@ -108,6 +110,34 @@ def alert_overall_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.overall_metrics(metrics.class_metrics(_alert_items(spark, data_dir), "label", "prediction"))
 
 
+WINDOW_SIZES = {"1 minute": "30 seconds", "1 hour": "30 minutes", "1 day": "12 hours"}
+
+
+def alert_recall_by_window_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injected high amounts (500 to 1000) that alert in windows of a minute, an hour and a day.
+
+    The messages are decoded once for all sizes. Only alerts, a small share of
+    the scored rows, are joined with the log.
+    """
+    high = (F.col("status") == "anomaly") & F.col("amount").between(500, 1000)
+    injected = read_table(spark, data_dir, "sender_log").where(high).select("transaction_id").distinct()
+    events = cut_lineage(tx.timed_transactions(spark, data_dir).select("msg_id", "transaction_id", "amount", "event_time"))
+    alerts = [
+        win.alerts(win.score_transactions(events, size, slide)).select(F.lit(size).alias("window_size"), "transaction_id")
+        for size, slide in WINDOW_SIZES.items()
+    ]
+    caught = reduce(DataFrame.unionByName, alerts).distinct().join(injected, "transaction_id", "left_semi")
+    flagged = caught.groupBy("window_size").agg(F.count(F.lit(1)).alias("flagged"))
+    sizes = spark.createDataFrame([(size,) for size in WINDOW_SIZES], "window_size string")
+    total = injected.agg(F.count(F.lit(1)).alias("injected"))
+    return sizes.crossJoin(total).join(flagged, "window_size", "left").select(
+        "window_size",
+        "injected",
+        F.coalesce("flagged", F.lit(0)).alias("flagged"),
+        F.coalesce(F.try_divide("flagged", "injected"), F.lit(0.0)).alias("recall"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their
 # names) stating what the sender totals and running rate return; the tests
 # compare the Spark jobs with it.

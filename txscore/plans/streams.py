@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscore.operators.features import scaler_terms
+from txscore.plans import detectors as det
 from txscore.session import run_folder
 from txscore.sources.messages import read_message_stream
-from txscore.sources.tables import table_path
-from txscore.streaming import monitor
+from txscore.sources.tables import read_table, table_path
+from txscore.streaming import card_feed, monitor
 
 
 def landed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +65,24 @@ def run_transaction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = spark.read.parquet(f"{root}/scored").select(F.lit("scored").alias("feed"), "window")
     alerts = spark.read.parquet(f"{root}/alerts").select(F.lit("alerts").alias("feed"), "window")
     return scored.unionByName(alerts).groupBy("feed", "window").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def score_card_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New card lines scored by both stored detectors, with cuts from the labelled history.
+
+    The scored table is returned; flagged rows are in an alert table beside it.
+    """
+    cuts = det.detector_cuts(det.both_scores(spark, data_dir)).first()
+    scored = card_feed.score_lines(
+        card_feed.read_line_stream(spark, f"{table_path(data_dir, 'card_csv')}*"),
+        scaler_terms(read_table(spark, data_dir, "scaler_params")),
+        det.stored_forest(spark, data_dir),
+        det.stored_network(spark, data_dir),
+        cuts.forest_cut,
+        cuts.ae_cut,
+    )
+    root = run_folder(spark, "score_card_lines_stream")
+    monitor.start_feed(scored, "scored_cards", f"{root}/scored", f"{root}/checkpoints/scored", every=None).awaitTermination()
+    alerts = card_feed.suspected_fraud(spark, f"{root}/scored")
+    monitor.start_feed(alerts, "suspected_fraud", f"{root}/alerts", f"{root}/checkpoints/alerts", every=None).awaitTermination()
+    return spark.read.schema(card_feed.SCORED_SCHEMA).parquet(f"{root}/scored")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txscore.operators import autoencoder as ae
 from txscore.operators import features as feat
 from txscore.operators import forest as iforest
-from txscore.operators import metrics
+from txscore.operators import metrics, one_class
 from txscore.operators.ordered import flag_first_k
 from txscore.operators.features import CARD_FEATURES, CARD_KEY, CARD_LABEL
 from txscore.session import cut_lineage, run_folder
@@ -130,6 +130,25 @@ def compare_detectors_train_only_scaling(spark: SparkSession, data_dir: str) ->
     return _compare(spark, data_dir, train_only=True)
 
 
+def one_class_svm_test_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows flagged by a one-class SVM trained on normal training rows.
+
+    The cut is the 99.9th percentile of the training rows' scores. The model is
+    stored, and read back for scoring.
+    """
+    rows, _ = prepare(complete_cards(spark, data_dir))
+    train = normal_training(rows)
+    gamma = 1.0 / len(CARD_FEATURES)
+    path = run_folder(spark, "one_class")
+    models.save_one_class(one_class.fit_one_class(train, CARD_KEY, gamma, nu=0.5, seed=SEED), path)
+    model = models.load_one_class(spark, path)
+    cut = metrics.percentile_threshold(one_class.one_class_scores(train, model, gamma), "score", 0.999).select("cut")
+    scores = one_class.one_class_scores(rows.where(F.col("split") == "test"), model, gamma)
+    return scores.crossJoin(F.broadcast(cut)).select(
+        CARD_KEY, "score", F.when(F.col("score") > F.col("cut"), 1).otherwise(0).alias("prediction"), "label"
+    )
+
+
 def planted_recall(scaled: DataFrame, planted: str = "planted") -> DataFrame:
     """Train a forest on unplanted normal rows of ``row_id, features,
     label, planted`` and measure the share of planted rows among the

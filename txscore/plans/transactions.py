@@ -129,6 +129,13 @@ def late_messages_beyond_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.late_beyond_delay(timed, 300, 60, 30)
 
 
+def correct_alerts_after_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that messages beyond the 5-minute watermark add to the live feed or withdraw from it."""
+    timed = timed_transactions(spark, data_dir).select("msg_id", "transaction_id", "amount", "event_time", "received_at")
+    changes = win.late_corrections(msg.with_arrival_watermark(timed, 300))
+    return changes.select("msg_id", "transaction_id", "window", "live_z", "final_z", "change")
+
+
 def dedupe_replayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-sent copies of one valid transaction merged, first arrival kept."""
     return msg.merge_replays(msg.valid_messages(decode_transaction_messages(spark, data_dir)))

@@ -45,7 +45,16 @@ def parse_card_lines(lines: DataFrame, key: str = "line_no", text: str = "line")
     cleaned = lines.crossJoin(F.broadcast(header)).select(
         F.col(key), F.col(text).alias("line"), _clean(F.col(text)).alias("_s"), "_header"
     )
-    body = cleaned.where((F.col("_s") != "") & (F.col("_s") != F.col("_header")))
+    return _typed_lines(cleaned.where((F.col("_s") != "") & (F.col("_s") != F.col("_header"))), key)
+
+
+def parse_card_feed(lines: DataFrame, key: str = "line_no", text: str = "line") -> DataFrame:
+    """As ``parse_card_lines`` for lines that arrive in any order, as in a
+    stream: no line is taken as the header, and a header fails as a bad value."""
+    return _typed_lines(lines.select(F.col(key), F.col(text).alias("line"), _clean(F.col(text)).alias("_s")).where(F.col("_s") != ""), key)
+
+
+def _typed_lines(body: DataFrame, key: str) -> DataFrame:
     parts = body.withColumn("_f", _fields(F.col("_s")))
     number_ok = [
         (F.get(F.col("_f"), i) == "") | F.get(F.col("_f"), i).rlike(_NUMBER) for i in range(len(CARD_FEATURES))

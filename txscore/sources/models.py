@@ -4,6 +4,7 @@
 * forest: one row per tree, node arrays ``feature, threshold, left, right,
   n_samples, depth`` (node 0 is the root, -1 marks a leaf)
 * autoencoder: one row per unit, ``layer, unit, activation, bias, weights``
+* one-class machine: one row per support vector, ``weight, point``
 
 Tables are small and fixed by the model's shape, not by the data.
 """
@@ -41,6 +42,14 @@ def load_autoencoder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def save_one_class(vectors: DataFrame, path: str) -> None:
+    _save(vectors, path)
+
+
+def load_one_class(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
 def save_detectors(scaler: DataFrame, forest: DataFrame, autoencoder: DataFrame, root: str) -> dict[str, str]:
     """Store all three models below ``root``; returns their paths."""
     paths = {"scaler": f"{root}/scaler", "forest": f"{root}/forest", "autoencoder": f"{root}/autoencoder"}
