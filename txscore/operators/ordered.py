@@ -113,27 +113,43 @@ class Bracket:
         return [min(1.0, max(0.0, before)), min(1.0, max(0.0, after))]
 
 
-def narrow(values: DataFrame, brackets: list[Bracket]) -> None:
+def count_places(pairs: DataFrame, edges: dict[str, list[float]]) -> dict[tuple[str, float], tuple[int, int]]:
+    """For each ascending edge of each column, the values of ``pairs(column, x)``
+    below it and up to it.
+
+    A value's place is the number of edges it exceeds plus the number it reaches,
+    so one small aggregate counts all edges of all columns.
+    """
+    table = pairs.sparkSession.createDataFrame(list(edges.items()), "column string, edges array<double>")
+    with_edges = pairs.join(F.broadcast(table), "column")
+    passed = F.aggregate("edges", F.lit(0), lambda n, e: n + (F.col("x") > e).cast("int") + (F.col("x") >= e).cast("int"))
+    found: dict[str, list[tuple[int, int]]] = {c: [] for c in edges}
+    for column, place, n in with_edges.groupBy("column", passed.alias("place")).agg(F.count(F.lit(1))).collect():
+        found[column].append((place, n))
+    upto = lambda c, last: sum(n for place, n in found[c] if place <= last)
+    return {(c, e): (upto(c, 2 * i), upto(c, 2 * i + 1)) for c, es in edges.items() for i, e in enumerate(es)}
+
+
+def narrow(values: DataFrame, pairs: DataFrame, brackets: list[Bracket]) -> None:
     """Narrow each bracket to a few thousandths of the rows inside it, in two passes for all."""
     groups: dict[tuple, list[Bracket]] = {}
     for b in brackets:
         groups.setdefault((b.column, b.low, b.high), []).append(b)
     sketches = [F.percentile_approx(g[0].interior(), [p for b in g for p in b.points()], SKETCH_ACCURACY) for g in groups.values()]
-    edges = values.agg(*[s.alias(f"s{i}") for i, s in enumerate(sketches)]).first()
+    sketched = values.agg(*[s.alias(f"s{i}") for i, s in enumerate(sketches)]).first()
     asked = []
-    for found, group in zip(edges, groups.values()):
+    for found, group in zip(sketched, groups.values()):
         for i, b in enumerate(group):
             # A wanted rank that falls on an edge keeps this edge.
             low = b.low if b.low is not None and b.first < b.upto_low else found[2 * i]
             high = b.high if b.high is not None and b.last >= b.upto_low + b.inside else found[2 * i + 1]
             asked.append((b, low, high))
-    counts = []
+    edges: dict[str, list[float]] = {}
+    for b, low, high in asked:
+        edges[b.column] = sorted({*edges.get(b.column, []), low, high})
+    places = count_places(pairs, edges)
     for b, low, high in asked:
-        x = F.col(b.column)
-        counts += [F.count_if(x < low), F.count_if(x <= low), F.count_if(x < high), F.count_if(x <= high)]
-    counted = values.agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)]).first()
-    for i, (b, low, high) in enumerate(asked):
-        below, upto_low, before_high, upto_high = counted[4 * i : 4 * i + 4]
+        (below, upto_low), (before_high, upto_high) = places[b.column, low], places[b.column, high]
         if below <= b.first and b.last < upto_high:
             b.low, b.high, b.below, b.upto_low, b.inside = low, high, below, upto_low, max(0, before_high - upto_low)
         else:
@@ -161,17 +177,19 @@ def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float], sizes: dict
     brackets = [Bracket(c, float(q), int(sizes[c])) for c in cols if sizes.get(c) for q in qs]
     if not brackets:
         return spark.createDataFrame([], "column string, q double, value double")
+    listed = [F.struct(F.lit(c).alias("column"), F.col(c).alias("x")) for c in dict.fromkeys(b.column for b in brackets)]
+    pairs = values.select(F.explode(F.array(*listed)).alias("v")).select("v.column", "v.x").where(F.col("x").isNotNull())
     wide = brackets
     while wide:
-        narrow(values, wide)
+        narrow(values, pairs, wide)
         wide = [b for b in wide if b.low is None or b.inside > INSIDE_ROWS]
 
-    hits = [F.when(F.col(b.column).between(b.low, b.high), F.struct(F.lit(i).alias("id"), F.col(b.column).alias("x"))) for i, b in enumerate(brackets)]
-    counts = values.select(F.explode(F.array_compact(F.array(*hits))).alias("v")).groupBy("v.id", "v.x").agg(F.count(F.lit(1)).alias("n"))
     wanted = spark.createDataFrame(
-        [(i, b.column, b.q, b.below, b.first, b.last, b.share) for i, b in enumerate(brackets)],
-        "id int, column string, q double, below long, first long, last long, share double",
+        [(i, b.column, b.q, b.low, b.high, b.below, b.first, b.last, b.share) for i, b in enumerate(brackets)],
+        "id int, column string, q double, low double, high double, below long, first long, last long, share double",
     )
+    inside = pairs.join(F.broadcast(wanted.select("id", "column", "low", "high")), "column").where(F.col("x").between(F.col("low"), F.col("high")))
+    counts = inside.groupBy("id", "x").agg(F.count(F.lit(1)).alias("n"))
     upto = F.col("below") + F.sum("n").over(Window.partitionBy("id").orderBy("x"))
     ranked = counts.join(F.broadcast(wanted), "id").withColumn("upto", upto)
     at = lambda rank: F.min(F.when(F.col("upto") > F.col(rank), F.col("x")))
