@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from txscore.operators import messages as msg
+from txscore.plans.transactions import quarantine_bad_messages
 
 UTC = dt.timezone.utc
 SCHEMA = "msg_id long, received_at timestamp, value binary"
@@ -52,8 +53,9 @@ def test_decoding_rules(spark):
         assert got == expected, CASES[i][0]
 
 
-def test_quarantine_reasons(spark):
-    bad = {r.msg_id: r.reason for r in msg.quarantine_messages(raw_frame(spark, [c[0] for c in CASES])).collect()}
+def test_quarantine_reasons(spark, tmp_path):
+    raw_frame(spark, [c[0] for c in CASES]).write.parquet(str(tmp_path / "tx_messages.parquet"))
+    bad = {r.msg_id: r.reason for r in quarantine_bad_messages(spark, str(tmp_path)).collect()}
     expected = {i: c[2] for i, c in enumerate(CASES) if c[2] is not None}
     assert bad == expected
 

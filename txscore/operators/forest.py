@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txscore.session import cut_lineage
+
 EULER_GAMMA = 0.5772156649
 
 
@@ -211,7 +213,7 @@ def fit_isolation_forest(
 
     Sampling never copies the table per tree: a pool of at most
     ``trees * sample`` rows with the smallest seeded hash is taken with a
-    per-task top-k, each tree then takes its ``psi = min(sample, m)`` rows
+    per-task top-k and saved, each tree then takes its ``psi = min(sample, m)`` rows
     with the smallest per-tree hash from the pool (so each tree's sample is
     a uniform draw without replacement), and the trees grow in parallel, one
     group of ``psi`` rows per tree, in ``applyInPandas``.
@@ -232,14 +234,16 @@ def fit_isolation_forest(
     if share < 1.0 and candidates.count() < pool_size:
         candidates = hashed
     pool = candidates.orderBy(F.shiftrightunsigned(F.col("_h"), 1), key).limit(pool_size).drop("_h")
+    pool = cut_lineage(pool)
     tree_ids = spark.range(trees).select(F.col("id").cast("int").alias("tree_id"))
     from pyspark.sql import Window
 
     per_tree = (
-        pool.crossJoin(F.broadcast(tree_ids))
+        pool.select(key).crossJoin(F.broadcast(tree_ids))
         .withColumn("_th", _tree_hash(F.col(key), seed, F.col("tree_id")))
         .withColumn("_rank", F.row_number().over(Window.partitionBy("tree_id").orderBy("_th", key)))
         .where(F.col("_rank") <= psi)
+        .join(F.broadcast(pool), key)
         .select("tree_id", key, "features")
     )
 

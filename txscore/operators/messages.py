@@ -48,27 +48,6 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     return decoded.distinct()
 
 
-def quarantine_messages(raw: DataFrame) -> DataFrame:
-    """Messages that cannot be scored, each with its first failed check."""
-    checked = decode_with_checks(raw.dropDuplicates(["msg_id"]))
-    return checked.where(F.col("reason").isNotNull()).select(
-        "msg_id",
-        "received_at",
-        "reason",
-        raw_text(F.col("value")).alias("raw"),
-    )
-
-
-def split_valid_and_quarantined(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Passing rows (decoded columns) and failing rows (quarantine columns)."""
-    checked = decode_with_checks(raw.dropDuplicates(["msg_id"]))
-    valid = checked.where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
-    bad = checked.where(F.col("reason").isNotNull()).select(
-        "msg_id", "received_at", "reason", raw_text(F.col("value")).alias("raw")
-    )
-    return valid, bad
-
-
 def valid_messages(decoded: DataFrame) -> DataFrame:
     """Decoded rows that pass every check (id, amount and time present).
 
