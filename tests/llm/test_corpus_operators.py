@@ -132,6 +132,35 @@ def test_licence_notices(spark, none):
     assert scan_licenses(none).count() == 0
 
 
+def licences(spark, texts):
+    """The licences found in each text, in order."""
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("start").collect()
+    return [[r.license for r in found if r.doc_id == i] for i in range(len(texts))]
+
+
+def test_neighbouring_licences_are_told_apart(spark):
+    texts = {
+        "licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "licensed under the GNU General Public License, version 3": ["GPL-3.0"],
+        "Licensed under the GNU GPL v3 or later.": ["GPL-3.0-or-later"],
+        "licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0"],
+        "licensed under the GNU Affero General Public License, version 3": ["AGPL-3.0"],
+        "licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-NC-ND 3.0": ["CC-BY-NC-ND-3.0"],
+        "Creative Commons Attribution 4.0 International License": ["CC-BY-4.0"],
+        "Creative Commons Attribution-NonCommercial 4.0 International License": ["CC-BY-NC-4.0"],
+        "Creative Commons Attribution Non-Commercial Share Alike 3.0 Unported Licence": ["CC-BY-NC-SA-3.0"],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
+        "Released under the BSD License": [],
+        "Released under the 2-Clause BSD License": ["BSD-2-Clause"],
+        "Released under the MIT No Attribution License": ["MIT-0"],
+    }
+    assert dict(zip(texts, licences(spark, texts))) == texts
+
+
 def test_archive_round_trip(spark, tmp_path):
     big, odd = "é" * 600, "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n" * 50 + "\r\n"
     rows = [(1, "u", big), (2, "u\r\nv", big), (3, None, big), (4, "u", "small"), (5, "u", "small"), (6, "u", None), (7, "u", odd), (None, "u", "no id")]

@@ -3,30 +3,50 @@
 A text and a template are anchored on the words that both hold exactly once.
 The longest run of anchors in the same order is kept, and the gaps between
 them are aligned in the same way. The share of the template's words that find
-a partner is its coverage.
+a partner is its coverage. The words that name a licence, its version or its
+variant must all find one.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Notices that authors put into their texts, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
-WORD = re.compile(r"[^\W_]+")
+from txscore.llm.notices import Notice, known_notices
+
+# Numbers are read whole. Some names are written as one word or as two.
+WORD = re.compile(r"\d+(?:\.\d+)*\+?|non[-\s]?commercial|share[-\s]?alike|no[-\s]?deriv[a-z]*|[^\W\d_]+", re.IGNORECASE)
+SAME = {"v": "version", "licence": "license", "licenced": "licensed"} | dict.fromkeys(["released", "distributed", "available", "published", "provided"], "licensed")
+# Words that name a licence or tell it from its neighbours, besides numbers.
+TELLING = frozenset(
+    """apache artistic boost bsd eclipse epl expat isc mit mozilla mpl unlicense zlib
+    gnu general lesser library affero gpl lgpl agpl gplv lgplv agplv later
+    cc creative creativecommons zero attribution noncommercial nc sharealike sa noderiv nd
+    modified new revised simplified""".split()
+)
+# Those of them that any text may hold.
+EVERYDAY = frozenset("artistic attribution creative general later library modified nc nd new revised sa simplified".split())
+
+
+@lru_cache(1 << 16)
+def word_form(word: str) -> str:
+    """What a word is compared by: 2.0 is 2, and "Non-Commercial" is "noncommercial"."""
+    word = word.lower()
+    if word[0].isdigit():
+        return re.sub(r"(\.0+)+(?=\+?$)", "", word)
+    if word.startswith("no") and "deriv" in word:
+        return "noderiv"
+    return SAME.get(word) or re.sub(r"[-\s]", "", word)
+
+
+def telling(word: str) -> bool:
+    return word in TELLING or word[0].isdigit()
 
 
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
@@ -67,54 +87,84 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
 class Template:
     """A notice ready for comparison."""
 
-    def __init__(self, name: str, notice: str, least: float):
-        self.name, self.words = name, WORD.findall(notice.lower())
-        # A text that covers enough of the template lacks too few words to lack all of these.
-        n = min(len(self.words), int((1 - least) * len(self.words) + 1e-9) + 1)
-        spots = sorted(range(len(self.words)), key=lambda i: -len(self.words[i]))[:n]
-        self.signs = {}
-        for i in spots:
-            self.signs.setdefault(self.words[i], []).append(i)
-
-
-def find_notices(text: str, templates: list[Template], least: float) -> list[tuple[str, int, int, float]]:
+    def __init__(self, notice: Notice):
+        self.name, self.words = notice.license, [word_form(w) for w in WORD.findall(notice.text)]
+        self.counts = Counter(self.words)
+        self.needed = {i for i, w in enumerate(self.words) if telling(w)}
+        if notice.marks:
+            phrases = [[word_form(w) for w in WORD.findall(mark)] for mark in notice.marks]
+            starts = [next(i for i in range(len(self.words)) if self.words[i : i + len(p)] == p) for p in phrases]
+            self.needed = {i for start, p in zip(starts, phrases) for i in range(start, start + len(p))}
+        # Where no other telling word may come in: inside a marked phrase, or anywhere in a short notice.
+        self.closed = [not notice.marks or {i, i + 1} <= self.needed for i in range(len(self.words))]
+        # One needed word that texts spell in one way only.
+        plain = [self.words[i] for i in self.needed if self.words[i].isalpha() and self.words[i] not in {*SAME.values(), "noncommercial", "sharealike", "noderiv"}]
+        self.sign = max(plain, key=lambda w: (w not in EVERYDAY, len(w), w))
+
+    def fits(self, text: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether all words that tell this licence from others have partners, with no other such word among them."""
+        if not self.needed <= {j for _, j in pairs}:
+            return False
+        return not any(any(self.closed[j:m]) and any(map(telling, text[i + 1 : k])) for (i, j), (k, m) in zip(pairs, pairs[1:]) if k > i + 1)
+
+
+def find_notices(text: str, templates: dict[str, list[Template]], least: float) -> list[tuple[str, int, int, float]]:
     """``name, start, end, coverage`` of the notices in a text. Where several
-    templates fit one place the best covered one counts, then the longer one."""
+    templates fit one place the one with most telling words counts, then the
+    best covered one, then the longer one. ``templates`` are listed by sign."""
     lower = text.lower()
-    likely = [t for t in templates if any(w in lower for w in t.signs)]
+    likely = [t for sign, listed in templates.items() if sign in lower and re.search(rf"(?<![^\W\d_]){sign}(?![^\W\d_])", lower) for t in listed]
     if not likely:
         return []
-    spots = [(m.start(), m.end(), m.group().lower()) for m in WORD.finditer(text)]
-    words = [w for _, _, w in spots]
+    spots = [(m.start(), m.end()) for m in WORD.finditer(text)]
+    words = [word_form(text[a:b]) for a, b in spots]
+    places = defaultdict(list)
+    for at, word in enumerate(words):
+        places[word].append(at)
     found = {}
     for t in likely:
-        for at, word in enumerate(words):
-            for i in t.signs.get(word, ()):
-                for slack in (0, len(t.words) // 4 + 1):
-                    first = max(0, at - i - slack)
-                    pairs = align(words[first : at - i + len(t.words) + slack], t.words)
-                    coverage = len(pairs) / len(t.words)
-                    if pairs and coverage >= least:
-                        key = (spots[first + pairs[0][0]][0], spots[first + pairs[-1][0]][1], t.name)
-                        found[key] = max(found.get(key, (0, 0)), (coverage, len(t.words)))
+        if any(t.words[i] not in places for i in t.needed):
+            continue
+        i = min(t.needed, key=lambda i: (len(places[t.words[i]]), i))
+        for at in places[t.words[i]]:
+            for slack in (0, len(t.words) // 4 + 1):
+                first = max(0, at - i - slack)
+                window = words[first : max(0, at - i + len(t.words) + slack)]
+                if (Counter(window) & t.counts).total() < least * len(t.words):
+                    continue
+                pairs = align(window, t.words)
+                coverage = len(pairs) / len(t.words)
+                if coverage >= least and t.fits(window, pairs):
+                    key = (spots[first + pairs[0][0]][0], spots[first + pairs[-1][0]][1], t.name)
+                    found[key] = max(found.get(key, (0, 0, 0)), (len(t.needed), coverage, len(t.words)))
     taken = []
-    for (start, end, name), (coverage, _) in sorted(found.items(), key=lambda x: (-x[1][0], -x[1][1], x[0])):
+    for (start, end, name), (_, coverage, _) in sorted(found.items(), key=lambda x: ([-v for v in x[1]], x[0])):
         if all(end <= a or start >= b for _, a, b, _ in taken):
             taken.append((name, start, end, coverage))
     return sorted(taken, key=lambda x: x[1])
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, least_coverage: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: Sequence[Notice] | None = None, least_coverage: float = 0.8) -> DataFrame:
     """``doc_id, license, start, end, coverage`` for every notice in the whole
-    texts of ``docs(doc_id, text, ...)``, places in code points.
+    texts of ``docs(doc_id, text, ...)``, places in code points. ``notices``
+    defaults to all known ones.
+
+    A notice counts if enough of its words are there, among them all that tell
+    its licence from others. A name without a version or variant that settles
+    the licence, such as "the BSD License", gives nothing.
 
     Letter case, marks and line breaks don't matter. Null and empty texts hold
     no notice. Repeated rows each give their notices. An empty table gives an
     empty result.
     """
 
+    notices = known_notices() if notices is None else notices
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = [Template(name, notice, least_coverage) for name, notice in notices.items()]
+        templates = defaultdict(list)
+        for notice in notices:
+            template = Template(notice)
+            templates[template.sign].append(template)
         for batch in batches:
             rows = [(i, *n) for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")) for n in find_notices(text.as_py() or "", templates, least_coverage)]
             columns = list(zip(*rows)) or [[]] * 5
