@@ -17,6 +17,7 @@ from txscore.llm.common import connected_components
 from txscore.llm.decontaminate import benchmark_passages
 from txscore.llm.licenses import align, scan_licenses
 from txscore.llm.mixing import mix_sources, mixed_documents
+from txscore.llm.notices import MARKS, full_text
 from txscore.llm.quality import fit_quality, score_quality
 from txscore.llm.rans import Coder, frequency_table
 from txscore.llm.repeats import remove_repeats
@@ -161,6 +162,30 @@ def test_neighbouring_licences_are_told_apart(spark):
     assert dict(zip(texts, licences(spark, texts))) == texts
 
 
+def test_common_notices_and_full_texts(spark):
+    mit = """# Copyright 2019 Someone
+# Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+# documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+# rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+# persons to whom the Software is furnished to do so, subject to the following conditions:
+"""
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2, or (at your option) any later version."
+    isc = full_text("ISC").replace("THE AUTHOR", "SOMEONE ELSE").replace("and/or", "and")
+    bsd = full_text("BSD-3-Clause").replace("the copyright holder nor", "Example University nor").replace("Redistributions", "* Redistributions")
+    texts = {
+        mit: ["MIT"],
+        gnu: ["GPL-2.0-or-later"],
+        isc: ["ISC"],
+        bsd: ["BSD-3-Clause"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */": ["GPL-2.0-only", "MIT"],
+        "See https://creativecommons.org/licenses/by-sa/4.0/ for the terms.": ["CC-BY-SA-4.0"],
+        "Permission is hereby granted to park here, free of charge, subject to the following conditions.": [],
+    }
+    assert dict(zip(texts, licences(spark, texts))) == texts
+    assert licences(spark, [f"intro\n{full_text(spdx)}\nend" for spdx in MARKS]) == [[spdx] for spdx in MARKS]
+
+
 def test_archive_round_trip(spark, tmp_path):
     big, odd = "é" * 600, "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n" * 50 + "\r\n"
     rows = [(1, "u", big), (2, "u\r\nv", big), (3, None, big), (4, "u", "small"), (5, "u", "small"), (6, "u", None), (7, "u", odd), (None, "u", "no id")]

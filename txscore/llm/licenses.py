@@ -32,6 +32,10 @@ TELLING = frozenset(
 )
 # Those of them that any text may hold.
 EVERYDAY = frozenset("artistic attribution creative general later library modified nc nd new revised sa simplified".split())
+# An SPDX tag with its expression; what follows WITH is an exception, not a licence.
+TAG_ID = r"\(*[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?\)*"
+TAG = re.compile(rf"SPDX-License-Identifier:\s*({TAG_ID}(?:[ \t]+(?-i:AND|OR|WITH)[ \t]+{TAG_ID})*)", re.IGNORECASE)
+TAG_PART = re.compile(r"(WITH[ \t]+)?([^\s()]+)")
 
 
 @lru_cache(1 << 16)
@@ -108,14 +112,21 @@ class Template:
         return not any(any(self.closed[j:m]) and any(map(telling, text[i + 1 : k])) for (i, j), (k, m) in zip(pairs, pairs[1:]) if k > i + 1)
 
 
+def tagged(text: str) -> list[tuple[str, int, int, float]]:
+    """The licences that SPDX tags name, each at its own place."""
+    parts = [(m.start(1), p) for m in TAG.finditer(text) for p in TAG_PART.finditer(m.group(1))]
+    return [(p.group(2), at + p.start(2), at + p.end(2), 1.0) for at, p in parts if not p.group(1) and p.group(2) not in ("AND", "OR")]
+
+
 def find_notices(text: str, templates: dict[str, list[Template]], least: float) -> list[tuple[str, int, int, float]]:
     """``name, start, end, coverage`` of the notices in a text. Where several
     templates fit one place the one with most telling words counts, then the
     best covered one, then the longer one. ``templates`` are listed by sign."""
     lower = text.lower()
     likely = [t for sign, listed in templates.items() if sign in lower and re.search(rf"(?<![^\W\d_]){sign}(?![^\W\d_])", lower) for t in listed]
+    taken = tagged(text) if "spdx-license-identifier" in lower else []
     if not likely:
-        return []
+        return taken
     spots = [(m.start(), m.end()) for m in WORD.finditer(text)]
     words = [word_form(text[a:b]) for a, b in spots]
     places = defaultdict(list)
@@ -137,7 +148,6 @@ def find_notices(text: str, templates: dict[str, list[Template]], least: float)
                 if coverage >= least and t.fits(window, pairs):
                     key = (spots[first + pairs[0][0]][0], spots[first + pairs[-1][0]][1], t.name)
                     found[key] = max(found.get(key, (0, 0, 0)), (len(t.needed), coverage, len(t.words)))
-    taken = []
     for (start, end, name), (_, coverage, _) in sorted(found.items(), key=lambda x: ([-v for v in x[1]], x[0])):
         if all(end <= a or start >= b for _, a, b, _ in taken):
             taken.append((name, start, end, coverage))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -49,9 +50,57 @@ CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 SENTENCES = [
-    Notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Notice(
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        "software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. "
+        "See the License for the specific language governing permissions and limitations under the License.",
+    ),
     Notice("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    Notice("EPL-1.0", "Eclipse Public License v 1.0 The accompanying program is provided under the terms of this Eclipse Public License"),
+    Notice("EPL-2.0", "Eclipse Public License v 2.0 The accompanying program is provided under the terms of this Eclipse Public License"),
+    Notice(
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), "
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+        ("sublicense", "subject to the following conditions"),
+    ),
+    Notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Notice("Unlicense", "This is free and unencumbered software released into the public domain", ("unencumbered",)),
 ]
+# The phrases that tell the full texts in the folder license_texts from each other.
+MARKS = {
+    "0BSD": ["with or without fee is hereby granted"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "BSD-2-Clause": ["Redistributions of source code must retain", "Redistributions in binary form must reproduce"],
+    "BSD-3-Clause": ["Redistributions of source code must retain", "Redistributions in binary form must reproduce", "endorse or promote products"],
+    "BSD-4-Clause": ["Redistributions of source code must retain", "Redistributions in binary form must reproduce", "All advertising materials mentioning features", "endorse or promote products"],
+    "BSL-1.0": ["any person or organization", "machine-executable object code"],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "ISC": ["with or without fee is hereby granted", "this permission notice appear in all copies"],
+    "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "MIT": ["sublicense", "subject to the following conditions", "this permission notice shall be included"],
+    "MIT-0": ["sublicense"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"],
+    "Unlicense": ["unencumbered", "relinquishment"],
+    "X11": ["sublicense", "subject to the following conditions", "this permission notice shall be included", "Except as contained in this notice"],
+    "Zlib": ["origin of this software must not be misrepresented"],
+}
+
+
+def full_text(spdx: str) -> str:
+    if spdx == "AGPL-3.0":
+        # The GPL's text but for the title, the preamble and section 13.
+        return full_text("GPL-3.0").replace("GNU GENERAL", "GNU AFFERO GENERAL", 1).replace("29 June", "19 November", 1)
+    return files("txscore.llm").joinpath("license_texts", f"{spdx}.txt").read_text("utf-8")
 
 
 def gnu_notices() -> list[Notice]:
@@ -85,4 +134,5 @@ def creative_commons_notices() -> list[Notice]:
 def known_notices() -> tuple[Notice, ...]:
     """All notices that a scan looks for."""
     named = [Notice(spdx, f"Licensed under {the}{name}") for spdx, names in NAMES.items() for name in names for the in ("the ", "")]
-    return (*named, *gnu_notices(), *creative_commons_notices(), *SENTENCES)
+    texts = [Notice(spdx, full_text(spdx), tuple(marks)) for spdx, marks in MARKS.items()]
+    return (*named, *gnu_notices(), *creative_commons_notices(), *SENTENCES, *texts)
