@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 from txscore.llm.common import connected_components
@@ -225,6 +226,14 @@ def test_simhash_groups(spark, docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_unrelated_texts_with_one_id_all_stay(spark):
+    a, b, c = prose(1, 300), prose(2, 300), prose(3, 300)
+    rows = [(1, a), (2, a), (2, b), (2, b), (2, c), (3, c), (None, b), (None, prose(4, 300)), (None, prose(4, 300)), (None, prose(5, 300))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [(1, a), (2, b), (2, c), (None, prose(4, 300)), (None, prose(5, 300))]
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in want)
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))

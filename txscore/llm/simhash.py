@@ -50,16 +50,17 @@ def text_fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, fp`` for every row of ``docs(doc_id, text)``, ``fp`` as a signed 64-bit integer."""
+def fingerprints(docs: DataFrame, shingle: int, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The integers ``keys`` and ``fp`` for every row of ``docs(text, ...)``, ``fp`` as a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             fps = np.fromiter((text_fingerprint(t.as_py() or b"", shingle) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), pa.array(fps.view(np.int64))], [*keys, "fp"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, fp bigint")
+    rows = docs.select(*[F.col(k).cast("bigint") for k in keys], F.col("text").cast("string"))
+    return rows.mapInArrow(run, ", ".join(f"{k} bigint" for k in (*keys, "fp")))
 
 
 def close_pairs(group: np.ndarray, fp: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,14 +164,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` without those that repeat an earlier document.
+    """One row of each group of near duplicates in ``docs``.
 
-    Of each group of near duplicates the one with the smallest ``doc_id``
-    stays. Rows that share a ``doc_id`` are versions of one document, of which
-    one stays. Rows without ``doc_id`` stay.
+    The row with the smallest ``doc_id`` stays; rows without one come last.
+    Texts alone decide what is a group, so unrelated texts that share a
+    ``doc_id`` all stay.
     """
-    found = near_duplicates(docs, shingle, radius).groupBy("doc_id").agg(F.min((F.col("component_id") != F.col("doc_id")).cast("int")).alias("again"), F.count(F.lit(1)).alias("n"))
-    found = cut_lineage(found.where((F.col("again") == 1) | (F.col("n") > 1)).where(F.col("doc_id").isNotNull()))
-    once = docs.join(found.select("doc_id"), "doc_id", "left_anti")
-    versions = docs.join(found.where("again = 0").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(versions).select(*docs.columns)
+    marked = docs.withColumn("_digest", F.xxhash64("text"))
+    rows = cut_lineage(fingerprints(marked, shingle, ("doc_id", "_digest")))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_digest")
+    fps = cut_lineage(rows.groupBy("fp").agg(F.min(row).alias("first"), F.count(F.lit(1)).alias("n")))
+    components = connected_components(fingerprint_links(fps.select("fp", F.col("fp").alias("rep")), radius))
+    # Most fingerprints stand alone; only the others need a look-up.
+    joined = fps.join(components, F.col("fp") == F.col("node"), "left").where((F.col("n") > 1) | F.col("component").isNotNull())
+    groups = cut_lineage(joined.select("fp", "first", F.coalesce("component", "fp").alias("component")))
+    kept = groups.groupBy("component").agg(F.min("first").alias("kept"))
+    found = lookup(rows, groups.join(kept, "component").select("fp", "kept"), "fp").where(F.col("kept").isNotNull())
+    found = found.groupBy("doc_id", "_digest").agg(F.max(row == F.col("kept")).alias("stays"), F.count(F.lit(1)).alias("n"))
+    found = cut_lineage(found.where(~F.col("stays") | (F.col("n") > 1)).withColumnsRenamed({"doc_id": "again_id", "_digest": "again_digest"}))
+    same = F.col("doc_id").eqNullSafe(F.col("again_id")) & (F.col("_digest") == F.col("again_digest"))
+    once = marked.join(found, same, "left_anti")
+    copied = marked.join(found.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "_digest"])
+    return once.unionByName(copied).select(*docs.columns)
