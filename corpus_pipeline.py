@@ -31,9 +31,15 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    found = benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.select(COLUMNS).join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
+    """Documents that hold no benchmark passage.
+
+    Texts are searched under a hash of their own, so a missing or reused
+    ``doc_id`` neither hides a passage nor takes a clean text along.
+    """
+    marked = docs.select(*COLUMNS, F.xxhash64("text").alias("_digest"))
+    texts = marked.select(F.col("_digest").alias("doc_id"), "text")
+    found = benchmark_passages(texts, read_table(spark, data_dir, "benchmark"))
+    return marked.join(found.select(F.col("doc_id").alias("_digest")).distinct(), "_digest", "left_anti").select(COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import Row
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_benchmark_text
 from txscore.llm.common import connected_components
 from txscore.llm.decontaminate import benchmark_passages
 from txscore.llm.licenses import align, scan_licenses
@@ -208,6 +209,14 @@ def test_benchmark_passages(spark, docs, none):
     assert benchmark_passages(none, items).count() == 0 and benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_text_is_dropped_whatever_its_id(spark, tmp_path):
+    spark.createDataFrame([(1, prose(1, 60))], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, "a " + prose(1, 60)), (None, prose(2, 60)), (7, prose(1, 60) + " b"), (7, prose(3, 60)), (8, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = {(r.doc_id, r.text) for r in drop_benchmark_text(spark, docs, str(tmp_path)).collect()}
+    assert kept == {(None, prose(2, 60)), (7, prose(3, 60)), (8, None)}
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
