@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.llm.common import word_count
+from txscore.llm.copies import find_copies
 from txscore.llm.decontaminate import benchmark_passages
+from txscore.llm.importance import draw_like_target
 from txscore.llm.licenses import scan_licenses
 from txscore.llm.mixing import mix_sources
 from txscore.llm.quality import fit_quality, score_quality
@@ -116,3 +118,14 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its place and coverage."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def draw_documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents of some length, drawn for their likeness to the benchmark's texts."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return draw_like_target(docs, target).drop("n_words")
+
+
+def find_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, and which document of each stays."""
+    return find_copies(read_table(spark, data_dir, "documents"))
