@@ -50,3 +50,17 @@ def test_round_trip_is_exact(spark, tmp_path):
 
     back = card_csv.read_csv(spark, path, CSV_ROW_SCHEMA)
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_lines_of_many_fields_end_as_field_count(spark):
+    """Lines as an upstream fault might join them, made up for the test."""
+    n = 100_000
+    lines = [(1, HEADER), (2, ",".join(['"1"'] * n)), (3, ",".join(["1"] * n)), (4, '"' + ",".join(["1"] * n)), (5, line(GOOD))]
+    feed = spark.createDataFrame(lines, "line_no long, line string")
+    for rows in (card_csv.parse_card_lines(feed), card_csv.parse_card_feed(feed).where("line_no > 1")):
+        assert {r.line_no: r.reason for r in rows.select("line_no", "reason").collect()} == {2: "field_count", 3: "field_count", 4: "field_count", 5: None}
+
+
+def test_a_comma_is_quoted_if_an_odd_number_of_quotes_follows(spark):
+    fields = spark.createDataFrame([('1,"2,3",4',), ('a"b,c',), ('a,"b',)], "s string").select(card_csv._fields(card_csv.F.col("s")))
+    assert [r[0] for r in fields.collect()] == [["1", "2;3", "4"], ['a"b', "c"], ['a;"b']]

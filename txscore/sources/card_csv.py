@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 
 from txscore.operators.features import CARD_FEATURES, CARD_LABEL
 
-# A comma that is followed by an even number of double quotes is outside
-# any quoted field.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Decimal or exponent form, optional sign.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -31,7 +28,17 @@ def _clean(line: Column) -> Column:
 
 
 def _fields(text: Column) -> Column:
-    return F.transform(F.split(text, _FIELD_SPLIT), lambda x: F.regexp_replace(x, r'^"(.*)"$', "$1"))
+    """The fields of a line, without the quotes around them.
+
+    A comma separates fields if an even number of double quotes follows it, so
+    in a line with an unbalanced quote the text before that quote counts as
+    quoted. Commas inside quotes become semicolons, which are as invalid in a
+    number. The time taken grows in proportion to the line.
+    """
+    # Counted from the end, every other part between double quotes is quoted.
+    parts = F.transform(F.reverse(F.split(text, '"')), lambda x, i: F.when(i % 2 == 1, F.translate(x, ",", ";")).otherwise(x))
+    marked = F.array_join(F.reverse(parts), '"')
+    return F.transform(F.split(marked, ","), lambda x: F.regexp_replace(x, r'^"(.*)"$', "$1"))
 
 
 def parse_card_lines(lines: DataFrame, key: str = "line_no", text: str = "line") -> DataFrame:
