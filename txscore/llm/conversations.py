@@ -29,8 +29,9 @@ START, SYSTEM, USER, ASSISTANT = range(4)
 COMPLETE = (START, ASSISTANT)
 NEXT = {START: USER, SYSTEM: USER, USER: ASSISTANT, ASSISTANT: USER}
 ROLE = {USER: "user", ASSISTANT: "assistant"}
-# Turns whose prices settle together.
+# Turns whose prices settle together, and turns for each task.
 BLOCK = 8
+TASK_TURNS = 200_000
 NEVER = 1 << 60
 
 
@@ -196,7 +197,8 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     pieces = marked.groupBy("conv_id", "piece").agg(listed.alias("turns"), F.min("at").alias("at"))
     pieces = pieces.select("conv_id", "at", joined("initial").alias("initials"), joined("fault").alias("faults"))
     listed = F.array_sort(F.collect_list(F.struct("at", "initials", "faults")))
-    whole = pieces.groupBy("conv_id").agg(listed.alias("pieces"))
+    tasks = max(turns.sparkSession.sparkContext.defaultParallelism, marked.count() // TASK_TURNS)
+    whole = pieces.repartition(tasks, "conv_id").groupBy("conv_id").agg(listed.alias("pieces"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
