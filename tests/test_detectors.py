@@ -131,12 +131,37 @@ def test_training_loss_falls(spark, small_dir):
     assert net.n_parameters == 1101
 
 
-def test_training_on_a_sample_of_the_rows(spark, small_dir):
+def test_training_over_shards_is_as_good_as_in_one_task(spark, data_root):
+    """All rows take part over several tasks, and a rerun gives the same network."""
     from txscore.plans import training
 
-    rows, _ = training.prepare(training.complete_cards(spark, small_dir))
-    net, history = ae.fit_autoencoder(training.normal_training(rows), "row_id", epochs=3, batch=16, fit_rows=200)
-    assert len(history) == 3 and all(math.isfinite(h[2]) for h in history)
+    rows, _ = training.prepare(training.complete_cards(spark, os.path.join(data_root, "sf0.1")))
+    normal = training.normal_training(rows).cache()
+    assert normal.count() >= 3 * ae.SHARD_ROWS
+    net, spread = ae.fit_autoencoder(normal, "row_id", epochs=5)
+    again, _ = ae.fit_autoencoder(normal.repartition(7), "row_id", epochs=5)
+    _, single = ae.fit_autoencoder(normal, "row_id", epochs=5, shard_rows=10**9)
+    assert spread[-1][2] < 1.05 * single[-1][2]
+    assert all((a[0] == b[0]).all() for a, b in zip(net.layers, again.layers))
+
+
+def test_rounds_see_every_row_once_an_epoch(spark, monkeypatch):
+    monkeypatch.setattr(ae, "ROUND_STEPS", 2)
+    seen = []
+    average = ae.average_states
+    monkeypatch.setattr(ae, "average_states", lambda trained: seen.append(average(trained)) or seen[-1])
+    draw = np.random.default_rng(3)
+    rows = spark.createDataFrame([(i, draw.normal(size=30).tolist()) for i in range(900)], "row_id long, features array<double>")
+    ae.fit_autoencoder(rows, "row_id", epochs=2, batch=64, validation=0.0, shard_rows=300)
+    assert len(seen) > 4 and sum(rows for _, rows, _, _ in seen) == 2 * 900
+
+
+def test_states_are_packed_and_unpacked():
+    net = ae.glorot_network(6, (4, 2), 1)
+    layers, moments, _, _ = ae.adam_steps(net.layers, ae.zero_moments(net.layers), 0, np.ones((5, 6)), 5)
+    found, found_moments = ae.unpack_state(ae.pack_state(layers, moments), net.layers)
+    for (w, b, act), (w2, b2, act2), (mw, mb), (mw2, mb2) in zip(layers, found, moments, found_moments):
+        assert act == act2 and all((x == y).all() for x, y in zip((w, b, *mw, *mb), (w2, b2, *mw2, *mb2)))
 
 
 def test_streamed_adam_equals_in_memory_adam():

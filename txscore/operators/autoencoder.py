@@ -244,40 +244,78 @@ def zero_moments(layers):
     return [((np.zeros_like(w), np.zeros_like(w)), (np.zeros_like(b), np.zeros_like(b))) for w, b, _ in layers]
 
 
-def _partition_trainer(state_bc, width: int, batch: int):
-    """One epoch on one partition: minibatch Adam from the broadcast state
-    over the partition's rows as they stream in (already in a seeded random
-    order), holding at most one Arrow batch plus one minibatch in memory.
-    Emits one row: rows seen, summed loss and the new state."""
+def pack_state(layers, moments) -> np.ndarray:
+    """All weights, biases and moments as one vector."""
+    return np.concatenate([part.ravel() for (w, b, _), (mw, mb) in zip(layers, moments) for part in (w, b, *mw, *mb)])
 
-    def run(batches):
-        import pickle
 
+def unpack_state(vector: np.ndarray, layers):
+    """``(layers, moments)`` from a vector of ``pack_state``, in the shapes of ``layers``."""
+    found, at = [], 0
+    for w, b, act in layers:
+        parts = []
+        for shape in (w.shape, b.shape, w.shape, w.shape, b.shape, b.shape):
+            parts.append(vector[at : at + int(np.prod(shape))].reshape(shape))
+            at += parts[-1].size
+        found.append(((parts[0], parts[1], act), (tuple(parts[2:4]), tuple(parts[4:6]))))
+    return [layer for layer, _ in found], [moments for _, moments in found]
+
+
+def _shard_trainer(state_bc, width: int, batch: int, adam: dict):
+    """Minibatch Adam from the broadcast state over the rows of one shard as
+    they stream in, holding at most one Arrow batch plus one minibatch in
+    memory. Emits one row: the shard, its rows, steps and summed loss, and the
+    new state."""
+
+    def run(batches):
         layers, moments, step = state_bc.value
-        rows, total = 0, 0.0
+        before, rows, total, shard = step, 0, 0.0, None
         carry = np.zeros((0, width))
         for rb in batches:
             x, ok = vector_matrix(rb, "features", width)
+            shard = rb.column("shard")[0].as_py() if rb.num_rows else shard
             x = np.vstack([carry, x[ok]])
             full = (x.shape[0] // batch) * batch
             if full:
-                layers, moments, step, t = adam_steps(layers, moments, step, x[:full], batch)
+                layers, moments, step, t = adam_steps(layers, moments, step, x[:full], batch, adam=adam)
                 rows, total = rows + full, total + t
             carry = x[full:]
         if carry.shape[0]:
-            layers, moments, step, t = adam_steps(layers, moments, step, carry, batch)
+            layers, moments, step, t = adam_steps(layers, moments, step, carry, batch, adam=adam)
             rows, total = rows + carry.shape[0], total + t
         if rows:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([rows], pa.int64()), pa.array([total], pa.float64()), pa.array([pickle.dumps((layers, moments, step))], pa.binary())],
-                names=["rows", "loss_sum", "state"],
+            yield pa.RecordBatch.from_pydict(
+                {"shard": [shard], "rows": [rows], "steps": [step - before], "loss_sum": [total], "state": [pack_state(layers, moments)]}
             )
 
     return run
 
 
-# Rows that the network learns from; more are sampled down to about so many.
-FIT_ROWS = 100_000
+def average_states(trained: DataFrame) -> tuple[np.ndarray, int, float, int]:
+    """The states of all shards averaged by their rows, with the rows, the
+    summed loss and the most steps of a shard.
+
+    Numbers are added in the order of the shards, so a rerun gives the same
+    network to the last bit.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("shard", (F.col("v") * F.col("rows")).alias("x"))))
+    summed = F.aggregate(in_order, F.lit(0.0), lambda total, part: total + part["x"])
+    numbers = F.concat(F.array(F.lit(1.0), F.col("loss_sum") / F.col("rows")), F.col("state"))
+    saved = trained.select("shard", "rows", "steps", F.posexplode(numbers).alias("i", "v"))
+    found = saved.groupBy("i").agg(summed.alias("x"), F.max("steps").alias("steps")).orderBy("i").collect()
+    if not found:
+        raise ValueError("no complete training rows")
+    values = np.array([r["x"] for r in found])
+    return values[2:] / values[0], int(values[0]), float(values[1]), int(found[0]["steps"])
+
+
+# Training rows are dealt to shards of SHARD_ROWS at least, up to MOST_SMALL_SHARDS
+# of them; beyond that, shards first grow to LARGE_SHARD_ROWS.
+SHARD_ROWS = 1_000
+MOST_SMALL_SHARDS = 8
+LARGE_SHARD_ROWS = 100_000
+# Steps that a shard takes on its own before the states are averaged.
+ROUND_STEPS = 1_000
 
 
 def fit_autoencoder(
@@ -289,50 +327,53 @@ def fit_autoencoder(
     batch: int = 256,
     validation: float = 0.1,
     seed: int = 42,
-    fit_rows: int = FIT_ROWS,
+    shard_rows: int = SHARD_ROWS,
 ):
     """Train the autoencoder on rows ``key, features``; returns
     ``(network, losses)`` with one ``(epoch, train_loss, val_loss)`` per
     epoch.
 
     Rows whose seeded hash falls in the lowest ``validation`` share are held
-    out. Of the others about ``fit_rows`` are chosen by a seeded hash (all, if
-    there are no more) and written to the checkpoint folder. Every epoch
-    reads them in a new seeded order and runs ordinary minibatch Adam, so the
-    method is the same for any table size.
+    out. All others are dealt to shards by hash and saved. In every round each
+    shard runs minibatch Adam from the same state over its next rows, in a new
+    seeded order, and the states are averaged by rows. ``k`` shards (up to
+    eight) split a minibatch between them, so an epoch has as many steps as on
+    one machine, and the rate grows with the square root of ``k``, which the
+    noise of the smaller minibatches allows. With one shard this is ordinary
+    Adam. Number and content of the shards follow from the rows alone, not
+    from the cluster.
     """
-    import pickle
-
     from txscore.session import cut_lineage
 
     spark = train.sparkSession
     sc = spark.sparkContext
-    seed_col = F.lit(seed).cast("bigint")
-    u = F.shiftrightunsigned(F.xxhash64(seed_col, F.lit(-1).cast("bigint"), F.col(key)), 11).cast("double") / F.lit(float(2**53))
-    tagged = train.select(key, "features", (u < F.lit(validation)).alias("_val"))
+    number = lambda salt: F.xxhash64(F.lit(seed).cast("bigint"), F.lit(salt).cast("bigint"), F.col(key))
+    uniform = lambda salt: F.shiftrightunsigned(number(salt), 11).cast("double") / F.lit(float(2**53))
+    tagged = train.select(key, "features", (uniform(-1) < F.lit(validation)).alias("_val"))
     n_train = tagged.where(~F.col("_val")).count()
-    chosen = F.shiftrightunsigned(F.xxhash64(seed_col, F.lit(-2).cast("bigint"), F.col(key)), 11).cast("double") / F.lit(float(2**53))
-    share = min(1.0, fit_rows / max(1, n_train))
-    train_rows = cut_lineage(tagged.where(~F.col("_val") & (chosen < F.lit(share))).select(key, "features").repartition(1))
+    shards = max(1, min(n_train // shard_rows, MOST_SMALL_SHARDS), n_train // LARGE_SHARD_ROWS)
+    split = min(shards, MOST_SMALL_SHARDS)
+    local_batch = max(1, batch // split)
+    adam = {**ADAM, "lr": ADAM["lr"] * split**0.5}
+    rounds = max(1, round(n_train / shards / local_batch / ROUND_STEPS))
+    dealt = tagged.where(~F.col("_val")).select(key, "features", F.pmod(number(-2), F.lit(shards)).cast("int").alias("shard"))
+    train_rows = cut_lineage(dealt.repartitionById(shards, F.col("shard")))
     val_rows = tagged.where(F.col("_val")).select(key, "features", F.lit(0).alias("label"))
     net = glorot_network(width, hidden, seed)
     moments = zero_moments(net.layers)
     step = 0
     history = []
     for epoch in range(1, epochs + 1):
-        state_bc = sc.broadcast((net.layers, moments, step))
-        order = F.xxhash64(seed_col, F.lit(epoch).cast("bigint"), F.col(key))
-        result = (
-            train_rows.sortWithinPartitions(order, key)
-            .mapInArrow(_partition_trainer(state_bc, width, batch), "rows long, loss_sum double, state binary")
-            .first()
-        )
-        if result is None:
-            raise ValueError("no complete training rows")
-        layers, moments, step = pickle.loads(result["state"])
-        net = DenseNetwork(layers)
-        train_loss = result["loss_sum"] / result["rows"]
+        seen, loss = 0, 0.0
+        for turn in range(rounds):
+            state_bc = sc.broadcast((net.layers, moments, step))
+            own = train_rows.where(F.floor(uniform(epoch) * rounds) == turn).sortWithinPartitions(number(epoch), key)
+            schema = "shard long, rows long, steps long, loss_sum double, state array<double>"
+            state, rows, summed, steps = average_states(own.mapInArrow(_shard_trainer(state_bc, width, local_batch, adam), schema))
+            layers, moments = unpack_state(state, net.layers)
+            net = DenseNetwork(layers)
+            step, seen, loss = step + steps, seen + rows, loss + summed
+            state_bc.unpersist()
         val = reconstruction_errors(val_rows, net, key, width).agg(F.avg("error")).first()[0]
-        history.append((epoch, float(train_loss), float(val) if val is not None else float("nan")))
-        state_bc.unpersist()
+        history.append((epoch, loss / seen, float(val) if val is not None else float("nan")))
     return net, history
