@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +24,13 @@ from txscore.llm.rans import Coder, frequency_table
 
 SEGMENT_IDS = 1 << 22
 BLOCK_IDS = 1 << 20
-LANES = 1024
-CHECKPOINT_ROWS = 512
+LANES = 4096
+CHECKPOINT_ROWS = 128
 CACHED_PIECES = 800_000
 DOCS_AT_ONCE = 500
+# Texts that frequent pieces are learned from, and pieces that every task starts with.
+SAMPLE_TEXTS = 20_000
+SHARED_PIECES = 300_000
 
 BLOCK = pa.struct(
     [
@@ -46,6 +50,23 @@ KINDS[[*range(65, 91), *range(97, 123)]] = 1
 KINDS[[c for c in range(33, 127) if not chr(c).isalnum() and c != 39]] = 2
 
 
+def special(text: str) -> bool:
+    """Whether a text may hold special tokens, or the mark between texts."""
+    return "<|" in text or "\0" in text
+
+
+def split_pieces(texts: list[str]) -> list[bytes]:
+    """The pieces of all texts in lower case, with a zero byte between texts."""
+    data = np.frombuffer(" \0 ".join(texts).encode().lower(), np.uint8)
+    kinds = KINDS[data]
+    cuts = np.flatnonzero(kinds[:-1] + kinds[1:] == 3) + 1
+    spaced = np.full(len(data) + len(cuts), 32, np.uint8)
+    keep = np.ones(len(spaced), bool)
+    keep[cuts + np.arange(len(cuts))] = False
+    spaced[keep] = data
+    return spaced.tobytes().split()
+
+
 class PieceEncoder(dict):
     """Token ids of texts by a tokenizer that treats white space and runs of
     letters and marks apart, as word-level BPE does.
@@ -55,9 +76,10 @@ class PieceEncoder(dict):
     special tokens go through the tokenizer whole.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, known: dict[bytes, bytes] | None = None):
         from tokenizers import Tokenizer
 
+        super().__init__(known or {})
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.older: dict[bytes, bytes] = {}
@@ -89,20 +111,13 @@ class PieceEncoder(dict):
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, ``end_id`` after each, and where each text ends."""
-        odd = {i: self.whole(t) for i, t in enumerate(texts) if "<|" in t or "\0" in t}
+        odd = {i: self.whole(t) for i, t in enumerate(texts) if special(t)}
         mark = np.uint32(0xFFFFFFFF).tobytes()
-        data = np.frombuffer(" \0 ".join(["\0odd" if i in odd else t for i, t in enumerate(texts)]).encode().lower(), np.uint8)
-        kinds = KINDS[data]
-        cuts = np.flatnonzero(kinds[:-1] + kinds[1:] == 3) + 1
-        spaced = np.full(len(data) + len(cuts), 32, np.uint8)
-        keep = np.ones(len(spaced), bool)
-        keep[cuts + np.arange(len(cuts))] = False
-        spaced[keep] = data
-        pieces = spaced.tobytes().split()
+        pieces = split_pieces(["\0odd" if i in odd else t for i, t in enumerate(texts)])
         later = iter(odd.values())
-        special = {b"\0": lambda: mark, b"\0odd": lambda: next(later)}
+        inserted = {b"\0": lambda: mark, b"\0odd": lambda: next(later)}
         get = self.__getitem__
-        ids = np.frombuffer(b"".join([special[p]() if p[0] == 0 else get(p) for p in pieces]) + mark, np.uint32).copy()
+        ids = np.frombuffer(b"".join([inserted[p]() if p[0] == 0 else get(p) for p in pieces]) + mark, np.uint32).copy()
         ends = np.flatnonzero(ids == 0xFFFFFFFF)
         ids[ends] = end_id
         return ids, ends + 1
@@ -111,15 +126,44 @@ class PieceEncoder(dict):
 ENCODERS: dict[int, PieceEncoder] = {}
 
 
-def encoder_for(tokenizer_json: str) -> PieceEncoder:
-    """The encoder that this Python worker keeps for later tasks."""
+def encoder_for(tokenizer_json: str, known: dict[bytes, bytes] | None = None) -> PieceEncoder:
+    """The encoder that this Python worker keeps for later tasks, at first with
+    the ids of ``known`` pieces."""
     key = hash(tokenizer_json)
     if key not in ENCODERS:
         ENCODERS.clear()
-        ENCODERS[key] = PieceEncoder(tokenizer_json)
+        ENCODERS[key] = PieceEncoder(tokenizer_json, known)
     return ENCODERS[key]
 
 
+def frequent_pieces(texts: DataFrame, tokenizer_json: str) -> dict[bytes, bytes]:
+    """The ids of the pieces that are most frequent in a sample of ``texts(text)``.
+
+    Each is tokenized once for all tasks. The sample and the pieces are bounded
+    and only save time: pieces that are missing here are tokenized when met.
+    """
+    share = min(1.0, SAMPLE_TEXTS / max(1, texts.count()))
+    chosen = texts.where(F.col("text").isNotNull()).sample(share, seed=1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[bytes] = Counter()
+        for batch in batches:
+            found.update(split_pieces([t for t in batch.column("text").to_pylist() if not special(t)]))
+        found.pop(b"\0", None)
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["piece", "n"])
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_for(tokenizer_json)
+        for batch in batches:
+            pieces = batch.column("piece")
+            yield pa.RecordBatch.from_arrays([pieces, pa.array([encoder[p] for p in pieces.to_pylist()], pa.binary())], ["piece", "ids"])
+
+    counts = chosen.select("text").mapInArrow(count, "piece binary, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
+    most = counts.where("n > 1").orderBy(F.desc("n"), "piece").limit(SHARED_PIECES).select("piece")
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    return {bytes(r.piece): bytes(r.ids) for r in most.repartition(tasks).mapInArrow(tokenize, "piece binary, ids binary").collect()}
+
+
 def segment_row(shard: int, segment: int, first: int, keys: list[int | None], ids: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     """One coded segment. ``first``: ids of the shard before it; ``ends``: where each document ends in ``ids``."""
     symbols, freqs = frequency_table(ids)
@@ -151,8 +195,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
 
+    known = docs.sparkSession.sparkContext.broadcast(frequent_pieces(docs.select(F.col("text").cast("string")), tokenizer_json))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = encoder_for(tokenizer_json), TaskContext.get().partitionId()
+        encoder, shard = encoder_for(tokenizer_json, known.value), TaskContext.get().partitionId()
         keys, held, size, first, segment = [], [], 0, 0, 0
 
         def row() -> pa.RecordBatch:
