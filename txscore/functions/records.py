@@ -1,11 +1,10 @@
 """Transaction message bodies: decoding, event-time parsing and encoding.
 
 A message body is UTF-8 JSON ``{"transaction_id", "amount", "timestamp"}``.
-Decoding is two ``from_json`` passes with fixed schemas and no inference:
-
-* a typed pass gives the id as text, the amount as a double and the time
-  as text, with partial results when one field has the wrong JSON type;
-* an all-text pass tells whether the body is one JSON object and no more.
+Decoding is one ``from_json`` pass with a fixed schema and no inference. It
+gives the id as text, the amount as a double and the time as text, with partial
+results when one field has the wrong JSON type, and tells whether the body is
+one JSON object and no more.
 
 Everything is built-in expressions evaluated in the JVM next to the scan;
 no Python worker is involved.
@@ -27,11 +26,9 @@ TYPED_BODY = T.StructType(
         T.StructField("transaction_id", T.StringType()),
         T.StructField("amount", T.DoubleType()),
         T.StructField("timestamp", T.StringType()),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
-TEXT_BODY = T.StructType([T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS])
 BODY_FIELD = T.StructType([T.StructField("body", T.StringType()), T.StructField(CORRUPT, T.StringType())])
 
 # Raw broker records, as landed from the topic.
@@ -71,28 +68,29 @@ def finite_or_null(x: Column) -> Column:
 
 
 def parse_body(value: Column) -> Column:
-    """The typed JSON parse of a binary body (a struct with the message
-    fields and the corrupt-record text).
+    """The typed JSON parse of a binary body, as an array of structs with the message fields.
 
-    The bytes are parsed as they are; ``body_is_object`` rejects bodies
-    that are not valid UTF-8, so their fields never reach the output.
+    The JSON reader stops after the first value, so the body is read as the
+    only element of an array: text after the object breaks the array.
     """
-    return F.from_json(value.cast("string"), TYPED_BODY, _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), body_text(value), F.lit("]")), T.ArrayType(TYPED_BODY), _JSON_OPTIONS)
+
 
+def body_text(value: Column) -> Column:
+    return F.btrim(value.cast("string"), F.lit(JSON_SPACE))
 
-def body_is_object(value: Column) -> Column:
+
+def body_is_object(value: Column, parsed: Column) -> Column:
     """True when the body is valid UTF-8 JSON that is one object and nothing else.
 
-    The JSON reader stops after the first value, so the body is read as the
-    only element of an array: text after the object breaks the array. A body
-    that closes the array itself is caught by reading it as a field too.
+    ``parsed`` is its ``parse_body``. A body that closes the array itself is
+    caught by reading it as a field too, which is needed for few bodies only.
     """
-    text = F.btrim(value.cast("string"), F.lit(JSON_SPACE))
+    text = body_text(value)
     braces = F.is_valid_utf8(value) & text.startswith("{") & text.endswith("}")
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(TEXT_BODY), _JSON_OPTIONS)) == 1
     field = F.from_json(F.concat(F.lit('{"body":'), text, F.lit("}")), BODY_FIELD, _JSON_OPTIONS)
     closes = text.rlike(r"\}[ \t\n\r]*\]")
-    return F.coalesce(braces & alone & (~closes | field[CORRUPT].isNull()), F.lit(False))
+    return F.coalesce(braces & (F.size(parsed) == 1) & (~closes | field[CORRUPT].isNull()), F.lit(False))
 
 
 def decoded_fields(is_object: Column, parsed: Column) -> list[Column]:
@@ -113,7 +111,8 @@ def decode_messages_frame(df: DataFrame, value: str = "value", keep: tuple[str,
     optimizer runs the JSON parse once per row instead of once per field.
     """
     parsed = df.select(*keep, F.col(value).alias("_value"), parse_body(F.col(value)).alias("_parsed"))
-    checked = parsed.select(*keep, "_parsed", body_is_object(F.col("_value")).alias("is_object"))
+    is_object = body_is_object(F.col("_value"), F.col("_parsed"))
+    checked = parsed.select(*keep, F.get("_parsed", F.lit(0)).alias("_parsed"), is_object.alias("is_object"))
     fields = F.struct(*keep, "is_object", *decoded_fields(F.col("is_object"), F.col("_parsed")))
     # The one-element inline is a barrier for predicate pushdown: a later
     # filter on a decoded field (say, event_time is not null) stays above
