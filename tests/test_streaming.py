@@ -110,3 +110,20 @@ def test_restart_in_the_middle_of_the_input(spark, tmp_path):
     rows = lambda df: sorted((r.msg_id, r.window.start, round(r.z_score, 9)) for r in df.collect())
     got = rows(spark.read.parquet(f"{root}/scored"))
     assert len(got) > 1000 and got == rows(batch)
+
+
+def test_live_alerts_follow_the_scored_table(spark, tmp_path):
+    src, root = str(tmp_path / "in"), str(tmp_path / "monitor")
+    os.makedirs(src)
+    feeds = monitor.run_monitor(spark, read_message_stream(spark, src), root, "0 seconds", "0 seconds")
+    try:
+        for step, seconds in enumerate([[*range(0, 30)], [*range(30, 400)], [4000]]):
+            write_step(src, step, seconds, step * 1000)
+            feeds["scored"].processAllAvailable()
+            feeds["alerts"].processAllAvailable()
+    finally:
+        for query in feeds.values():
+            query.stop()
+    scored, alerts = (spark.read.parquet(f"{root}/{name}") for name in ("scored", "alerts"))
+    assert scored.count() >= 800
+    assert sorted(map(tuple, alerts.collect())) == sorted(map(tuple, monitor.alert_rows(scored).collect()))

@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscore.session import cut_lineage
@@ -196,8 +196,26 @@ def grow_isolation_tree(x: np.ndarray, depth_limit: int, rng: np.random.Generato
     }
 
 
-def _tree_hash(key, seed: int, tree) -> "F.Column":
-    return F.xxhash64(F.lit(seed).cast("bigint"), tree, key)
+def tree_samples(rows: DataFrame, key: str, trees: int, size: int, total: int, seed: int) -> DataFrame:
+    """``tree_id, key, features``: for each tree the ``size`` rows of all
+    ``total`` ones with the smallest hash of tree and key.
+
+    The samples are independent of each other, each a uniform draw without
+    replacement. One pass keeps only the few rows whose hash is small enough
+    for a tree; should a tree get too few, the pass is repeated with a higher bound.
+    """
+    number = lambda tree: F.xxhash64(F.lit(seed).cast("bigint"), tree, F.col(key))
+    unit = lambda tree: F.shiftrightunsigned(number(tree), 11).cast("double") / F.lit(float(2**53))
+    share = (size + 8.0 * math.sqrt(size) + 32.0) / max(total, 1)
+    while True:
+        wanted = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: unit(tree) < F.lit(share))
+        near = cut_lineage(rows.select(key, "features", F.explode(wanted).alias("tree_id")))
+        counts = near.groupBy("tree_id").count().agg(F.count(F.lit(1)), F.min("count")).first()
+        if share >= 1.0 or (counts[0] == trees and counts[1] >= size):
+            break
+        share *= 2
+    order = Window.partitionBy("tree_id").orderBy(number(F.col("tree_id")), key)
+    return near.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= size).select("tree_id", key, "features")
 
 
 def fit_isolation_forest(
@@ -211,41 +229,14 @@ def fit_isolation_forest(
     """Grow ``trees`` isolation trees on rows ``key, features`` (complete
     vectors); returns the forest table, one row per tree.
 
-    Sampling never copies the table per tree: a pool of at most
-    ``trees * sample`` rows with the smallest seeded hash is taken with a
-    per-task top-k and saved, each tree then takes its ``psi = min(sample, m)`` rows
-    with the smallest per-tree hash from the pool (so each tree's sample is
-    a uniform draw without replacement), and the trees grow in parallel, one
-    group of ``psi`` rows per tree, in ``applyInPandas``.
+    Each tree draws ``psi = min(sample, m)`` of the ``m`` rows on its own, and
+    the trees grow in parallel, one group of ``psi`` rows per tree, in
+    ``applyInPandas``.
     """
-    spark = train.sparkSession
     m = train.count()
     psi = int(min(sample, m))
     depth_limit = expected_depth_limit(psi)
-    pool_size = int(min(m, trees * sample))
-    # Rows whose seeded hash falls in a slice of the hash space a little
-    # larger than pool_size / m are candidates (a filter, no shuffle); the
-    # pool is the pool_size smallest hashes among them. If the slice came up
-    # short, every row is a candidate.
-    hashed = train.select(key, "features").withColumn("_h", F.xxhash64(F.lit(seed).cast("bigint"), F.col(key)))
-    share = min(1.0, (pool_size + 6.0 * math.sqrt(pool_size) + 64.0) / max(m, 1))
-    unit = F.shiftrightunsigned(F.col("_h"), 11).cast("double") / F.lit(float(2**53))
-    candidates = hashed.where(unit < F.lit(share)) if share < 1.0 else hashed
-    if share < 1.0 and candidates.count() < pool_size:
-        candidates = hashed
-    pool = candidates.orderBy(F.shiftrightunsigned(F.col("_h"), 1), key).limit(pool_size).drop("_h")
-    pool = cut_lineage(pool)
-    tree_ids = spark.range(trees).select(F.col("id").cast("int").alias("tree_id"))
-    from pyspark.sql import Window
-
-    per_tree = (
-        pool.select(key).crossJoin(F.broadcast(tree_ids))
-        .withColumn("_th", _tree_hash(F.col(key), seed, F.col("tree_id")))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("tree_id").orderBy("_th", key)))
-        .where(F.col("_rank") <= psi)
-        .join(F.broadcast(pool), key)
-        .select("tree_id", key, "features")
-    )
+    per_tree = tree_samples(train, key, trees, psi, m, seed)
 
     def grow(pdf):
         import pandas as pd

@@ -11,15 +11,16 @@ model pass reads it again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txscore.operators import autoencoder as ae
 from txscore.operators import features as feat
 from txscore.operators import forest as iforest
-from txscore.operators import metrics, one_class
-from txscore.operators.ordered import flag_first_k
+from txscore.operators import logistic, metrics, one_class
+from txscore.operators.ordered import flag_first_k, running_sums
 from txscore.operators.features import CARD_FEATURES, CARD_KEY, CARD_LABEL
+from txscore.plans.cards import read_card_csv
 from txscore.session import cut_lineage, run_folder
 from txscore.sources import models
 from txscore.sources.tables import read_table
@@ -70,6 +71,46 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.load_forest(spark, path)
 
 
+def tune_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area and average precision of forests grown on 64, 256 and 1,024 rows
+    a tree, by five-fold cross-validation against the fraud labels."""
+    cards = complete_cards(spark, data_dir)
+    terms = feat.scaler_terms(feat.fit_scaler(cards, CARD_FEATURES))
+    rows = cards.select(CARD_KEY, feat.scaled_vector(terms).alias("features"), F.col(CARD_LABEL).alias("label"))
+    place = F.struct(F.xxhash64(F.lit(SEED).cast("bigint"), F.col(CARD_KEY)).alias("hash"), CARD_KEY)
+    dealt = running_sums(rows.withColumns({"place": place, "one": F.lit(1).cast("bigint")}), "place", ["one"], by=["label"])
+    dealt = cut_lineage(dealt.select(CARD_KEY, "features", "label", (F.col("one_upto") % 5).alias("fold")))
+    found = []
+    for size in (64, 256, 1024):
+        for fold in range(5):
+            own = dealt.where(F.col("fold") == fold)
+            forest = iforest.fit_isolation_forest(dealt.where((F.col("fold") != fold) & (F.col("label") == 0)), CARD_KEY, 100, size, SEED)
+            scores = cut_lineage(iforest.isolation_scores(own, iforest.collect_forest(forest)))
+            quality = metrics.ranking_quality(scores, "score", F.col("label") == 1).first()
+            found.append((size, quality.positives + quality.negatives, quality.roc_auc, quality.average_precision))
+    folds = spark.createDataFrame(found, "sample_size int, n bigint, roc_auc double, average_precision double")
+    both = lambda c: F.avg(F.when(F.col("roc_auc").isNotNull(), F.col(c))).alias(c)
+    sizes = folds.groupBy("sample_size").agg(F.sum("n").alias("scored"), both("roc_auc"), both("average_precision"))
+    best = F.row_number().over(Window.orderBy(F.desc_nulls_last("average_precision"), "sample_size")) == 1
+    return sizes.withColumn("best", best.cast("int"))
+
+
+def train_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of fraud of every new card line, by a logistic
+    regression on the labelled history. The model is stored and read back."""
+    history = complete_cards(spark, data_dir)
+    scaler = feat.fit_scaler(history, CARD_FEATURES)
+    terms = feat.scaler_terms(scaler)
+    rows = history.select(feat.scaled_vector(terms).alias("features"), (F.col(CARD_LABEL) == 1).alias("positive"))
+    path = run_folder(spark, "fraud_classifier")
+    scaler.write.parquet(f"{path}/scaler")
+    logistic.fit_logistic(rows, len(CARD_FEATURES), penalty=0.005).write.parquet(f"{path}/weights")
+    model, terms = spark.read.parquet(f"{path}/weights"), feat.scaler_terms(spark.read.parquet(f"{path}/scaler"))
+    lines = read_card_csv(spark, data_dir)
+    scaled = lines.select("line_no", feat.scaled_vector(terms).alias("features"), F.col(CARD_LABEL).cast("int").alias("label"))
+    return logistic.with_probability(scaled, model).select("line_no", "probability", "label")
+
+
 def network_table(spark: SparkSession, net: ae.DenseNetwork) -> DataFrame:
     """The network in the layout ``layer, unit, activation, bias, weights``."""
     return spark.createDataFrame(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txscore.operators import messages as msg
 from txscore.operators import profiling
 from txscore.operators import windows as win
-from txscore.session import run_folder
+from txscore.session import cut_lineage, run_folder
 from txscore.sources.tables import read_table
 
 RAW_COLUMNS = ("msg_id", "received_at", "value")
@@ -147,8 +147,11 @@ def message_field_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_message_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of amounts."""
-    amounts = decode_transaction_messages(spark, data_dir).select("amount")
+    """Count, mean, deviation, extremes and exact quartiles of amounts.
+
+    The amounts are saved first, so that messages are decoded once for all passes.
+    """
+    amounts = cut_lineage(decode_transaction_messages(spark, data_dir).select("amount"))
     return profiling.describe_numeric(amounts, ["amount"]).drop("column")
 
 

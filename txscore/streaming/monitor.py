@@ -185,15 +185,19 @@ def run_monitor(
     alerts_every: str | None = "5 seconds",
     salts: int = SALTS,
 ) -> dict[str, StreamingQuery]:
-    """Start the scored feed and the alert feed over one message stream.
+    """Start the scored feed over a message stream, and the alert feed that follows its table.
 
     Each feed has a name, a trigger, a sink folder and a checkpoint below
-    ``root``; both keep running until stopped (or, with ``None`` triggers,
-    until the available input is processed).
+    ``root``; both keep running until stopped. With ``None`` as its trigger a
+    feed takes the available input and stops, and the alerts start once the
+    scored feed is done. Messages are decoded, scored and held in state once.
     """
-    decoded = decode_stream(raw)
-    scored = score_stream(decoded, salts=salts)
-    return {
-        "scored": start_feed(scored, "all_transactions", f"{root}/scored", f"{root}/checkpoints/scored", scored_every),
-        "alerts": start_feed(alert_rows(scored), "anomalies_only", f"{root}/alerts", f"{root}/checkpoints/alerts", alerts_every),
-    }
+    scored = score_stream(decode_stream(raw), salts=salts)
+    feeds = {"scored": start_feed(scored, "all_transactions", f"{root}/scored", f"{root}/checkpoints/scored", scored_every)}
+    if scored_every is None:
+        feeds["scored"].awaitTermination()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/scored")
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    table = spark.readStream.schema(scored.schema).parquet(f"{root}/scored")
+    feeds["alerts"] = start_feed(alert_rows(table), "anomalies_only", f"{root}/alerts", f"{root}/checkpoints/alerts", alerts_every)
+    return feeds
