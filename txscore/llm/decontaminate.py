@@ -1,11 +1,11 @@
 """Finding benchmark passages in a corpus with DataFrame functions only.
 
 A window of a benchmark item's length is laid over a document wherever one of
-its five-word shingles also occurs in the benchmark; a window without such a
-shingle has nothing in common with any item. Windows and items get SimHash
-fingerprints. An index over blocks of bits finds every item of the window's
-length within ``radius`` bits: with one block more than bits may differ, one
-block at least is equal. The weighted similarity of the shingles then decides.
+its five-word shingles also occurs in the item; without such a shingle the two
+have nothing in common. Windows and items get SimHash fingerprints. An index
+over items and blocks of bits finds every pair within ``radius`` bits: with one
+block more than bits may differ, one block at least is equal. The weighted
+similarity of the shingles then decides.
 """
 
 from __future__ import annotations
@@ -68,27 +68,30 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_similarity:
     Repeated rows give one result. Empty tables give an empty result.
     """
     items = benchmark.select("item_id", letter_words(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
-    items = cut_lineage(items.select("item_id", F.size("words").alias("n"), shingle_hashes(F.col("words")).alias("hashes")))
-    index = cut_lineage(items.select("n", F.posexplode("hashes").alias("q", "hash")).distinct())
+    items = items.select("item_id", F.monotonically_increasing_id().alias("item"), F.size("words").alias("n"), shingle_hashes(F.col("words")).alias("hashes"))
+    items = cut_lineage(items)
+    index = cut_lineage(items.select("item", "n", F.posexplode("hashes").alias("q", "hash")))
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     words = texts.select("doc_id", letter_words(F.col("text")).alias("words"))
     places = words.select("doc_id", F.posexplode(shingle_hashes(F.col("words"))).alias("p", "hash"))
-    windows = places.join(small(index) or index, "hash").select("doc_id", (F.col("p") - F.col("q")).alias("start"), "n").distinct()
-    windows = cut_lineage(windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("windows")))
+    windows = places.join(small(index) or index, "hash").groupBy("doc_id", (F.col("p") - F.col("q")).alias("start"), "n")
+    windows = windows.agg(F.array_sort(F.collect_set("item")).alias("items"))
+    windows = cut_lineage(windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "items")).alias("windows")))
 
     laid = texts.join(small(windows) or windows, "doc_id").select("doc_id", "windows", letter_words(F.col("text")).alias("words"))
     laid = laid.select("doc_id", "words", F.explode("windows").alias("w"))
     first = F.greatest(F.lit(0), F.col("w.start"))
     words = F.slice("words", first + 1, F.greatest(F.lit(0), F.col("w.start") + F.col("w.n") - first))
-    laid = laid.select("doc_id", first.alias("start"), F.col("w.n").alias("n"), words.alias("words")).where(F.size("words") >= SHINGLE)
-    laid = cut_lineage(laid.select("doc_id", "start", "n", shingle_hashes(F.col("words")).alias("hashes")).distinct())
+    laid = laid.select("doc_id", first.alias("start"), F.col("w.items").alias("items"), words.alias("words")).where(F.size("words") >= SHINGLE)
+    laid = cut_lineage(laid.select("doc_id", "start", "items", shingle_hashes(F.col("words")).alias("hashes")).distinct())
 
     marked = laid.withColumn("fp", simhash(F.col("hashes")))
-    asked = marked.select("doc_id", "start", "n", "fp", "hashes", F.explode(blocks_of(F.col("fp"), radius)).alias("b")).select("*", "b.block", "b.bits").drop("b")
+    asked = marked.select("doc_id", "start", "fp", "hashes", F.explode("items").alias("item"))
+    asked = asked.select("*", F.explode(blocks_of(F.col("fp"), radius)).alias("b")).select("*", "b.block", "b.bits").drop("b")
     items = items.withColumn("item_fp", simhash(F.col("hashes")))
-    known = items.select("item_id", "n", "item_fp", F.col("hashes").alias("item_hashes"), F.explode(blocks_of(F.col("item_fp"), radius)).alias("b")).select("*", "b.block", "b.bits").drop("b")
-    near = asked.join(known, ["n", "block", "bits"]).where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= radius)
-    near = near.dropDuplicates(["doc_id", "start", "n", "item_id", "fp", "item_fp"])
+    known = items.select("item_id", "item", "item_fp", F.col("hashes").alias("item_hashes"), F.explode(blocks_of(F.col("item_fp"), radius)).alias("b")).select("*", "b.block", "b.bits").drop("b")
+    near = asked.join(small(known) or known, ["item", "block", "bits"]).where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= radius)
+    near = near.dropDuplicates(["doc_id", "start", "item", "fp"])
 
     both = F.size(F.array_intersect(numbered(F.col("hashes")), numbered(F.col("item_hashes"))))
     similarity = both / (F.size("hashes") + F.size("item_hashes") - both)
