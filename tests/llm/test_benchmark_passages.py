@@ -1,4 +1,4 @@
-"""Benchmark passages against a search of all windows; texts are made up for the test."""
+"""Benchmark passages against a search of all windows that a shared shingle aligns; texts are made up for the test."""
 
 import random
 from collections import Counter
@@ -20,7 +20,8 @@ def best_windows(docs, items):
         for item_id, passage in items:
             wanted = regex.findall(r"[\p{L}\p{N}]+", (passage or "").lower())
             mine = shingles(wanted)
-            for at in range(1 - len(wanted), len(words)):
+            places = lambda line: [(tuple(line[i : i + 5]), i) for i in range(len(line) - 4)]
+            for at in {p - q for x, p in places(words) for y, q in places(wanted) if x == y}:
                 window = shingles(words[max(0, at) : at + len(wanted)])
                 both = (window & mine).total()
                 if both and (similarity := both / (window | mine).total()) >= 0.8:
@@ -36,7 +37,7 @@ def tables():
     items = [(i, " ".join(prose(draw.choice([8, 40, 90])))) for i in range(12)]
     items += [(12, items[3][1] + " again"), (13, "a b c a b c a b c a b c"), (14, "too short"), (15, None)]
     docs = [(0, None), (1, ""), (2, "a b c a b c a b c"), (3, "A, b; c. " * 5)]
-    for i in range(60):
+    for i in range(100):
         passage = items[draw.randrange(13)][1].split()
         for _ in range(draw.choice([0, 0, 1, 1, 2])):
             passage[draw.randrange(len(passage))] = "edited"

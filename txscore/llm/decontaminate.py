@@ -1,7 +1,7 @@
 """Finding benchmark passages in a corpus with DataFrame functions only.
 
-A window of a benchmark item's length is laid over a document wherever one of
-its five-word shingles also occurs in the item; without such a shingle the two
+A window of a benchmark item's length is laid over a document so that one of
+its five-word shingles falls on its place in the item; without such a shingle the two
 have nothing in common. Windows and items get SimHash fingerprints. An index
 over items and blocks of bits finds every pair within ``radius`` bits: with one
 block more than bits may differ, one block at least is equal. The weighted
@@ -83,15 +83,16 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_similarity:
     first = F.greatest(F.lit(0), F.col("w.start"))
     words = F.slice("words", first + 1, F.greatest(F.lit(0), F.col("w.start") + F.col("w.n") - first))
     laid = laid.select("doc_id", first.alias("start"), F.col("w.items").alias("items"), words.alias("words")).where(F.size("words") >= SHINGLE)
-    laid = cut_lineage(laid.select("doc_id", "start", "items", shingle_hashes(F.col("words")).alias("hashes")).distinct())
+    laid = laid.select("doc_id", "start", "items", shingle_hashes(F.col("words")).alias("hashes")).distinct()
+    laid = cut_lineage(laid.withColumn("window", F.monotonically_increasing_id()))
 
     marked = laid.withColumn("fp", simhash(F.col("hashes")))
-    asked = marked.select("doc_id", "start", "fp", "hashes", F.explode("items").alias("item"))
+    asked = marked.select("window", "doc_id", "start", "fp", "hashes", F.explode("items").alias("item"))
     asked = asked.select("*", F.explode(blocks_of(F.col("fp"), radius)).alias("b")).select("*", "b.block", "b.bits").drop("b")
     items = items.withColumn("item_fp", simhash(F.col("hashes")))
     known = items.select("item_id", "item", "item_fp", F.col("hashes").alias("item_hashes"), F.explode(blocks_of(F.col("item_fp"), radius)).alias("b")).select("*", "b.block", "b.bits").drop("b")
     near = asked.join(small(known) or known, ["item", "block", "bits"]).where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= radius)
-    near = near.dropDuplicates(["doc_id", "start", "item", "fp"])
+    near = near.dropDuplicates(["window", "item"])
 
     both = F.size(F.array_intersect(numbered(F.col("hashes")), numbered(F.col("item_hashes"))))
     similarity = both / (F.size("hashes") + F.size("item_hashes") - both)
