@@ -194,6 +194,10 @@ def join_blocks(blocks: DataFrame, pairs: DataFrame, axes: np.ndarray, least_cos
     return even.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "rep bigint, other bigint, links bigint")
 
 
+# Numbers of classes without an id start here.
+NO_ID = 1 << 62
+
+
 def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     """``vec_id, n_links, component_id`` for every row of ``vectors(vec_id, embedding)``.
 
@@ -205,7 +209,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     Null, empty and zero vectors and those with null or non-finite components
     link with nothing, as do vectors of different lengths with each other.
     Repeated rows count as other vectors. Rows without ``vec_id`` count as
-    links of others. An empty table gives an empty result.
+    links of others and take part in groups, but never name one. Ids must be
+    below 2 ** 62. An empty table gives an empty result.
     """
     eps = float(np.sqrt(max(0.0, 2 - 2 * least_cosine)))
     number = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
@@ -214,8 +219,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("key", F.when(usable, F.col("embedding")))
     classes = rows.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    # A class needs a number of its own even where no row of it has an id.
-    classes = cut_lineage(classes.select(F.coalesce("first", -F.abs(F.xxhash64("key")) - 1).alias("rep"), "n", F.col("key").alias("embedding")))
+    # A class needs a number of its own even where no row of it has an id: one beyond all ids.
+    beyond = F.shiftrightunsigned(F.xxhash64("key"), 2) + F.lit(NO_ID)
+    classes = cut_lineage(classes.select(F.coalesce("first", beyond).alias("rep"), "n", F.col("key").alias("embedding")))
     found = None
     for dims in [r.d for r in classes.select(F.size("embedding").alias("d")).distinct().collect()]:
         alike = classes.where(F.size("embedding") == dims)
@@ -232,4 +238,5 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     groups = classes.join(links, "rep", "left").join(components, F.col("rep") == F.col("node"), "left")
     groups = groups.where((F.col("n") > 1) | F.col("links").isNotNull())
     groups = groups.select(F.col("embedding").alias("key"), (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "rep").alias("component_id"))
+    groups = groups.withColumn("component_id", F.when(F.col("component_id") < NO_ID, F.col("component_id")))
     return lookup(rows.select("vec_id", "key"), groups, "key").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
