@@ -10,9 +10,12 @@ from txscore.operators import autoencoder as ae
 from txscore.operators import features as feat
 from txscore.operators import forest as iforest
 from txscore.operators import metrics, profiling
-from txscore.operators.features import CARD_KEY, CARD_LABEL
+from txscore.operators.features import CARD_FEATURES, CARD_KEY, CARD_LABEL
+from txscore.operators.neighbours import nearest_rows
 from txscore.session import cut_lineage
+from txscore.sources.card_csv import parse_card_feed, valid_card_rows
 from txscore.sources.tables import read_table
+from txscore.streaming import card_feed
 
 FOREST_CONTAMINATION_Q = 0.999
 AUTOENCODER_Q = 0.95
@@ -171,3 +174,28 @@ def explain_autoencoder_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ae.explain_errors(ae.reconstruct(scaled, stored_network(spark, data_dir), key="card"), terms, 3).select(
         f"card.{CARD_KEY}", "rank", "feature", F.get("card.values", F.col("position")).alias("value"), "expected", "share"
     )
+
+
+def scored_card_lines(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
+    """New card lines, a table or a stream, scored by both stored detectors with
+    cuts from the labelled history."""
+    cuts = detector_cuts(both_scores(spark, data_dir)).first()
+    terms = feat.scaler_terms(read_table(spark, data_dir, "scaler_params"))
+    return card_feed.score_lines(lines, terms, stored_forest(spark, data_dir), stored_network(spark, data_dir), cuts.forest_cut, cuts.ae_cut)
+
+
+def similar_past_frauds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three known frauds that most resemble each new card line that a detector flags.
+
+    Likeness is the distance over all scaled features. Frauds with a missing
+    feature are left out, and equal ones count once, under their smallest id.
+    """
+    lines = read_table(spark, data_dir, "card_csv")
+    flagged = scored_card_lines(spark, data_dir, lines).where("forest_flag = 1 or ae_flag = 1").select("line_no")
+    features = feat.scaled_vector(feat.scaler_terms(read_table(spark, data_dir, "scaler_params"))).alias("features")
+    asked = valid_card_rows(parse_card_feed(lines)).join(flagged, "line_no", "left_semi").select(F.col("line_no").alias("asked_id"), features)
+    frauds = read_table(spark, data_dir, "card_tx").where((F.col(CARD_LABEL) == 1) & feat.has_complete_features(CARD_FEATURES))
+    known = frauds.groupBy(*CARD_FEATURES).agg(F.min(CARD_KEY).alias("known_id")).select("known_id", features)
+    return nearest_rows(asked, known, 3, len(CARD_FEATURES)).select(
+        F.col("asked_id").alias("line_no"), "rank", F.col("known_id").alias(CARD_KEY), "distance"
+    )

@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.operators.features import scaler_terms
 from txscore.plans import detectors as det
 from txscore.session import run_folder
 from txscore.sources.messages import read_message_stream
-from txscore.sources.tables import read_table, table_path
+from txscore.sources.tables import table_path
 from txscore.streaming import card_feed, monitor
 
 
@@ -72,15 +71,7 @@ def score_card_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The scored table is returned; flagged rows are in an alert table beside it.
     """
-    cuts = det.detector_cuts(det.both_scores(spark, data_dir)).first()
-    scored = card_feed.score_lines(
-        card_feed.read_line_stream(spark, f"{table_path(data_dir, 'card_csv')}*"),
-        scaler_terms(read_table(spark, data_dir, "scaler_params")),
-        det.stored_forest(spark, data_dir),
-        det.stored_network(spark, data_dir),
-        cuts.forest_cut,
-        cuts.ae_cut,
-    )
+    scored = det.scored_card_lines(spark, data_dir, card_feed.read_line_stream(spark, f"{table_path(data_dir, 'card_csv')}*"))
     root = run_folder(spark, "score_card_lines_stream")
     monitor.start_feed(scored, "scored_cards", f"{root}/scored", f"{root}/checkpoints/scored", every=None).awaitTermination()
     alerts = card_feed.suspected_fraud(spark, f"{root}/scored")
