@@ -164,6 +164,41 @@ def test_neighbouring_licences_are_told_apart(spark):
     assert dict(zip(texts, licences(spark, texts))) == texts
 
 
+def test_names_where_a_text_names_its_licence(spark):
+    texts = {
+        "Licensed under the MIT license or the Apache License, Version 2.0": ["MIT", "Apache-2.0"],
+        "Licensed under either of\n * Apache License, Version 2.0, (LICENSE-APACHE or http://www.apache.org/)\n * MIT license (LICENSE-MIT)\nat your option.": ["Apache-2.0", "MIT"],
+        "Licensed under MIT, BSD-3-Clause or GPLv2+": ["MIT", "BSD-3-Clause", "GPL-2.0-or-later"],
+        "License: MIT": ["MIT"],
+        'license = "Apache-2.0"': ["Apache-2.0"],
+        "License: GPL-2.0 or MIT": ["GPL-2.0", "MIT"],
+        "MIT License\n\nCopyright 2020 Someone": ["MIT"],
+        "# The MIT License (MIT)\n": ["MIT"],
+        "All code here is under GPLv3.": ["GPL-3.0"],
+        "All code here is under GPLv3 or later.": ["GPL-3.0-or-later"],
+        "It is yours under the terms of the Mozilla Public License, version 2.0.": ["MPL-2.0"],
+        "She studied under MIT professors, at MIT and in Rome.": [],
+        "The MIT License is shorter than the Apache License 2.0 by far.": [],
+        "License: BSD": [],
+        "License: see below": [],
+    }
+    assert dict(zip(texts, licences(spark, texts))) == texts
+
+
+def test_alignment_meets_all_words_that_both_texts_hold_once():
+    """Where every word is unique, the pairs are a longest common subsequence."""
+    draw = random.Random(3)
+    for _ in range(300):
+        a, b = (draw.sample("abcdefghijkl", draw.randint(0, 12)) for _ in range(2))
+        longest = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1, j + 1] = longest[i, j] + 1 if x == y else max(longest[i, j + 1], longest[i + 1, j])
+        pairs = align(a, b)
+        assert len(pairs) == longest[-1, -1] and all(a[i] == b[j] for i, j in pairs)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+
+
 def test_common_notices_and_full_texts(spark):
     mit = """# Copyright 2019 Someone
 # Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated

@@ -36,6 +36,17 @@ EVERYDAY = frozenset("artistic attribution creative general later library modifi
 TAG_ID = r"\(*[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?\)*"
 TAG = re.compile(rf"SPDX-License-Identifier:\s*({TAG_ID}(?:[ \t]+(?-i:AND|OR|WITH)[ \t]+{TAG_ID})*)", re.IGNORECASE)
 TAG_PART = re.compile(r"(WITH[ \t]+)?([^\s()]+)")
+# Where a text names its licence: after a label or "under", alone in a line, or beside another notice.
+LABEL = re.compile(r"\blicen[cs]e[\"']?\s*[:=]\s*[\"'(]*(?:the\s+)?$", re.IGNORECASE)
+UNDER = re.compile(r"\bunder\s+(?:(?:either|both|the|an?|terms|conditions|of)\s+)*(?:[*-]\s+)?$", re.IGNORECASE)
+LINE_START = re.compile(r"(?:^|\n)[^\w\n]*(?:the\s+)?$", re.IGNORECASE)
+LINE_END = re.compile(r"\s*(?:\(\w+\)\s*)?[^\w\n]*(?:\n|$)")
+BESIDE = re.compile(
+    r"\s*(?:licen[cs]e\b)?(?:,?\s*\([^()]*\))?(?:,|,?\s*\b(?:and/or|and|or)\b|\s*/|\s*\n\s*[*-])\s*(?:(?:the|an?|under|of|terms|[*-])\s+)*",
+    re.IGNORECASE,
+)
+# Characters before a name that can hold such a lead, and between two names.
+LEAD, BETWEEN = 60, 300
 
 
 @lru_cache(1 << 16)
@@ -93,7 +104,7 @@ class Template:
 
     def __init__(self, notice: Notice):
         self.name, self.words = notice.license, [word_form(w) for w in WORD.findall(notice.text)]
-        self.counts = Counter(self.words)
+        self.counts, self.bare = Counter(self.words), notice.bare
         self.needed = {i for i, w in enumerate(self.words) if telling(w)}
         if notice.marks:
             phrases = [[word_form(w) for w in WORD.findall(mark)] for mark in notice.marks]
@@ -118,6 +129,26 @@ def tagged(text: str) -> list[tuple[str, int, int, float]]:
     return [(p.group(2), at + p.start(2), at + p.end(2), 1.0) for at, p in parts if not p.group(1) and p.group(2) not in ("AND", "OR")]
 
 
+def names_licence(text: str, start: int, end: int, before: int | None) -> bool:
+    """Whether a bare name from ``start`` to ``end`` stands where a text names its
+    licence. ``before`` is where the last notice before it ends."""
+    lead = text[max(0, start - LEAD) : start]
+    if LABEL.search(lead) or before is not None and start - before < BETWEEN and BESIDE.fullmatch(text, before, start):
+        return True
+    # MIT and ISC alone can mean something else there.
+    return end - start > 3 and bool(UNDER.search(lead) or LINE_START.search(lead) and LINE_END.match(text, end))
+
+
+def without_overlaps(taken: list[tuple[str, int, int, float]], found: dict[tuple[int, int, str], tuple[int, float, int]]) -> list[tuple[str, int, int, float]]:
+    """``taken`` with what was ``found`` in free places, the best first, by place."""
+    taken = sorted(taken, key=lambda x: x[1])
+    for (start, end, name), (_, coverage, _) in sorted(found.items(), key=lambda x: ([-v for v in x[1]], x[0])):
+        place = bisect_left(taken, end, key=lambda x: x[1])
+        if not place or taken[place - 1][2] <= start:
+            taken.insert(place, (name, start, end, coverage))
+    return taken
+
+
 def find_notices(text: str, templates: dict[str, list[Template]], least: float) -> list[tuple[str, int, int, float]]:
     """``name, start, end, coverage`` of the notices in a text. Where several
     templates fit one place the one with most telling words counts, then the
@@ -132,26 +163,29 @@ def find_notices(text: str, templates: dict[str, list[Template]], least: float)
     places = defaultdict(list)
     for at, word in enumerate(words):
         places[word].append(at)
-    found = {}
+    found, bare = {}, {}
     for t in likely:
         if any(t.words[i] not in places for i in t.needed):
             continue
         i = min(t.needed, key=lambda i: (len(places[t.words[i]]), i))
         for at in places[t.words[i]]:
-            for slack in (0, len(t.words) // 4 + 1):
+            for slack in (0,) if t.bare else (0, len(t.words) // 4 + 1):
                 first = max(0, at - i - slack)
                 window = words[first : max(0, at - i + len(t.words) + slack)]
                 if (Counter(window) & t.counts).total() < least * len(t.words):
                     continue
                 pairs = align(window, t.words)
                 coverage = len(pairs) / len(t.words)
-                if coverage >= least and t.fits(window, pairs):
+                if coverage >= (1 if t.bare else least) and t.fits(window, pairs):
                     key = (spots[first + pairs[0][0]][0], spots[first + pairs[-1][0]][1], t.name)
-                    found[key] = max(found.get(key, (0, 0, 0)), (len(t.needed), coverage, len(t.words)))
-    for (start, end, name), (_, coverage, _) in sorted(found.items(), key=lambda x: ([-v for v in x[1]], x[0])):
-        if all(end <= a or start >= b for _, a, b, _ in taken):
-            taken.append((name, start, end, coverage))
-    return sorted(taken, key=lambda x: x[1])
+                    fits = bare if t.bare else found
+                    fits[key] = max(fits.get(key, (0, 0, 0)), (len(t.needed), coverage, len(t.words)))
+    taken = without_overlaps(taken, found)
+    for name, start, end, coverage in without_overlaps(taken, bare):
+        place = bisect_left(taken, start, key=lambda x: x[1])
+        if taken[place : place + 1] != [(name, start, end, coverage)] and names_licence(text, start, end, taken[place - 1][2] if place else None):
+            taken.insert(place, (name, start, end, coverage))
+    return taken
 
 
 def scan_licenses(docs: DataFrame, notices: Sequence[Notice] | None = None, least_coverage: float = 0.8) -> DataFrame:
@@ -160,8 +194,10 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] | None = None, leas
     defaults to all known ones.
 
     A notice counts if enough of its words are there, among them all that tell
-    its licence from others. A name without a version or variant that settles
-    the licence, such as "the BSD License", gives nothing.
+    its licence from others. A name alone counts after "License:" or "under", as
+    a line of its own and beside another notice ("MIT or Apache 2.0"). A name
+    without a version or variant that settles the licence, such as "the BSD
+    License", gives nothing.
 
     Letter case, marks and line breaks don't matter. Null and empty texts hold
     no notice. Repeated rows each give their notices. An empty table gives an

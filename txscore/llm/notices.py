@@ -9,11 +9,13 @@ from typing import NamedTuple
 
 class Notice(NamedTuple):
     """One wording. ``marks`` are the phrases that tell a long text from its
-    neighbours; a short notice has none, as all of its names and numbers do."""
+    neighbours; a short notice has none, as all of its names and numbers do.
+    A ``bare`` name says nothing by itself: it counts where a text names its licence."""
 
     license: str
     text: str
     marks: tuple[str, ...] = ()
+    bare: bool = False
 
 
 # What licences are called after "licensed under the".
@@ -113,6 +115,9 @@ def gnu_notices() -> list[Notice]:
                 found += [Notice(spdx, f"Licensed under {the}{name}") for the in ("the ", "")]
                 found += [Notice(f"{spdx}-only", f"Licensed under the {name} only"), Notice(f"{spdx}-or-later", f"Licensed under the {name}+")]
                 found += [Notice(f"{spdx}-or-later", f"Licensed under the {name} {later}") for later in ("or later", "or (at your option) any later version", "of the License, or (at your option) any later version")]
+            for name in (*names, f"{short} {version}"):
+                found += [Notice(spdx, name, bare=True), Notice(f"{spdx}-only", f"{name} only", bare=True)]
+                found += [Notice(f"{spdx}-or-later", f"{name}{later}", bare=True) for later in ("+", " or later", " or any later version")]
             for program in ("This program", "This library"):
                 terms = f"{program} is free software: you can redistribute it and/or modify it under the terms of the GNU {full} as published by the Free Software Foundation, "
                 found.append(Notice(f"{spdx}-only", f"{terms} version {version} of the License"))
@@ -127,6 +132,7 @@ def creative_commons_notices() -> list[Notice]:
             area = "International " if version == "4.0" else "Unported " if version == "3.0" else ""
             texts = [f"Licensed under CC {code} {version}", f"Licensed under a Creative Commons {full} {version} {area}License", f"Creative Commons {full} {version} {area}License", f"This work is licensed under a Creative Commons {full} {version} {area}License", f"creativecommons.org/licenses/{code}/{version}"]
             found += [Notice(f"CC-{code}-{version}", text) for text in texts]
+            found.append(Notice(f"CC-{code}-{version}", f"CC {code} {version}", bare=True))
     return found
 
 
@@ -134,5 +140,6 @@ def creative_commons_notices() -> list[Notice]:
 def known_notices() -> tuple[Notice, ...]:
     """All notices that a scan looks for."""
     named = [Notice(spdx, f"Licensed under {the}{name}") for spdx, names in NAMES.items() for name in names for the in ("the ", "")]
+    named += [Notice(spdx, name, bare=True) for spdx, names in NAMES.items() for name in names]
     texts = [Notice(spdx, full_text(spdx), tuple(marks)) for spdx, marks in MARKS.items()]
     return (*named, *gnu_notices(), *creative_commons_notices(), *SENTENCES, *texts)
