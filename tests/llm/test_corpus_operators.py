@@ -307,6 +307,21 @@ def test_repeated_bytes_are_removed(spark, docs, none):
     assert remove_repeats(none).count() == 0
 
 
+def test_texts_under_one_id_keep_their_own_bytes(spark):
+    shared = prose(1, 60)
+    rows = [(3, prose(2, 90)), (3, "a " + shared), (3, "a " + shared), (5, shared + prose(3, 90)), (5, prose(4, 150)), (5, shared[:150]), (None, shared), (1, prose(5, 40))]
+    left = {(r.doc_id, r.n_bytes, bytes(r.kept)) for r in remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    seen, want = set(), set()
+    for i, text in sorted(set(rows[:6] + rows[7:]), key=lambda r: (r[0], hashlib.sha256(r[1].encode()).digest())):
+        data = text.encode()
+        gone = np.zeros(len(data), bool)
+        for at in range(len(data) - 99):
+            gone[at : at + 100] |= data[at : at + 100] in seen
+            seen.add(data[at : at + 100])
+        want.add((i, len(data), np.frombuffer(data, np.uint8)[~gone].tobytes()))
+    assert left == want | {(None, len(shared.encode()), shared.encode())}
+
+
 def test_secret_ledger_scans_new_contents_only(spark, none, tmp_path):
     key = "é API_key: 'abc123xyz' AKIA" + "Z" * 16 + " " + "0f" * 12 + " token=short"[:10]
     rows = spark.createDataFrame([(1, key), (2, key), (3, None), (4, "token: token: abcdefgh")], "doc_id bigint, text string")

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txscore.llm.common import lookup
+from txscore.llm.common import lookup, spread_join
+from txscore.operators.ordered import running_sums
 from txscore.session import cut_lineage
 
 SEED = 32
@@ -276,6 +277,18 @@ def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
+def with_place(rows: DataFrame) -> DataFrame:
+    """Add ``place``, which orders the texts of ``rows(doc_id, content, ...)`` by
+    ``doc_id``. Only where an id has several texts are these numbered anew."""
+    known = rows.where(F.col("doc_id").isNotNull()).select("doc_id", "content")
+    spread = known.groupBy("doc_id").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+    if spread.where("low != high").isEmpty():
+        return rows.withColumn("place", F.col("doc_id"))
+    key = F.struct("doc_id", "content").alias("text_key")
+    places = running_sums(known.distinct().select(key, F.lit(1).alias("n")), "text_key", ["n"]).select("text_key", F.col("n_upto").alias("place"))
+    return spread_join(rows.select("*", key), cut_lineage(places), "text_key").drop("text_key")
+
+
 def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for every row of ``docs(doc_id, text, ...)``.
 
@@ -286,17 +299,17 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
 
     A null text counts as empty. Of documents with one text only the first is
     searched, and the others are removed whole. Repeated rows of one
-    document don't count as earlier than each other. Rows without ``doc_id``
-    stay whole and don't count as earlier text. An empty table gives an empty
-    result.
+    document don't count as earlier than each other; different texts under one
+    ``doc_id`` follow each other by SHA-256. Rows without ``doc_id`` stay whole
+    and don't count as earlier text. An empty table gives an empty result.
     """
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("bigint"), data.alias("data")).withColumn("content", F.unhex(F.sha2("data", 256)))
     long = F.octet_length("data") >= least
     copies = rows.where(long & F.col("doc_id").isNotNull()).groupBy("content").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     copies = cut_lineage(copies.where("n > 1").select("content", "first"))
-    marked = lookup(rows, copies, "content").withColumn("again", F.coalesce(long & (F.col("doc_id") != F.col("first")), F.lit(False)))
-    spans = cut_lineage(repeated_spans(marked.where(~F.col("again")).select("doc_id", "data"), least))
+    marked = lookup(with_place(rows), copies, "content").withColumn("again", F.coalesce(long & (F.col("doc_id") != F.col("first")), F.lit(False)))
+    spans = cut_lineage(repeated_spans(marked.where(~F.col("again")).select(F.col("place").alias("doc_id"), "data"), least)).withColumnRenamed("doc_id", "place")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
@@ -314,5 +327,5 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(runs, span), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
-    joined = marked.select("doc_id", "data", "again").join(spans, "doc_id", "left")
+    joined = marked.select("doc_id", "place", "data", "again").join(spans, "place", "left")
     return joined.mapInArrow(cut, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
