@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from txscore.operators import one_class
-from txscore.operators.features import CARD_FEATURES
-from txscore.plans import cards, detectors, streams, training
+from txscore.operators.features import CARD_FEATURES, scaler_terms
+from txscore.plans import cards, detectors, training
 from txscore.sources.card_csv import CARD_CSV_SCHEMA
 from txscore.streaming import card_feed, monitor
 
@@ -74,7 +74,7 @@ def test_detector_flags_and_explanations(spark, odd_dir, table, scaler):
 def test_card_feed_scores_each_line_once_across_a_restart(spark, odd_dir, tmp_path):
     lines = spark.read.parquet(f"{odd_dir}/card_csv.parquet")
     forest, network = detectors.stored_forest(spark, odd_dir), detectors.stored_network(spark, odd_dir)
-    terms = streams.scaler_terms(spark.read.parquet(f"{odd_dir}/scaler_params.parquet"))
+    terms = scaler_terms(spark.read.parquet(f"{odd_dir}/scaler_params.parquet"))
     source, sink = str(tmp_path / "in"), str(tmp_path / "scored")
     for part in (1, 0):
         lines.where(F.col("line_no") % 2 == part).write.mode("append").parquet(source)
