@@ -127,3 +127,14 @@ def test_live_alerts_follow_the_scored_table(spark, tmp_path):
     scored, alerts = (spark.read.parquet(f"{root}/{name}") for name in ("scored", "alerts"))
     assert scored.count() >= 800
     assert sorted(map(tuple, alerts.collect())) == sorted(map(tuple, monitor.alert_rows(scored).collect()))
+
+
+def test_busy_feeds_keep_no_rows_in_the_state_store(spark, tmp_path):
+    """Open windows wait in files, however many rows one trigger brings."""
+    src, root = str(tmp_path / "in"), str(tmp_path / "monitor")
+    os.makedirs(src)
+    write_step(src, 0, [*range(0, 900)], 0)
+    feeds = monitor.run_monitor(spark, read_message_stream(spark, src), root, None, None)
+    assert feeds["scored"].lastProgress["stateOperators"] == []
+    assert spark.read.parquet(f"{root}/scored").count() == 30 + 60 * 18
+    assert feeds["alerts"].awaitTermination(60)

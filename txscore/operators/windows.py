@@ -78,10 +78,11 @@ def attach_window_stats(windowed: DataFrame, stats: DataFrame, salts: int = SALT
 
     With ``salts > 1`` each event gets a salt from a hash of its key columns
     and each statistics row is repeated once per salt, so one window's events
-    spread over ``salts`` join partitions.
+    spread over ``salts`` join partitions. Without salts the statistics are
+    hashed and no event is sorted; adaptive execution then splits busy windows.
     """
     if salts <= 1:
-        return windowed.join(stats, on="window", how="inner")
+        return windowed.join(stats.hint("shuffle_hash"), on="window", how="inner")
     salted_events = windowed.withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in windowed.columns if c != "window"]), F.lit(salts))
     )
@@ -115,12 +116,14 @@ def score_transactions(
     of its own window's baseline, and transactions with equal ids stay
     separate.
     """
-    windowed = sliding_windows(
-        events.select("msg_id", "transaction_id", "amount", F.col("event_time").alias("timestamp")),
-        "timestamp",
-        size,
-        slide,
-    )
+    return score_windows(sliding_windows(events, "event_time", size, slide), threshold, floor, salts)
+
+
+def score_windows(
+    windowed: DataFrame, threshold: float = ANOMALY_THRESHOLD, floor: float = STD_FLOOR, salts: int = SALTS
+) -> DataFrame:
+    """Scored rows (``SCORED_COLUMNS``) of whole windows of events."""
+    windowed = windowed.select("msg_id", "transaction_id", "amount", F.col("event_time").alias("timestamp"), "window")
     stats = window_stats(windowed, "amount", floor).select("window", "mean_amount", "std_amount", "std_amount_safe")
     joined = attach_window_stats(windowed, stats, salts)
     return score_windowed(joined, "amount", threshold, floor).select(*SCORED_COLUMNS)
