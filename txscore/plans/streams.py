@@ -9,14 +9,17 @@ same feeds with processing-time triggers on a Kafka source.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscore.operators import windows as win
 from txscore.plans import detectors as det
 from txscore.session import run_folder
 from txscore.sources.messages import read_message_stream
 from txscore.sources.tables import table_path
-from txscore.streaming import card_feed, monitor
+from txscore.streaming import card_feed, monitor, triggers
 
 
 def landed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +34,21 @@ def _replay(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/sink")
 
 
+def _replay_windows(spark: SparkSession, data_dir: str, name: str, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``finish`` makes of the windows that close while the landed messages are replayed."""
+    root = run_folder(spark, name)
+    take = triggers.close_windows(f"{root}/sink", f"{root}/open", finish)
+    triggers.start_loads(landed_stream(spark, data_dir), name, f"{root}/checkpoint", take).awaitTermination()
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/sink")
+
+
+def _scored(windowed: DataFrame) -> DataFrame:
+    return win.score_windows(windowed, salts=1)
+
+
 def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows per closed one-minute window from the message stream."""
-    scored = monitor.score_stream(monitor.decode_stream(landed_stream(spark, data_dir)))
-    return _replay(spark, scored, "score_transaction_stream")
+    return _replay_windows(spark, data_dir, "score_transaction_stream", _scored)
 
 
 def alert_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
