@@ -53,8 +53,7 @@ def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows per closed one-minute window, as their own named feed."""
-    scored = monitor.score_stream(monitor.decode_stream(landed_stream(spark, data_dir)))
-    return _replay(spark, monitor.alert_rows(scored), "alert_transaction_stream")
+    return _replay_windows(spark, data_dir, "alert_transaction_stream", lambda windowed: win.alerts(_scored(windowed)))
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
