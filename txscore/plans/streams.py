@@ -58,8 +58,7 @@ def alert_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount statistics of each one-minute window once it closes."""
-    stats = monitor.stream_window_stats(monitor.decode_stream(landed_stream(spark, data_dir)))
-    return _replay(spark, stats, "stream_window_stats")
+    return _replay_windows(spark, data_dir, "stream_window_stats", win.window_stats)
 
 
 def decode_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
