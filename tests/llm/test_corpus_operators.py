@@ -25,7 +25,7 @@ from txscore.llm.rans import Coder, frequency_table
 from txscore.llm.repeats import remove_repeats
 from txscore.llm.secrets import scan_secrets
 from txscore.llm.simhash import drop_near_duplicates, near_duplicates
-from txscore.llm.tokens import read_tokens, write_tokens
+from txscore.llm.tokens import frequent_pieces, read_tokens, write_tokens
 from txscore.llm.vectors import near_vectors
 from txscore.llm.warc import read_warc, write_warc
 
@@ -355,3 +355,13 @@ def test_near_vectors_over_many_blocks(spark, monkeypatch):
     expected = {i: (int(near[i].sum()) - 1, int(component[i])) for i in range(len(x))}
     table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id bigint, embedding array<float>")
     assert {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()} == expected
+
+
+def test_frequent_pieces_stay_packed(spark):
+    """Hundreds of thousands of pieces reach the driver as columns, not as an object for each."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer_json = f.read()
+    texts = spark.createDataFrame([("plain words plain words",), (None,)], "text string")
+    pieces = frequent_pieces(texts, tokenizer_json)
+    assert sorted(pieces["piece"].to_pylist()) == [b"plain", b"words"]
+    assert pieces.nbytes < 200 and all(len(ids) % 4 == 0 for ids in pieces["ids"].to_pylist())

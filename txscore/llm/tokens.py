@@ -126,21 +126,22 @@ class PieceEncoder(dict):
 ENCODERS: dict[int, PieceEncoder] = {}
 
 
-def encoder_for(tokenizer_json: str, known: dict[bytes, bytes] | None = None) -> PieceEncoder:
+def encoder_for(tokenizer_json: str, known: pa.Table | None = None) -> PieceEncoder:
     """The encoder that this Python worker keeps for later tasks, at first with
-    the ids of ``known`` pieces."""
+    the ``ids`` of each ``piece`` that is ``known``."""
     key = hash(tokenizer_json)
     if key not in ENCODERS:
         ENCODERS.clear()
-        ENCODERS[key] = PieceEncoder(tokenizer_json, known)
+        ENCODERS[key] = PieceEncoder(tokenizer_json, known and dict(zip(known["piece"].to_pylist(), known["ids"].to_pylist())))
     return ENCODERS[key]
 
 
-def frequent_pieces(texts: DataFrame, tokenizer_json: str) -> dict[bytes, bytes]:
-    """The ids of the pieces that are most frequent in a sample of ``texts(text)``.
+def frequent_pieces(texts: DataFrame, tokenizer_json: str) -> pa.Table:
+    """``piece, ids`` of the pieces that are most frequent in a sample of ``texts(text)``.
 
     Each is tokenized once for all tasks. The sample and the pieces are bounded
     and only save time: pieces that are missing here are tokenized when met.
+    They pass through Spark's driver as two packed columns of a few MB.
     """
     share = min(1.0, SAMPLE_TEXTS / max(1, texts.count()))
     chosen = texts.where(F.col("text").isNotNull()).sample(share, seed=1)
@@ -161,7 +162,7 @@ def frequent_pieces(texts: DataFrame, tokenizer_json: str) -> dict[bytes, bytes]
     counts = chosen.select("text").mapInArrow(count, "piece binary, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
     most = counts.where("n > 1").orderBy(F.desc("n"), "piece").limit(SHARED_PIECES).select("piece")
     tasks = texts.sparkSession.sparkContext.defaultParallelism
-    return {bytes(r.piece): bytes(r.ids) for r in most.repartition(tasks).mapInArrow(tokenize, "piece binary, ids binary").collect()}
+    return most.repartition(tasks).mapInArrow(tokenize, "piece binary, ids binary").toArrow()
 
 
 def segment_row(shard: int, segment: int, first: int, keys: list[int | None], ids: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
