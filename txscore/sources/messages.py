@@ -30,12 +30,14 @@ def read_message_stream(
     topic: str = "transactions",
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    nested: bool = False,
 ) -> DataFrame:
     """A stream of raw records with ``msg_id, received_at, value``.
 
     For Kafka, ``source`` is the bootstrap servers and the broker's offset
     stands in for the record id; for files, ``source`` is a folder read with
-    the fixed raw message schema (no inference).
+    the fixed raw message schema (no inference), with ``nested`` also in the
+    folders below it.
     """
     from pyspark.sql import functions as F
 
@@ -57,6 +59,8 @@ def read_message_stream(
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if nested:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(source).select("msg_id", "received_at", "value")
 
 
