@@ -44,6 +44,9 @@ SEGMENT_DDL = (
     "doc_ids: array<bigint>, doc_tokens: array<bigint>, lanes: int, words: binary, states: binary, before: binary, crc32: bigint>>"
 )
 
+# Stands between the ids of two texts until the end id takes its place.
+TEXT_END = np.uint32(0xFFFFFFFF).tobytes()
+
 # Kinds of ASCII bytes: 1 a letter, 2 a mark that never starts a contraction.
 KINDS = np.zeros(256, np.uint8)
 KINDS[[*range(65, 91), *range(97, 123)]] = 1
@@ -99,7 +102,9 @@ class PieceEncoder(dict):
         ids = self.older.get(piece)
         if ids is None:
             word = piece.decode()
-            if self.letters.keys() >= set(word):
+            if word == "\0":
+                ids = TEXT_END
+            elif self.letters.keys() >= set(word):
                 ids = array("I", [t.id for t in self.model.tokenize(word.translate(self.spelling))]).tobytes()
             else:
                 ids = self.whole(word)
@@ -112,12 +117,12 @@ class PieceEncoder(dict):
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, ``end_id`` after each, and where each text ends."""
         odd = {i: self.whole(t) for i, t in enumerate(texts) if special(t)}
-        mark = np.uint32(0xFFFFFFFF).tobytes()
         pieces = split_pieces(["\0odd" if i in odd else t for i, t in enumerate(texts)])
-        later = iter(odd.values())
-        inserted = {b"\0": lambda: mark, b"\0odd": lambda: next(later)}
-        get = self.__getitem__
-        ids = np.frombuffer(b"".join([inserted[p]() if p[0] == 0 else get(p) for p in pieces]) + mark, np.uint32).copy()
+        found = map(self.__getitem__, pieces)
+        if odd:
+            later = iter(odd.values())
+            found = (next(later) if p == b"\0odd" else self[p] for p in pieces)
+        ids = np.frombuffer(b"".join(found) + TEXT_END, np.uint32).copy()
         ends = np.flatnonzero(ids == 0xFFFFFFFF)
         ids[ends] = end_id
         return ids, ends + 1
